@@ -18,3 +18,9 @@ def exact_product(left: Column | str, right: Column | str) -> Column:
 def exact_sum(values: Column | str) -> Column:
     """Sum a group's values without ever wrapping."""
     return _or_overflow(F.try_sum(values))
+
+
+def floor_divide(value: Column | str, divisor: int) -> Column:
+    """Integer division towards minus infinity, exact for all 64-bit values."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from html import unescape
+from itertools import islice
 from typing import Literal
 
 import pyarrow as pa
@@ -23,14 +24,11 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 # HTML elements that never have content.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Every branch may end at the end of the page and nothing backtracks, so broken markup is read in linear time.
-_TOKEN = re.compile(
-    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(>|\Z)"""
-    r"|!--.*?(?:-->|\Z)|[!?/][^>]*+(?:>|\Z))",
-    re.DOTALL,
-)
+_RAW_TEXT_TAGS = frozenset({"script", "style"})
+_LEAF_TAGS = _VOID_TAGS | _RAW_TEXT_TAGS
+_TAG_NAME = r"[a-z][^\s/>]*+"
+_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE) for tag in ("script", "style")}
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
@@ -77,77 +75,94 @@ def _decode(text: str) -> str:
     return unescape(_LONG_NUMBER.sub(r"&#\1", text))
 
 
+def _token_pattern(only_tags: frozenset[str] | None) -> re.Pattern:
+    """Matches a run of text and the markup after it. Nothing backtracks, so any page is read in linear time.
+
+    With ``only_tags``, other tags pass as part of the run, which spares the Python loop most of a page.
+    """
+    passed = ""
+    if only_tags:
+        names = "|".join(map(re.escape, sorted(only_tags | _RAW_TEXT_TAGS)))
+        passed = rf"| <(?!/?(?:{names})[\s/>]) /? {_TAG_NAME} {_TAG_REST} >"
+    pattern = rf"""
+        (?P<run> (?: [^<]++ | <(?![a-z/!?]) {passed} )*+ )
+        (?: < (?: (?P<closing>/) | (?=(?P<raw_tag>script|style)[\s/>]) )?+ (?P<tag>{_TAG_NAME}) (?P<rest>{_TAG_REST}) >
+            (?(raw_tag) (?: (?<=/>) | (?P<raw_text> (?: [^<]++ | <(?!/(?P=raw_tag)[\s/>]) )*+ ) ) )
+          | <!-- .*? (?:-->|\Z)
+          | <[!?/] [^>]*+ >?
+          | (?P<unfinished>.*) )"""
+    return re.compile(pattern, re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII)
+
+
 @dataclass(slots=True)
 class _Element:
+    """Holds the page's runs of text from ``start`` up to ``end``, which is ``None`` if it is never closed."""
+
     attributes: dict[str, str]
+    raw_text: str
     start: int
-    first_run: int
-    end: int
-    last_run: int | None = None
-    verbatim: str | None = None
+    end: int | None = None
+
+    def holds(self, other: _Element) -> bool:
+        return self.start < other.start and (self.end is None or other.start < self.end)
 
     def text(self, runs: list[str], mode: str) -> str:
-        if self.verbatim is not None:
-            return self.verbatim
-        pieces = map(_decode, runs[self.first_run : self.last_run])
-        return "".join(map(str.strip, pieces) if mode == "stripped" else pieces)
-
-
-def _scan(html: str, tags: frozenset[str]) -> tuple[dict[str, list[_Element]], list[str]]:
-    """The elements of the wanted tags in start-tag order, and the page's runs of text."""
-    elements = {tag: [] for tag in tags}
-    runs, stack, n_open, position = [], [], defaultdict(int), 0
-    while token := _TOKEN.search(html, position):
-        closing, tag, inside, bracket = token.groups()
-        if bracket == "":
-            break
-        start, end = token.span()
-        if start > position:
-            runs.append(html[position:start])
-        position = end
-        if tag is None:
-            continue
-        tag = tag.lower()
-        if not closing:
-            element = None
-            if tag in tags:
-                attributes = {name.lower(): _decode(a or b or c) for name, a, b, c in _ATTRIBUTE.findall(inside)}
-                element = _Element(attributes, start, len(runs), len(html))
-                elements[tag].append(element)
-            stack.append((tag, element))
-            n_open[tag] += 1
-            closing = tag in _VOID_TAGS or (inside[-1:] == "/" and _ATTRIBUTE.sub("_", inside)[-1] == "/")
-            if not closing and tag in _RAW_TEXT_END:
-                end_tag = _RAW_TEXT_END[tag].search(html, end)
-                position = end_tag.start() if end_tag else len(html)
+        pieces = map(_decode, runs[self.start : self.end])
+        return self.raw_text or "".join(map(str.strip, pieces) if mode == "stripped" else pieces)
+
+
+class PageReader:
+    """Applies a fixed list of picks to pages."""
+
+    def __init__(self, picks: Sequence[Pick]):
+        self._picks = tuple(picks)
+        self._tags = frozenset(selector.tag for pick in picks for selector in (pick.selector, pick.within) if selector)
+        nesting_matters = any(pick.within or (pick.text and pick.selector.tag not in _RAW_TEXT_TAGS) for pick in picks)
+        self._tokens = _token_pattern(None if nesting_matters else self._tags)
+
+    def _scan(self, html: str) -> tuple[dict[str, list[_Element]], list[str]]:
+        """The elements of the picked tags in start-tag order, and the page's runs of text."""
+        elements = {tag: [] for tag in self._tags}
+        runs, stack, n_open = [], [], defaultdict(int)
+        for run, closing, _, tag, rest, raw_text, unfinished in self._tokens.findall(html):
+            runs.append(run + unfinished)
+            tag = tag.lower()
+            if tag and not closing:
+                element = None
+                if tag in elements:
+                    attributes = {name.lower(): _decode(a or b or c) for name, a, b, c in _ATTRIBUTE.findall(rest)}
+                    element = _Element(attributes, raw_text, len(runs))
+                    elements[tag].append(element)
+                stack.append((tag, element))
+                n_open[tag] += 1
+                # A final slash closes the element unless it is the end of an unquoted value.
+                closing = tag in _LEAF_TAGS or (rest[-1:] == "/" and _ATTRIBUTE.sub("_", rest)[-1] == "/")
+            while closing and n_open[tag]:
+                closed, element = stack.pop()
+                n_open[closed] -= 1
                 if element:
-                    element.verbatim = html[end:position]
-        while closing and n_open[tag]:
-            closed, element = stack.pop()
-            n_open[closed] -= 1
-            if element:
-                element.end, element.last_run = start, len(runs)
-            closing = closed != tag
-    runs.append(html[position:])
-    return elements, runs
-
-
-def _report(pick: Pick, elements: dict[str, list[_Element]], runs: list[str]) -> list[tuple]:
-    found = [element for element in elements[pick.selector.tag] if pick.selector.accepts(element.attributes)]
-    if pick.within:
-        outer = next((e for e in elements[pick.within.tag] if pick.within.accepts(e.attributes)), None)
-        found = [element for element in found if outer and outer.start < element.start < outer.end]
-    return [
-        (*map(element.attributes.get, pick.attributes), pick.text and element.text(runs, pick.text))
-        for element in (found[:1] if pick.first else found)
-    ]
-
-
-def read_page(html: str, picks: Sequence[Pick]) -> tuple[list[tuple], ...]:
-    """For each pick, the ``(*attributes, text)`` of its elements on one page."""
-    tags = frozenset(selector.tag for pick in picks for selector in (pick.selector, pick.within) if selector)
-    elements, runs = _scan(html, tags)
-    return tuple(_report(pick, elements, runs) for pick in picks)
+                    element.end = len(runs)
+                closing = closed != tag
+        return elements, runs
+
+    def read(self, html: str) -> tuple[list[tuple], ...]:
+        """For each pick, the ``(*attributes, text)`` of its elements on one page."""
+        elements, runs = self._scan(html)
+
+        def matches(selector: Selector) -> Iterator[_Element]:
+            return (element for element in elements[selector.tag] if selector.accepts(element.attributes))
+
+        def report(pick: Pick) -> list[tuple]:
+            found = matches(pick.selector)
+            if pick.within:
+                container = next(matches(pick.within), None)
+                found = filter(container.holds, found) if container else ()
+            return [
+                (*map(element.attributes.get, pick.attributes), pick.text and element.text(runs, pick.text))
+                for element in islice(found, 1 if pick.first else None)
+            ]
+
+        return tuple(map(report, self._picks))
 
 
 def pick_elements(html: Column | str, **picks: Pick) -> Column:
@@ -156,13 +171,13 @@ def pick_elements(html: Column | str, **picks: Pick) -> Column:
     Absent attributes are null, and so is the whole struct for a null page. Filter pages before this step:
     it is marked non-deterministic so that Catalyst never repeats it, which also stops pushdown through it.
     """
-    wanted = tuple(picks.values())
+    reader = PageReader(list(picks.values()))
     arrow_type = pa.struct(
         (name, pa.list_(pa.struct((field, pa.string()) for field in (*pick.attributes, "text"))))
         for name, pick in picks.items()
     )
 
     def read_pages(pages: pa.Array) -> pa.Array:
-        return pa.array([read_page(page.as_py(), wanted) if page.is_valid else None for page in pages], arrow_type)
+        return pa.array([reader.read(page.as_py()) if page.is_valid else None for page in pages], arrow_type)
 
     return F.arrow_udf(read_pages, from_arrow_type(arrow_type)).asNondeterministic()(html)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -10,13 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom import schemas
-from newsloom.operators.articles import assess_pages, kept
-from newsloom.operators.links import followed_links, link_lists
+from newsloom.operators.articles import assess_pages, kept, rejected
+from newsloom.operators.links import followed_links, link_lists, link_rows
 from newsloom.operators.ordering import FETCH_ORDER, latest_per_key
 from newsloom.operators.pages import answered
 from newsloom.operators.skew import lookup
 from newsloom.profiles import PROFILES, Profile
+from newsloom.sources.article_store import ArticleStore, documents_of_pages
 from newsloom.sources.calendar import archive_periods
+from newsloom.sources.tables import cluster_by_period, stage_by_period
 from newsloom.storage import materialize
 
 
@@ -48,7 +51,8 @@ def _fetch_problem() -> Column:
 class Crawl:
     """The stages of a crawl. The two that parse pages are computed on first use and then shared.
 
-    Links meet their pages by URL, so a missing page never moves another article to the wrong link.
+    Links meet their pages by URL, so a missing page never moves another article to the wrong link. Spark
+    cannot estimate the size of exploded periods and links, so merge hints keep it from broadcasting them.
     """
 
     periods: DataFrame
@@ -72,7 +76,7 @@ class Crawl:
     def listings(self) -> DataFrame:
         """The periods that have an index page, with its uncapped ``links`` and ``n_followed``."""
         pages = current_pages(self.index_pages).select(F.col("url").alias("index_url"), "html")
-        return materialize(link_lists(self.periods.join(pages, "index_url"), self.profiles), "listings")
+        return materialize(link_lists(self.periods.hint("merge").join(pages, "index_url"), self.profiles), "listings")
 
     @cached_property
     def links(self) -> DataFrame:
@@ -83,7 +87,6 @@ class Crawl:
     def assessed(self) -> DataFrame:
         """The page of each followed URL, judged once per listing profile however often it is linked."""
         wanted = self.links.groupBy("url", "profile").agg(F.min("period").alias("period"))
-        # The size of exploded links cannot be estimated, so the hint rules out a broadcast made on a guess.
         pages = current_pages(self.article_pages).join(wanted.hint("merge"), "url")
         return materialize(assess_pages(pages, self.profiles), "assessed")
 
@@ -92,6 +95,21 @@ class Crawl:
         """The followed links that yield a ``record``."""
         return lookup(self.links, kept(self.assessed).select("url", "profile", "record"), ["url", "profile"])
 
+    def store(self, output_dir: str) -> DataFrame:
+        """Run the crawl into ``output_dir`` and return ``index_url``, ``pos`` and the record of each article.
+
+        Records are appended to ``articles`` and damaged pages to ``quarantine``. The uncapped link lists and the
+        untrimmed bodies go to a folder of this run's own under ``staging``.
+        """
+        staging = f"{output_dir}/staging/{uuid.uuid4().hex}"
+        stage_by_period(link_rows(cluster_by_period(self.listings, "index_url")), f"{staging}/links")
+        bodies = self.assessed.where(F.col("body").isNotNull()).select("fetch_id", "url", "period", "body")
+        bodies.write.parquet(f"{staging}/bodies")
+        rejected(self.assessed).write.parquet(f"{output_dir}/quarantine", mode="append")
+        found = materialize(self.articles.select("index_url", "pos", "profile", "record"), "articles")
+        ArticleStore(found.sparkSession, f"{output_dir}/articles").append(documents_of_pages(found))
+        return found.select("index_url", "pos", "record.*")
+
     def link_pages(self) -> DataFrame:
         """Every followed link with the ``fetch_id`` and ``status`` of its page, null without one."""
         pages = current_pages(self.article_pages).drop("html")

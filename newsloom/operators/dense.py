@@ -16,7 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.functions.arithmetic import floor_divide
 from newsloom.operators.skew import grid_join, lookup
+from newsloom.session import shuffle_partitions
 from newsloom.storage import materialize
 
 TILE = 256
@@ -25,45 +27,32 @@ _TILE_PAIRS_PER_TASK = 256
 _CELLS_PER_BATCH = 2**20
 
 
-def tile_index(index: Column | str, tile: int = TILE) -> Column:
-    """The tile that a row or column index falls in, by exact floor division."""
-    index = F.col(index) if isinstance(index, str) else index
-    return F.call_function("div", index - F.pmod(index, F.lit(tile)), F.lit(tile))
-
-
 def _tile_range(length: Column, tile: int) -> Column:
-    return F.explode(F.when(length > 0, F.sequence(F.lit(0).cast("bigint"), tile_index(length - 1, tile))))
-
-
-def _indices_in_tile(tile_column: str, length: str, tile: int) -> Column:
-    first = F.col(tile_column) * tile
-    return F.explode(F.sequence(first, F.least(first + tile, F.col(length)) - 1))
+    """The indices of the tiles that cover ``length`` cells; null if there are none."""
+    return F.when(length > 0, F.sequence(F.lit(0).cast("bigint"), floor_divide(length - 1, tile)))
 
 
 def _spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Partition work that is far larger than its input, which adaptive execution would otherwise merge."""
-    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return frame.repartition(shuffle_partitions(frame.sparkSession), *keys)
 
 
 def all_rows(shapes: DataFrame) -> DataFrame:
     """One row per ``i`` below ``n_rows`` of each shape."""
-    bands = _spread(shapes.withColumn("ti", _tile_range(F.col("n_rows"), TILE)), "pair_id", "ti")
-    return bands.withColumn("i", _indices_in_tile("ti", "n_rows", TILE)).drop("ti")
+    bands = _spread(shapes.withColumn("ti", F.explode(_tile_range(F.col("n_rows"), TILE))), "pair_id", "ti")
+    first = F.col("ti") * TILE
+    return bands.withColumn("i", F.explode(F.sequence(first, F.least(first + TILE, "n_rows") - 1))).drop("ti")
 
 
-def all_cells(shapes: DataFrame) -> DataFrame:
-    """One row per ``i`` below ``n_rows`` and ``j`` below ``n_cols`` of each shape."""
-    rows = all_rows(shapes).withColumn("tj", _tile_range(F.col("n_cols"), TILE))
-    return rows.withColumn("j", _indices_in_tile("tj", "n_cols", TILE)).drop("tj")
-
-
-def random_entries(shapes: DataFrame, seed: int, stream: str) -> DataFrame:
-    """Entries of uniform digits for each ``(pair_id, n_rows, n_cols)``. Different ``stream`` names are independent.
+def random_rows(shapes: DataFrame, seed: int, stream: str) -> DataFrame:
+    """Rows of uniform digits for each ``(pair_id, n_rows, n_cols)``. Different ``stream`` names are independent.
 
     A cell is a hash of its coordinates, so it is the same on any cluster and after any retry.
     """
-    digit = F.pmod(F.xxhash64(F.lit(seed), F.lit(stream), "pair_id", "i", "j"), F.lit(10))
-    return all_cells(shapes).select("pair_id", "i", "j", digit.alias("v"))
+    rows = all_rows(shapes.where(F.col("n_cols") > 0))
+    rows = rows.withColumn("row_seed", F.xxhash64(F.lit(seed), F.lit(stream), "pair_id", "i"))
+    columns = F.array_repeat("row_seed", F.col("n_cols"))
+    digits = F.transform(columns, lambda row_seed, j: F.pmod(F.xxhash64(row_seed, j), F.lit(10)))
+    return rows.select("pair_id", "i", digits.alias("vals"))
 
 
 def rows_to_entries(rows: DataFrame) -> DataFrame:
@@ -84,19 +73,22 @@ def _positioned(position: Column, value: Column) -> Column:
 def _gather(segments: DataFrame, tile: int) -> DataFrame:
     """Tiles from ``(pair_id, i, tj, vals)``. A set holds at most ``tile`` rows however often they are repeated."""
     row = F.struct(F.pmod("i", F.lit(tile)).cast("int").alias("r"), "vals")
-    return segments.groupBy("pair_id", tile_index("i", tile).alias("ti"), "tj").agg(F.collect_set(row).alias("rows"))
+    return segments.groupBy("pair_id", floor_divide("i", tile).alias("ti"), "tj").agg(F.collect_set(row).alias("rows"))
 
 
 def rows_to_tiles(rows: DataFrame, tile: int = TILE) -> DataFrame:
     """Cut rows into tiles. Repeated rows count once."""
-    cut = rows.select("pair_id", "i", "vals", _tile_range(F.size("vals"), tile).alias("tj"))
-    return _gather(cut.withColumn("vals", F.slice("vals", (F.col("tj") * tile + 1).cast("int"), tile)), tile)
+
+    def segment(tj: Column) -> Column:
+        return F.struct(tj.alias("tj"), F.slice("vals", (tj * tile + 1).cast("int"), tile).alias("vals"))
+
+    return _gather(rows.select("pair_id", "i", F.inline(F.transform(_tile_range(F.size("vals"), tile), segment))), tile)
 
 
 def entries_to_tiles(entries: DataFrame, tile: int = TILE) -> DataFrame:
     """Gather entries, one per cell, into tiles."""
     vals = _positioned(F.pmod("j", F.lit(tile)), F.col("v"))
-    return _gather(entries.groupBy("pair_id", "i", tile_index("j", tile).alias("tj")).agg(vals.alias("vals")), tile)
+    return _gather(entries.groupBy("pair_id", "i", floor_divide("j", tile).alias("tj")).agg(vals.alias("vals")), tile)
 
 
 def _segments(tiles: DataFrame, tile: int) -> DataFrame:
@@ -126,7 +118,7 @@ def tiles_to_rows(tiles: DataFrame, shapes: DataFrame, tile: int = TILE) -> Data
         zeros = _zeros(tiles, width)
         return F.coalesce(F.slice(F.concat(F.try_element_at("segments", tj), zeros), 1, width), zeros)
 
-    row = F.flatten(F.transform(F.sequence(F.lit(0).cast("bigint"), tile_index(F.col("n_cols") - 1, tile)), padded))
+    row = F.flatten(F.transform(_tile_range(F.col("n_cols"), tile), padded))
     grid = all_rows(shapes.where(F.col("n_cols") > 0))
     return grid.join(present.hint("merge"), ["pair_id", "i"], "left").select("pair_id", "i", row.alias("vals"))
 

@@ -1,4 +1,7 @@
-"""The graph of links between crawled pages. Every iteration is written to shared storage before the next."""
+"""The graph of links between crawled pages.
+
+Iterations work on 64-bit node numbers rather than URLs, and each is written to shared storage before the next.
+"""
 
 from __future__ import annotations
 
@@ -17,64 +20,53 @@ _LEVELS_PER_FOLD = 16
 
 
 def outgoing_links(fetches: DataFrame) -> DataFrame:
-    """``(url, targets)`` for each URL's current page: the distinct other URLs that its anchors name."""
+    """``(node, url, targets)`` for each URL's current page: the distinct other URLs that its anchors name."""
     parsed = parse(answered(fetches).select("url", *FETCH_ORDER, "html"), anchors=Pick(Selector("a"), ("href",)))
     targets = F.array_except(hrefs(F.col("page.anchors")), F.array("url"))
     current = latest_per_key(parsed.select("url", *FETCH_ORDER, targets.alias("targets")), ["url"])
-    return materialize(current.select("url", "targets"), "outgoing-links")
+    return materialize(current.select(F.monotonically_increasing_id().alias("node"), "url", "targets"), "nodes")
 
 
 def _edges(pages: DataFrame) -> DataFrame:
-    """``(url, target)`` for the links that lead to one of ``pages``."""
-    links = pages.select("url", F.explode("targets").alias("target"))
-    return materialize(lookup(links, pages.select(F.col("url").alias("target")), ["target"], "left_semi"), "edges")
+    """``(node, target)`` for the links that lead to one of ``pages``."""
+    links = pages.select("node", F.explode("targets").alias("url"))
+    return materialize(lookup(links, pages.select("url", F.col("node").alias("target")), ["url"]).drop("url"), "edges")
 
 
 def page_rank(pages: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
-    """``(url, n_in, score)`` by PageRank over :func:`outgoing_links`. Pages without links share their score evenly."""
-    edges = _edges(pages)
-    ends = (
-        pages.select("url", F.lit(0).alias("n_in"), F.lit(0).alias("n_out"))
-        .union(edges.select("target", F.lit(1), F.lit(0)))
-        .union(edges.select("url", F.lit(0), F.lit(1)))
-    )
-    degrees = [F.sum(name).alias(name) for name in ("n_in", "n_out")]
-    dead_end = F.col("n_out") == 0
-    nodes, totals = materialize_measured(
-        ends.groupBy("url").agg(*degrees), "nodes", n=F.count("*"), dead_ends=F.count(F.when(dead_end, 1))
-    )
-    share = 1 / max(totals["n"], 1)
-    scores, stranded = nodes.withColumn("score", F.lit(share)), totals["dead_ends"] * share
-    with SaltedRows(edges, ["url"]) as by_source:
+    """``(url, n_in, score)`` by PageRank over :func:`outgoing_links`. Pages without links share their score evenly.
+
+    A score is a ``base`` common to all nodes plus what the node ``received`` over its links, so only the latter
+    is a table. The scores sum to 1, which makes the base whatever was not passed along a link.
+    """
+    edges, n_nodes = _edges(pages), max(pages.count(), 1)
+    weights = edges.groupBy("node").agg((damping / F.count("*")).alias("weight"))
+    base, received = 1 / n_nodes, pages.select("node", F.lit(0.0).alias("received")).limit(0)
+    with SaltedRows(lookup(edges, weights, ["node"]), ["node"]) as by_source:
         for _ in range(iterations):
-            offers = scores.where(~dead_end).select("url", (damping * F.col("score") / F.col("n_out")).alias("score"))
-            received = by_source.lookup(offers).select(F.col("target").alias("url"), "score")
-            base = nodes.withColumn("score", F.lit((1 - damping + damping * stranded) * share))
-            summed = base.unionByName(received, allowMissingColumns=True).groupBy("url")
-            scores, totals = materialize_measured(
-                summed.agg(*degrees, F.sum("score").alias("score")),
-                "scores",
-                stranded=F.sum(F.when(dead_end, F.col("score"))),
-            )
-            stranded = totals["stranded"] or 0.0
-    return scores.select("url", "n_in", "score")
+            passed = F.sum((base + F.zeroifnull("received")) * F.col("weight"))
+            arriving = by_source.lookup(received, "left").groupBy("target").agg(passed).toDF("node", "received")
+            received, totals = materialize_measured(arriving, "scores", passed=F.sum("received"))
+            base = (1 - (totals["passed"] or 0.0)) / n_nodes
+    n_in = edges.groupBy("target").count().toDF("node", "n_in")
+    ranked = pages.join(received, "node", "left").join(n_in, "node", "left")
+    return ranked.select("url", F.zeroifnull("n_in").alias("n_in"), (base + F.zeroifnull("received")).alias("score"))
 
 
 def depths(pages: DataFrame, seeds: DataFrame) -> DataFrame:
     """``(url, depth)`` by breadth-first search: 1 for the ``seeds``, null for pages that no chain of links reaches."""
-    nodes = pages.select("url")
-    candidates = nodes.join(seeds.distinct().hint("merge"), "url", "left_semi")
-    reached = nodes.limit(0).withColumn("depth", F.lit(0))
-    with SaltedRows(_edges(pages), ["url"]) as by_source:
+    fresh = pages.join(seeds.distinct().hint("merge"), "url", "left_semi").select("node")
+    reached = fresh.limit(0).withColumn("depth", F.lit(0))
+    with SaltedRows(_edges(pages), ["node"]) as by_source:
         for depth in count(1):
-            level, totals = materialize_measured(candidates.withColumn("depth", F.lit(depth)), "level", n=F.count("*"))
+            level, totals = materialize_measured(fresh.withColumn("depth", F.lit(depth)), "level", n=F.count("*"))
             if not totals["n"]:
                 break
             reached = reached.unionByName(level)
             if depth % _LEVELS_PER_FOLD == 0:
                 reached = materialize(reached, "reached")
-            linked = by_source.lookup(level.select("url"), "left_semi").select(F.col("target").alias("url"))
+            linked = by_source.lookup(level.select("node"), "left_semi").select(F.col("target").alias("node"))
             # Grouping, unlike an anti-join, combines the links to a popular page before they are shuffled.
-            known = linked.unionByName(reached, allowMissingColumns=True).groupBy("url").agg(F.min("depth").alias("depth"))
-            candidates = known.where(F.col("depth").isNull())
-    return nodes.join(reached, "url", "left")
+            known = linked.unionByName(reached, allowMissingColumns=True).groupBy("node")
+            fresh = known.agg(F.min("depth").alias("depth")).where(F.col("depth").isNull())
+    return pages.join(reached, "node", "left").select("url", "depth")

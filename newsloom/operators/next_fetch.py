@@ -2,45 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsloom.functions.arithmetic import floor_divide
 from newsloom.operators.skew import lookup
 
 _SLICES_PER_WAIT = 64
 
 
-def next_fetches(links: DataFrame, fetches: DataFrame, max_wait: int) -> DataFrame:
-    """The ``links`` ``(url, at, ...)`` with a fetch ``(url, at, fetch_id)`` in ``at..at + max_wait``, as struct ``page``.
-
-    A range join would pair every link to a popular URL with every fetch of it. Here each distinct instant
-    looks ahead within its own short slice of time, and beyond that at only the first fetch of each later
-    slice. The work is linear, and no task holds more of a URL than one slice.
-    """
-    width = max(1, -(-max_wait // _SLICES_PER_WAIT))
-
-    def bucket(value: Column, size: int) -> Column:
-        return F.call_function("div", value - F.pmod(value, F.lit(size)), F.lit(size))
-
-    events = (
+def _instants(links: DataFrame, fetches: DataFrame, slice_length: int) -> DataFrame:
+    """A URL's distinct instants, each with ``near``: the next fetch within the same ``slice`` of time."""
+    fetch = F.when(F.col("fetch_id").isNotNull(), F.struct("at", "fetch_id"))
+    return (
         links.select("url", "at", F.lit(True).alias("is_link"))
         .unionByName(fetches.select("url", "at", "fetch_id"), allowMissingColumns=True)
         .groupBy("url", "at")
         .agg(F.max("is_link").alias("is_link"), F.min("fetch_id").alias("fetch_id"))
-        .withColumn("slice", bucket(F.col("at"), width))
+        .withColumn("slice", floor_divide("at", slice_length))
+        .withColumn("near", F.min(fetch).over(Window.partitionBy("url", "slice").orderBy(F.desc("at"))))
     )
-    backwards = Window.partitionBy("url", "slice").orderBy(F.desc("at"))
-    events = events.withColumn("near", F.min(F.when(F.col("fetch_id").isNotNull(), F.struct("at", "fetch_id"))).over(backwards))
 
-    # A span is one wait long, so a slice's match lies in its own span or the next; slices are listed in both.
-    span = bucket(F.col("slice"), _SLICES_PER_WAIT)
+
+def _slices(instants: DataFrame) -> DataFrame:
+    """A URL's slices, each with ``far``: the first fetch of a later slice that may be within reach.
+
+    A span is one wait long, so that fetch lies in the slice's own span or the next. Slices are listed in both.
+    """
+    own_span = floor_divide("slice", _SLICES_PER_WAIT)
     later = Window.partitionBy("url", "span").orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
-    slices = (
-        events.groupBy("url", "slice")
+    return (
+        instants.groupBy("url", "slice")
         .agg(F.min("near").alias("first"))
-        .withColumn("span", F.explode(F.array(span, span - 1)))
+        .withColumn("span", F.explode(F.array(own_span, own_span - 1)))
         .withColumn("far", F.min("first").over(later))
-        .where(F.col("span") == span)
+        .where(F.col("span") == own_span)
     )
-    instants = events.where("is_link").join(slices, ["url", "slice"]).select("url", "at", F.coalesce("near", "far").alias("page"))
-    return lookup(links, instants.where(F.col("page.at") - F.col("at") <= max_wait), ["url", "at"])
+
+
+def next_fetches(links: DataFrame, fetches: DataFrame, max_wait: int) -> DataFrame:
+    """The ``links`` ``(url, at, ...)`` that have a fetch ``(url, at, fetch_id)`` within ``max_wait``, as ``page``.
+
+    A range join would pair every link to a popular URL with every fetch of it. Here each distinct instant
+    looks ahead within its own short slice of time, and beyond that at only the first fetch of each later
+    slice. The work is linear, and no task holds more of a URL than one slice.
+    """
+    instants = _instants(links, fetches, max(1, -(-max_wait // _SLICES_PER_WAIT)))
+    linked = instants.where("is_link").join(_slices(instants), ["url", "slice"])
+    upcoming = linked.select("url", "at", F.coalesce("near", "far").alias("page"))
+    return lookup(links, upcoming.where(F.col("page.at") - F.col("at") <= max_wait), ["url", "at"])

@@ -14,10 +14,13 @@ from newsloom.operators.articles import rejected
 from newsloom.operators.crawl import Crawl
 from newsloom.sources.article_store import documents_of_pages
 from newsloom.sources.batch_table import BatchTable
+from newsloom.sources.tables import cluster_by_period
 
 _JOURNAL = (
-    f"{schemas.COLLECTED_ARTICLE}, period date, index_url string, fetch_id bigint, url string, reason string, kind string"
+    f"kind string, {schemas.COLLECTED_ARTICLE}, period date, "
+    "index_url string, fetch_id bigint, url string, reason string"
 )
+_FOLDERS = ("kind", "collection", "period")
 
 
 class ResumableCrawl:
@@ -29,7 +32,7 @@ class ResumableCrawl:
 
     def __init__(self, crawl: Crawl, path: str):
         self._crawl = crawl
-        self._journal = BatchTable(crawl.periods.sparkSession, path, _JOURNAL, partition_by=("kind", "collection"))
+        self._journal = BatchTable(crawl.periods.sparkSession, path, _JOURNAL, partition_by=_FOLDERS)
 
     def _stored(self, kind: str) -> DataFrame:
         return self._journal.read().where(F.col("kind") == kind)
@@ -43,8 +46,8 @@ class ResumableCrawl:
         return self._stored("rejected").select("fetch_id", "collection", "url", "reason").distinct()
 
     def finished(self) -> DataFrame:
-        """The finished periods of each site."""
-        return self._stored("finished").select("collection", "period", "index_url")
+        """The finished periods, by the ``index_url`` that names a site and a period."""
+        return self._stored("finished").select("index_url")
 
     def run(self, before: date | None = None, periods_per_step: int = 366) -> int:
         """Crawl the unfinished periods, or those that start ``before`` a day. Returns the number of steps taken.
@@ -54,7 +57,7 @@ class ResumableCrawl:
         """
         if periods_per_step < 1:
             raise ValueError("periods_per_step must be at least 1")
-        pending = self._crawl.periods.join(self.finished().select("index_url"), "index_url", "left_anti")
+        pending = self._crawl.periods.join(self.finished(), "index_url", "left_anti")
         if before is not None:
             pending = pending.where(F.col("period") < F.lit(before))
         # One value per calendar day at most, however many sites there are.
@@ -66,11 +69,11 @@ class ResumableCrawl:
 
     def _store(self, step: Crawl) -> None:
         parts = {
-            "article": documents_of_pages(step.articles, "period"),
+            "article": cluster_by_period(documents_of_pages(step.articles, "period", "index_url"), "index_url"),
             "rejected": rejected(step.assessed).withColumnRenamed("profile", "collection"),
-            "finished": step.periods.select(F.col("profile").alias("collection"), "period", "index_url"),
+            "finished": step.periods.select(F.col("profile").alias("collection"), "index_url"),
         }
         rows = schemas.empty_table(self._journal.spark, _JOURNAL)
         for kind, part in parts.items():
             rows = rows.unionByName(part.withColumn("kind", F.lit(kind)), allowMissingColumns=True)
-        self._journal.add(uuid.uuid4().hex, rows.sortWithinPartitions("kind", "collection", "period"))
+        self._journal.add(uuid.uuid4().hex, rows)

@@ -16,6 +16,12 @@ from newsloom.operators.words import tokens
 _HLL_BITS = 14
 # A summary of at most this many cells, some 100 MB as a hash table, is broadcast to the lookups.
 _MAX_BROADCAST_CELLS = 2_000_000
+_MERGE_LANES = 512
+
+
+def _lane() -> Column:
+    """Tasks' sketches are merged per lane first, so that no single task has to merge them all."""
+    return (F.spark_partition_id() % _MERGE_LANES).alias("lane")
 
 
 def frequent_words(corpus: DataFrame, support: float = 0.001, error: float = 0.0002) -> DataFrame:
@@ -26,9 +32,12 @@ def frequent_words(corpus: DataFrame, support: float = 0.001, error: float = 0.0
     """
     if not 0 < error < support < 1:
         raise ValueError("expected 0 < error < support < 1")
-    candidates, slots = math.ceil(1 / (support - error)), math.ceil(7 / error)
-    top = F.call_function("approx_top_k", F.col("word"), F.lit(candidates), F.lit(max(slots, candidates)))
-    summary = tokens(corpus).agg(top.alias("top"), F.count("*").alias("total"))
+    candidates = math.ceil(1 / (support - error))
+    slots = max(math.ceil(7 / error), candidates)
+    sketch = F.expr(f"approx_top_k_accumulate(word, {slots})")
+    lanes = tokens(corpus, _lane()).groupBy("lane").agg(sketch.alias("sketch"), F.count("*").alias("total"))
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {slots}), {candidates})")
+    summary = lanes.groupBy(F.lit(True)).agg(top.alias("top"), F.sum("total").alias("total"))
     estimates = summary.select(F.inline("top").alias("word", "estimate"), "total")
     return estimates.where(F.col("estimate") >= (support - error / 2) * F.col("total"))
 
@@ -36,9 +45,11 @@ def frequent_words(corpus: DataFrame, support: float = 0.001, error: float = 0.0
 def vocabulary_growth(texts: DataFrame, group: str) -> DataFrame:
     """Per ``group`` and ``month``: exact ``n_words``, and estimates of ``vocabulary`` and ``vocabulary_to_date``."""
     monthly = (
-        texts.select(group, "month", F.explode_outer(words("text")).alias("word"))
-        .groupBy(group, "month")
+        texts.select(group, "month", _lane(), F.explode_outer(words("text")).alias("word"))
+        .groupBy(group, "month", "lane")
         .agg(F.count("word").alias("n_words"), F.hll_sketch_agg("word", _HLL_BITS).alias("sketch"))
+        .groupBy(group, "month")
+        .agg(F.sum("n_words").alias("n_words"), F.hll_union_agg("sketch").alias("sketch"))
     )
     so_far = F.hll_union_agg("sketch").over(Window.partitionBy(group).orderBy("month"))
     return monthly.withColumns(
@@ -46,14 +57,19 @@ def vocabulary_growth(texts: DataFrame, group: str) -> DataFrame:
     ).drop("sketch")
 
 
-def length_quantiles(texts: DataFrame, group: str, percents: Sequence[int], rank_error: float = 0.001) -> DataFrame:
-    """``(group, percent, n_records, n_words)``: approximate quantiles of the non-null texts' lengths in words."""
+def length_quantiles(texts: DataFrame, group: str, percents: Sequence[int]) -> DataFrame:
+    """``(group, percent, n_records, n_words)``: nearest-rank quantiles of the non-null texts' lengths in words.
+
+    The summary is a histogram with one counter per length, so its size depends only on the longest text.
+    """
     length = F.regexp_count("text", F.lit(WORD_PATTERN)).cast("bigint")
-    quantiles = F.percentile_approx("length", [percent / 100 for percent in percents], math.ceil(1 / rank_error))
-    lengths = texts.where(F.col("text").isNotNull()).select(group, length.alias("length"))
-    summary = lengths.groupBy(group).agg(F.count("*").alias("n_records"), quantiles.alias("quantiles"))
-    rows = summary.select("*", F.inline(F.arrays_zip(F.lit(list(percents)), "quantiles")).alias("percent", "n_words"))
-    return rows.select(group, "percent", "n_records", "n_words")
+    histogram = texts.where(F.col("text").isNotNull()).groupBy(group, length.alias("n_words")).count()
+    whole = Window.partitionBy(group)
+    totals = {"n_records": F.sum("count").over(whole), "upto": F.sum("count").over(whole.orderBy("n_words"))}
+    steps = histogram.withColumns(totals).withColumn("percent", F.explode(F.lit(list(percents))))
+    rank = F.greatest(F.lit(1), F.ceil(F.col("percent") * F.col("n_records") / 100))
+    holding_rank = steps.where(rank.between(F.col("upto") - F.col("count") + 1, F.col("upto")))
+    return holding_rank.select(group, "percent", "n_records", "n_words")
 
 
 def _cells(width: int, depth: int) -> Column:

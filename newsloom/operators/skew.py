@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.session import shuffle_partitions
+
 ROWS_PER_TASK = 2_000_000
 # Bounds the broadcast list of salted keys. Lighter keys are joined unsalted, with the same result.
 MAX_SALTED_KEYS = 10_000
@@ -25,8 +27,8 @@ def _heaviest(loads: DataFrame, rows_per_task: int) -> DataFrame | None:
 
 
 def _scatter(frame: DataFrame, ways: str) -> Column:
-    """One of ``ways`` salts, chosen by the row's content so that a retried task chooses the same."""
-    return F.pmod(F.xxhash64(*frame.columns), F.coalesce(ways, F.lit(1)))
+    """One of ``ways`` salts that a retried task chooses again. The partition number spreads identical rows too."""
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *frame.columns), F.coalesce(ways, F.lit(1)))
 
 
 def _replicate(ways: str) -> Column:
@@ -54,7 +56,7 @@ class SaltedRows:
         return marked.select(*frame.columns, salt.alias("_salt"))
 
     def __enter__(self) -> SaltedRows:
-        self._rows = self._rows.repartition(*self._join_keys).persist()
+        self._rows = self._rows.repartition(*self._join_keys).sortWithinPartitions(*self._join_keys).persist()
         return self
 
     def __exit__(self, *_exception) -> None:
@@ -80,7 +82,7 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_t
     The grid follows the sizes of the key's two sides, which keeps the number of copied rows lowest.
     """
     keys = list(keys)
-    tagged = left.select(*keys, F.lit(True).alias("_left")).unionByName(right.select(*keys, F.lit(False).alias("_left")))
+    tagged = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
     n_left, n_right = (F.count_if(side).cast("double") for side in (F.col("_left"), ~F.col("_left")))
     loads = tagged.groupBy(*keys).agg((n_left * n_right).alias("_load"), F.try_divide(n_left, n_right).alias("_aspect"))
     heavy = _heaviest(loads, rows_per_task or ROWS_PER_TASK)
@@ -90,8 +92,7 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_t
     down = F.least("_tasks", F.ceil(F.sqrt(F.col("_tasks") * F.col("_aspect"))))
     grid = F.broadcast(heavy.select(*keys, down.alias("_down"), F.ceil(F.col("_tasks") / down).alias("_across")))
     cell = [*keys, "_down_salt", "_across_salt"]
-    # A fixed partition count stops adaptive execution from merging cells whose input is small but whose output is not.
-    n_partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = shuffle_partitions(left.sparkSession)
 
     def place(side: DataFrame, own: str, other: str) -> DataFrame:
         salts = _scatter(side, own).alias(f"{own}_salt"), _replicate(other).alias(f"{other}_salt")

@@ -113,10 +113,10 @@ def compare_vocabularies(left: DataFrame, right: DataFrame) -> DataFrame:
     return counts.withColumn("ratio", F.when(left_share > 0, F.try_divide(left_share, right_share)))
 
 
-BATCH_COUNTS = "word string, count bigint, n_texts bigint, first struct<number: int, batch: string>"
+BATCH_COUNTS = "word string, count bigint, n_texts bigint, first_batch int"
 
 
-def batch_counts(corpus: DataFrame, number: int, batch: str) -> DataFrame:
+def batch_counts(corpus: DataFrame, batch_number: int) -> DataFrame:
     """One batch's :data:`BATCH_COUNTS`: each word's occurrences and the number of texts containing it."""
     listed = corpus.select(words("text").alias("words"))
     lists = listed.select(F.posexplode(F.array("words", F.array_distinct("words"))).alias("once", "words"))
@@ -124,11 +124,11 @@ def batch_counts(corpus: DataFrame, number: int, batch: str) -> DataFrame:
         lists.select("once", F.explode("words").alias("word"))
         .groupBy("word")
         .agg(F.sum(1 - F.col("once")).alias("count"), F.sum("once").alias("n_texts"))
-        .withColumn("first", F.struct(F.lit(number).alias("number"), F.lit(batch).alias("batch")))
+        .withColumn("first_batch", F.lit(batch_number))
     )
 
 
 def merge_batch_counts(counts: DataFrame) -> DataFrame:
     """Fold the :data:`BATCH_COUNTS` of several batches into one row per word."""
     sums = [F.sum(name).alias(name) for name in ("count", "n_texts")]
-    return counts.groupBy("word").agg(*sums, F.min("first").alias("first"))
+    return counts.groupBy("word").agg(*sums, F.min("first_batch").alias("first_batch"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date
 
@@ -12,50 +12,27 @@ from pyspark.sql import functions as F
 
 from newsloom import schemas, storage
 from newsloom.functions.charset import decode_body, detect_charset
-from newsloom.operators.articles import rejected
 from newsloom.operators.crawl import Crawl
-from newsloom.operators.links import link_rows
 from newsloom.operators.resumable import ResumableCrawl
-from newsloom.profiles import JSONLD, META, PROFILES, JsonLdProfile, MetaProfile, Profile
+from newsloom.plans.inputs import landed_crawl
+from newsloom.profiles import JSONLD, META, JsonLdProfile, MetaProfile
 from newsloom.sources import fetch
-from newsloom.sources.article_store import ArticleStore, documents_of_pages, insert_into_database
-from newsloom.sources.tables import read_table, stage_by_period
-
-
-def landed_crawl(spark: SparkSession, data_dir: str, profiles: Sequence[Profile] = PROFILES) -> Crawl:
-    """The crawl of ``sites`` over the fetches in ``index_pages`` and ``article_pages``."""
-    tables = (read_table(spark, data_dir, name) for name in ("sites", "index_pages", "article_pages"))
-    return Crawl.of_sites(*tables, profiles)
-
-
-def store_crawl(crawl: Crawl, output_dir: str) -> DataFrame:
-    """Run a crawl into ``output_dir`` and return ``index_url``, ``pos`` and the record of each article.
-
-    Records are appended to ``articles`` and damaged pages to ``quarantine``. The uncapped link lists and the
-    untrimmed bodies go to a folder of this run's own under ``staging``.
-    """
-    staging = f"{output_dir}/staging/{uuid.uuid4().hex}"
-    stage_by_period(link_rows(crawl.listings), f"{staging}/links")
-    bodies = crawl.assessed.where(F.col("body").isNotNull()).select("fetch_id", "url", "period", "body")
-    bodies.write.parquet(f"{staging}/bodies")
-    rejected(crawl.assessed).write.parquet(f"{output_dir}/quarantine", mode="append")
-    found = storage.materialize(crawl.articles.select("index_url", "pos", "profile", "record"), "articles")
-    ArticleStore(found.sparkSession, f"{output_dir}/articles").append(documents_of_pages(found))
-    return found.select("index_url", "pos", "record.*")
+from newsloom.sources.article_store import documents_of_pages, insert_into_database
+from newsloom.sources.tables import read_table
 
 
 def crawl_monthly_archive(
     spark: SparkSession, data_dir: str, profile: JsonLdProfile = JSONLD, output_dir: str | None = None
 ) -> DataFrame:
     """Crawl monthly archives into the store. ``profile`` sets the link cap, the sections and the selectors."""
-    return store_crawl(landed_crawl(spark, data_dir, [profile]), output_dir or storage.scratch_folder(spark, "crawl"))
+    return landed_crawl(spark, data_dir, [profile]).store(output_dir or storage.scratch_folder(spark, "crawl"))
 
 
 def crawl_daily_sitemap(
     spark: SparkSession, data_dir: str, profile: MetaProfile = META, output_dir: str | None = None
 ) -> DataFrame:
     """Crawl daily site maps into the store. ``profile`` sets the selectors and the type label."""
-    return store_crawl(landed_crawl(spark, data_dir, [profile]), output_dir or storage.scratch_folder(spark, "crawl"))
+    return landed_crawl(spark, data_dir, [profile]).store(output_dir or storage.scratch_folder(spark, "crawl"))
 
 
 def crawl_resume_after_stop(
@@ -105,7 +82,7 @@ def crawl_live_sites(
     index_urls = crawl.periods.withColumnRenamed("index_url", "url")
     crawl = replace(crawl, index_pages=_land(index_urls, transport, f"{responses}/index", max_concurrency))
     crawl = replace(crawl, article_pages=_land(crawl.links, transport, f"{responses}/articles", max_concurrency))
-    records = store_crawl(crawl, output_dir)
+    records = crawl.store(output_dir)
     if connector:
         for profile in crawl.profiles:
             insert_into_database(documents_of_pages(crawl.articles), profile.name, connector, connector_options or {})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +11,10 @@ from newsloom.functions import jsonld
 from newsloom.functions.markup import Selector
 from newsloom.operators import articles, fetch_log, pages
 from newsloom.operators.pages import answered, once_per_fetch
-from newsloom.profiles import JSONLD, META, PROFILES, JsonLdProfile, MetaProfile, Profile, of_profiles
+from newsloom.plans.inputs import assessed_fetches
+from newsloom.profiles import JSONLD, META, JsonLdProfile, MetaProfile, Profile, of_profiles
 from newsloom.sources.article_store import ArticleStore, documents_of_pages
-from newsloom.sources.tables import read_table, restage_by_period
+from newsloom.sources.tables import cluster_by_period, read_table, restage_by_period
 from newsloom.storage import materialize, scratch_folder
 
 HEADING = Selector("h1")
@@ -21,12 +22,6 @@ NAVIGATION = Selector("nav")
 ADVERTISEMENT = Selector.of("div", {"class": "ad"})
 
 
-def assessed_fetches(spark: SparkSession, data_dir: str, profiles: Sequence[Profile] = PROFILES) -> DataFrame:
-    """Every row of ``article_pages`` with its outcome and, if kept, its article record."""
-    fetches = read_table(spark, data_dir, "article_pages", spread=True)
-    return articles.assess_pages(fetches.select("fetch_id", "url", "profile", "period", "fetched_at", "html"), profiles)
-
-
 def _pages(spark: SparkSession, data_dir: str, profile: Profile | None = None) -> DataFrame:
     fetches = answered(read_table(spark, data_dir, "article_pages", spread=True))
     return (fetches.where(of_profiles([profile])) if profile else fetches).select("fetch_id", "html")
@@ -117,7 +112,7 @@ def page_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Stage whole pages by period, so extraction can be rerun without fetching, and list their checksums."""
     output_dir = output_dir or scratch_folder(spark, "snapshots")
     fetches = answered(read_table(spark, data_dir, "article_pages")).select("fetch_id", "period", "url", "html")
-    staged = restage_by_period(once_per_fetch(fetches), f"{output_dir}/pages")
+    staged = restage_by_period(cluster_by_period(once_per_fetch(fetches), "fetch_id"), f"{output_dir}/pages")
     n_bytes = F.octet_length("html").cast("bigint")
     return staged.select("fetch_id", "period", "url", n_bytes.alias("n_bytes"), F.sha2("html", 256).alias("sha256"))
 
@@ -125,8 +120,9 @@ def page_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None =
 def article_body_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stage untrimmed JSON-LD bodies by period and show how much script residue and trailer cleaning removes."""
     output_dir = output_dir or scratch_folder(spark, "snapshots")
-    bodies = assessed_fetches(spark, data_dir, [JSONLD]).where(F.col("body").isNotNull())
-    staged = restage_by_period(once_per_fetch(bodies.select("fetch_id", "period", "body")), f"{output_dir}/bodies")
+    wanted = assessed_fetches(spark, data_dir, [JSONLD]).where(F.col("body").isNotNull())
+    bodies = once_per_fetch(wanted.select("fetch_id", "period", "body"))
+    staged = restage_by_period(cluster_by_period(bodies, "fetch_id"), f"{output_dir}/bodies")
     return articles.measure_trimming(staged, JSONLD).select("fetch_id", "n_raw", "n_front", "n_back", "txt")
 
 

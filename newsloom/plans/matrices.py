@@ -101,8 +101,9 @@ def matrix_power(spark: SparkSession, data_dir: str, exponent: int = 5) -> DataF
 def random_matrix_product(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Generate two random digit matrices per requested shape (sides a and b) and multiply them (side c)."""
     pairs = _positive_pairs(spark, data_dir)
-    a, b = (dense.random_entries(_shapes(pairs, side), seed, side) for side in "ab")
-    return _by_side({"a": a, "b": b, "c": dense.multiply(a, b)}).select("pair_id", "side", "i", "j", "v")
+    a, b = (dense.random_rows(_shapes(pairs, side), seed, side) for side in "ab")
+    entries = {"a": dense.rows_to_entries(a), "b": dense.rows_to_entries(b), "c": dense.multiply(a, b)}
+    return _by_side(entries).select("pair_id", "side", "i", "j", "v")
 
 
 def approx_matrix_product(spark: SparkSession, data_dir: str, tolerance: float = 0.1, seed: int = 0) -> DataFrame:

@@ -11,7 +11,7 @@ from newsloom import storage
 from newsloom.operators import topics, words
 from newsloom.operators.bayes import NaiveBayes, accuracy
 from newsloom.operators.ordering import top_per_group
-from newsloom.plans.store import stored_records
+from newsloom.plans.inputs import stored_records
 from newsloom.plans.words import REVIEW_WORDS_SQL
 from newsloom.sources.tables import read_table
 

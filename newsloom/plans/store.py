@@ -9,7 +9,7 @@ from newsloom import schemas, storage
 from newsloom.operators import store_reports
 from newsloom.operators.articles import kept
 from newsloom.operators.ordering import FETCH_ORDER
-from newsloom.plans.extraction import assessed_fetches
+from newsloom.plans.inputs import assessed_fetches, stored_records
 from newsloom.sources.article_store import ArticleStore, documents_of_pages, documents_of_table, flatten, nest
 from newsloom.sources.batch_table import BatchTable
 from newsloom.sources.tables import read_table
@@ -25,12 +25,6 @@ FROM stored_articles
 """
 
 
-def stored_records(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    """``stored_articles`` as flat records with their ``record_id`` and ``stored_at``."""
-    carried = ("record_id", "stored_at")
-    return flatten(documents_of_table(read_table(spark, data_dir, "stored_articles", spread), *carried), *carried)
-
-
 def _crawled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.materialize(documents_of_pages(kept(assessed_fetches(spark, data_dir)), *FETCH_ORDER), "crawled")
 
@@ -51,15 +45,16 @@ def article_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     output_dir = output_dir or storage.scratch_folder(spark, "store")
     table = BatchTable(spark, f"{output_dir}/articles_by_url", _KEYED_ARTICLES, partition_by=["collection"])
-    crawled = flatten(_crawled_documents(spark, data_dir), *FETCH_ORDER)
-    unkeyed = nest(crawled.where(~store_reports.has_url()))
-    stored = stored_records(spark, data_dir)
-    loaded = store_reports.newest_per_url(stored, "stored_at", "record_id").withColumn("action", F.lit("inserted"))
-    if table.replace("load", nest(loaded, "as_of", "action")):
-        unkeyed = unkeyed.unionByName(nest(stored.where(~store_reports.has_url())))
-    ArticleStore(spark, f"{output_dir}/without_url").append(unkeyed)
-    merged = store_reports.merge_by_url(flatten(table.read(), "as_of"), store_reports.newest_per_url(crawled, *FETCH_ORDER))
-    table.replace(f"merge_{len(table.batches())}", nest(merged, "as_of", "action"))
+    side_table = BatchTable(spark, f"{output_dir}/without_url", schemas.COLLECTED_ARTICLE)
+
+    def merge(batch: str, records: DataFrame, *order: str) -> None:
+        side_table.add(batch, nest(records.where(~store_reports.has_url())))
+        source = store_reports.newest_per_url(records, *order)
+        merged = store_reports.merge_by_url(flatten(table.read(), "as_of"), source)
+        table.replace(batch, nest(merged, "as_of", "action"))
+
+    merge("load", stored_records(spark, data_dir), "stored_at", "record_id")
+    merge(f"crawl_{len(table.batches())}", flatten(_crawled_documents(spark, data_dir), *FETCH_ORDER), *FETCH_ORDER)
     return flatten(table.read(), "action").select(*store_reports.KEY, "action", *store_reports.CONTENT)
 
 

@@ -13,8 +13,8 @@ from newsloom.functions.dates import record_month
 from newsloom.operators import sketches, words
 from newsloom.operators.articles import kept
 from newsloom.operators.ordering import FETCH_ORDER, latest_per_key
-from newsloom.plans.extraction import assessed_fetches
-from newsloom.plans.store import STORED_RECORDS_SQL, stored_records
+from newsloom.plans.inputs import assessed_fetches, stored_records
+from newsloom.plans.store import STORED_RECORDS_SQL
 from newsloom.sources.batch_table import BatchTable
 from newsloom.sources.corpus import FORMATS, read_corpus, write_corpus
 from newsloom.sources.tables import read_table, table_path
@@ -124,8 +124,9 @@ def word_counts_merge(spark: SparkSession, data_dir: str, output_dir: str | None
     reviews = _reviews(spark, data_dir)
     splits = sorted(row.split for row in reviews.select("split").distinct().collect())
     for split in splits + splits[-1:]:
-        table.add(split, words.batch_counts(reviews.where(F.col("split") == split), len(table.batches()), split))
-    return table.read().select("word", "count", F.col("n_texts").alias("n_reviews"), F.col("first.batch").alias("first_batch"))
+        table.add(split, words.batch_counts(reviews.where(F.col("split") == split), len(table.batches())))
+    first_split = F.get(F.lit(table.batches()).cast("array<string>"), "first_batch")
+    return table.read().withColumn("first_batch", first_split).withColumnRenamed("n_texts", "n_reviews")
 
 
 MONTHLY_WORD_FREQUENCIES_SQL = f"""

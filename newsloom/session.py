@@ -13,8 +13,15 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Recording a Python call site for every expression takes longer than planning a job.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     if local_cores:
         defaults["spark.master"] = f"local[{local_cores}]"
         defaults["spark.sql.shuffle.partitions"] = str(local_cores)
     return SparkSession.builder.appName("newsloom").config(map=defaults | (settings or {})).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle width. Naming it keeps adaptive execution from merging small but costly partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

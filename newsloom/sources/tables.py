@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom import schemas, storage
+from newsloom.session import shuffle_partitions
 
 _SMALL_BYTES_PER_CORE = 32 * 2**20
 
@@ -33,15 +34,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return spread_small_input(table, path) if spread else table
 
 
-def stage_by_period(frame: DataFrame, path: str) -> None:
-    """Write a new table with one folder per ``period``.
+def cluster_by_period(frame: DataFrame, key: str) -> DataFrame:
+    """Partition by ranges of ``period`` and ``key``: a small period gets one file, a large one many tasks."""
+    return frame.repartitionByRange(shuffle_partitions(frame.sparkSession), "period", key)
 
-    Rebalancing gives a small period one file and splits a large one over as many tasks as it needs.
-    """
-    frame.hint("rebalance", "period").write.partitionBy("period").parquet(path)
+
+def stage_by_period(clustered: DataFrame, path: str) -> None:
+    """Write a new table with one folder per ``period``, from rows that went through :func:`cluster_by_period`."""
+    clustered.write.partitionBy("period").parquet(path)
 
 
-def restage_by_period(frame: DataFrame, path: str) -> DataFrame:
+def restage_by_period(clustered: DataFrame, path: str) -> DataFrame:
     """:func:`stage_by_period`, returning the table as read back with the schema that it was written with."""
-    stage_by_period(frame, path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    stage_by_period(clustered, path)
+    return clustered.sparkSession.read.schema(clustered.schema).parquet(path)

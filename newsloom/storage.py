@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -42,6 +44,15 @@ def materialize_measured(frame: DataFrame, label: str, **aggregates: Column) ->
     return materialize(observed, label), observation.get
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors for a few actions. A lost partition is recomputed from its source."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -15,7 +15,7 @@ from newsloom.operators.store_reports import CONTENT
 from newsloom.profiles import PROFILES, Profile
 from newsloom.sources.article_store import documents_of_pages
 from newsloom.sources.batch_table import BatchTable
-from newsloom.storage import materialize
+from newsloom.storage import cached
 from newsloom.streaming.runner import UNTIL_DONE, Pace, landed_files, start
 
 _QUARANTINE = "fetch_id bigint, profile string, url string, reason string"
@@ -34,9 +34,9 @@ class ArticleIngest:
         self.quarantine = BatchTable(spark, f"{output_dir}/quarantine", _QUARANTINE)
 
     def _publish(self, assessed: DataFrame, batch: str) -> None:
-        assessed = materialize(assessed, "assessed")
-        self.articles.add(batch, documents_of_pages(kept(assessed)))
-        self.quarantine.add(batch, rejected(assessed))
+        with cached(assessed):
+            self.articles.add(batch, documents_of_pages(kept(assessed)))
+            self.quarantine.add(batch, rejected(assessed))
 
     def start(self, landing: str, pace: Pace = UNTIL_DONE) -> StreamingQuery:
         """Start, or resume, reading the page files in ``landing``."""

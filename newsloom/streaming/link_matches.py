@@ -15,7 +15,7 @@ from newsloom.operators.next_fetch import next_fetches
 from newsloom.operators.pages import answered
 from newsloom.profiles import PROFILES, Profile
 from newsloom.sources.batch_table import BatchTable
-from newsloom.storage import materialize_measured
+from newsloom.storage import cached
 from newsloom.streaming.runner import UNTIL_DONE, Pace, landed_files, start
 
 # A link has the position on its index page; an article fetch has none. Times are microseconds since 1970.
@@ -47,11 +47,12 @@ class LinkMatches:
         self._matches = BatchTable(spark, f"{output_dir}/matches", _MATCHES, _earliest)
 
     def _publish(self, events: DataFrame, batch: str) -> None:
-        events, times = materialize_measured(events, "events", first=F.min("at"), last=F.max("at"))
-        if times["first"] is None:
+        with cached(events):
+            self._events.add(batch, events.sortWithinPartitions("at"))
+            first, last = events.agg(F.min("at"), F.max("at")).first()
+        if first is None:
             return
-        self._events.add(batch, events.sortWithinPartitions("at"))
-        nearby = self._events.read().where(F.col("at").between(times["first"] - self._wait, times["last"] + self._wait))
+        nearby = self._events.read().where(F.col("at").between(first - self._wait, last + self._wait))
         is_link = F.col("pos").isNotNull()
         self._matches.add(batch, _earliest(next_fetches(nearby.where(is_link), nearby.where(~is_link), self._wait)))
 
