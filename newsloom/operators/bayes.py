@@ -9,11 +9,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.operators.skew import lookup
-from newsloom.operators.words import count_words, tokens
+from newsloom.operators.words import common_words, tokens
 from newsloom.storage import materialize, materialize_measured
 
-# Decimal sums do not depend on the order of their terms, so equal texts get exactly equal scores.
-_EVIDENCE = "decimal(28, 16)"
+_WEIGHTS = "word string, count bigint, log_ratio double"
+
+
+def _in_exact_parts(weights: DataFrame) -> DataFrame:
+    """Split ``log_ratio`` into ``coarse + fine``, each with so few bits that doubles add them up exactly.
+
+    A text's score then does not depend on the order of its terms, and equal texts get equal scores.
+    """
+    coarse = F.rint(F.col("log_ratio") * 2**24) / 2**24
+    fine = F.rint((F.col("log_ratio") - coarse) * 2**52) / 2**52
+    return weights.select("word", "count", coarse.alias("coarse"), fine.alias("fine"))
 
 
 @dataclass(frozen=True)
@@ -33,7 +42,8 @@ class NaiveBayes:
         smoothed = {side: F.sum(F.col(side) + 1) for side in ("pro", "con")}
         counts, totals = materialize_measured(counts, "class-counts", **smoothed)
         pro, con = (F.log((F.col(side) + 1) / (totals[side] or 1)) for side in ("pro", "con"))
-        return cls(counts.select("word", (pro - con).alias("log_ratio")), *examples.agg(*sides).first())
+        weights = counts.select("word", (F.col("pro") + F.col("con")).alias("count"), (pro - con).alias("log_ratio"))
+        return cls(weights, *examples.agg(*sides).first())
 
     def save(self, path: str) -> None:
         """Write the weights and the class sizes."""
@@ -45,17 +55,26 @@ class NaiveBayes:
     def load(cls, spark: SparkSession, path: str) -> NaiveBayes:
         """Read a saved model."""
         sizes = spark.read.json(f"{path}/classes", "n_positive bigint, n_negative bigint").first()
-        return cls(spark.read.schema("word string, log_ratio double").parquet(f"{path}/weights"), *sizes)
+        return cls(spark.read.schema(_WEIGHTS).parquet(f"{path}/weights"), *sizes)
 
     def score(self, texts: DataFrame, id_column: str) -> DataFrame:
-        """``(id_column, log_odds)`` of the positive class for every text. Words unseen in training are skipped."""
-        counts = materialize(count_words(texts, id_column), "term-counts")
-        evidence = (F.col("count") * F.col("log_ratio")).cast(_EVIDENCE)
-        terms = lookup(counts, self.weights, ["word"]).select(id_column, evidence.alias("evidence"))
+        """``(id_column, log_odds)`` of the positive class for every text. Words unseen in training are skipped.
+
+        Common words are scored where the text is read and leave one row per text. Only rare words are shuffled.
+        """
+        weights, parts = _in_exact_parts(self.weights), ("coarse", "fine")
+        occurrences = tokens(texts, id_column).join(common_words(weights), "word", "left")
+        grouped = occurrences.groupBy(id_column, F.when(F.col("count").isNull(), F.col("word")).alias("word"))
+        partial = materialize(grouped.agg(F.count("*").alias("n"), *(F.sum(p).alias(p) for p in parts)), "evidence")
+        rare = lookup(partial.where(F.col("word").isNotNull()).drop(*parts), weights, ["word"])
+        evidence = (
+            partial.where(F.col("word").isNull())
+            .select(id_column, *parts)
+            .union(rare.select(id_column, *(F.col("n") * F.col(part) for part in parts)))
+            .union(texts.select(id_column, F.lit(0.0), F.lit(0.0)))
+        )
         prior = math.log((self.n_positive + 1) / (self.n_negative + 1))
-        log_odds = prior + F.coalesce(F.sum("evidence").cast("double"), F.lit(0.0))
-        every_text = terms.unionByName(texts.select(id_column), allowMissingColumns=True)
-        return every_text.groupBy(id_column).agg(log_odds.alias("log_odds"))
+        return evidence.groupBy(id_column).agg((prior + F.sum("coarse") + F.sum("fine")).alias("log_odds"))
 
 
 def accuracy(predictions: DataFrame, correct: Column) -> DataFrame:

@@ -33,7 +33,8 @@ def _inner_profile(entries: DataFrame, outer: str, inner: str, name: str, seed:
     """Per inner index ``m``: its squared norm, and its sums under random signs on the outer index."""
     bits = F.xxhash64(F.lit(seed), F.lit(name), "pair_id", outer)
     probes = (
-        F.sum(F.col("v") * (2 * F.bit_get("bits", F.lit(number)) - 1)).alias(probe) for number, probe in enumerate(_PROBES)
+        F.sum(F.col("v") * (2 * F.bit_get("bits", F.lit(number)) - 1)).alias(probe)
+        for number, probe in enumerate(_PROBES)
     )
     profile = F.struct(F.sum(F.col("v") * F.col("v")).alias("squares"), *probes)
     return entries.withColumn("bits", bits).groupBy("pair_id", F.col(inner).alias("m")).agg(profile.alias(name))

@@ -12,7 +12,8 @@ _MATRIX = ["pair_id", "side"]
 
 def with_row_problem(rows: DataFrame, shapes: DataFrame) -> DataFrame:
     """The rows of declared matrices ``(pair_id, side, n_rows, n_cols)`` with ``problem``: extra, malformed or null."""
-    well_formed = F.array_size(F.array_compact("vals")).eqNullSafe(F.col("n_cols")) & (F.size("vals") == F.col("n_cols"))
+    n_cols = F.col("n_cols")
+    well_formed = n_cols.eqNullSafe(F.array_size(F.array_compact("vals"))) & (n_cols == F.size("vals"))
     problem = F.when((F.col("i") < 0) | (F.col("i") >= F.col("n_rows")), "extra").when(~well_formed, "malformed")
     return lookup(rows, shapes, _MATRIX).select(*rows.columns, problem.alias("problem"))
 

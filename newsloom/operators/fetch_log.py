@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.dates import utc_month
@@ -29,6 +29,14 @@ def health_by_host(*logs: DataFrame) -> DataFrame:
     )
 
 
+def outcomes_by_host(assessed: DataFrame) -> DataFrame:
+    """Per host, profile and UTC month: how many fetches ended in each ``reason``, and their ``share``."""
+    site_month = ["host", "profile", "month"]
+    fetches = assessed.withColumn("month", utc_month("fetched_at")).select("fetch_id", *site_month, "outcome", "reason")
+    counts = fetches.distinct().groupBy(*site_month, "outcome", "reason").agg(F.count("*").alias("n_fetches"))
+    return counts.withColumn("share", F.col("n_fetches") / F.sum("n_fetches").over(Window.partitionBy(*site_month)))
+
+
 def revisions(assessed: DataFrame) -> DataFrame:
     """The kept fetches whose title or text differs from that of the URL's previous kept fetch.
 

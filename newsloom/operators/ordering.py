@@ -18,7 +18,7 @@ _POSITION_BITS = 33
 def top_per_group(frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, or of the table without groups, with their ``rank`` from 1.
 
-    Spark applies the limit before the shuffle too, so each input task sends on at most ``k`` rows per group.
+    For ``k`` up to 1,000, Spark also applies the limit before the shuffle, so a task sends on ``k`` rows per group.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -54,5 +54,6 @@ def with_previous(frame: DataFrame, keys: Sequence[str], order: Sequence[str] =
     ``lag`` would put a whole key in one task. Joining on consecutive global row numbers is even for any keys.
     """
     numbered = number_rows(frame, [*keys, *order], "_number")
-    earlier = numbered.select(*keys, (F.col("_number") + 1).alias("_number"), F.struct(*frame.columns).alias("previous"))
+    previous = F.struct(*frame.columns).alias("previous")
+    earlier = numbered.select(*keys, (F.col("_number") + 1).alias("_number"), previous)
     return numbered.join(earlier, [*keys, "_number"]).drop("_number")

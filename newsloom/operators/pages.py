@@ -82,7 +82,8 @@ def element_lists(pages: DataFrame) -> DataFrame:
     def listed(kind: str, names: tuple[str, ...], value: str) -> Column:
         def row(element: Column, pos: Column) -> Column:
             name = F.coalesce(*(element[attribute] for attribute in names), F.lit(None).cast("string"))
-            return F.struct(F.lit(kind).alias("kind"), pos.alias("pos"), name.alias("name"), element[value].alias("value"))
+            fields = {"kind": F.lit(kind), "pos": pos, "name": name, "value": element[value]}
+            return F.struct(*(column.alias(field) for field, column in fields.items()))
 
         return F.transform(F.col("page")[kind], row)
 

@@ -37,6 +37,7 @@ def frequent_words(corpus: DataFrame, support: float = 0.001, error: float = 0.0
     sketch = F.expr(f"approx_top_k_accumulate(word, {slots})")
     lanes = tokens(corpus, _lane()).groupBy("lane").agg(sketch.alias("sketch"), F.count("*").alias("total"))
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {slots}), {candidates})")
+    # Grouping by a constant gives no row for an empty corpus, where there would be no sketch to read.
     summary = lanes.groupBy(F.lit(True)).agg(top.alias("top"), F.sum("total").alias("total"))
     estimates = summary.select(F.inline("top").alias("word", "estimate"), "total")
     return estimates.where(F.col("estimate") >= (support - error / 2) * F.col("total"))

@@ -22,8 +22,8 @@ MAX_SALTED_KEYS = 10_000
 def _heaviest(loads: DataFrame, rows_per_task: int) -> DataFrame | None:
     """The keys whose ``_load`` exceeds one task's share, with the ``_tasks`` that each needs."""
     heavy = loads.where(F.col("_load") > rows_per_task).withColumn("_tasks", F.ceil(F.col("_load") / rows_per_task))
-    rows = heavy.orderBy(F.desc("_load")).limit(MAX_SALTED_KEYS).collect()
-    return loads.sparkSession.createDataFrame(rows, heavy.schema) if rows else None
+    listed = heavy.orderBy(F.desc("_load")).limit(MAX_SALTED_KEYS).toArrow()
+    return loads.sparkSession.createDataFrame(listed) if listed.num_rows else None
 
 
 def _scatter(frame: DataFrame, ways: str) -> Column:

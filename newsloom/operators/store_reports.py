@@ -29,7 +29,8 @@ def with_problems(records: DataFrame) -> DataFrame:
         "line_feed": F.concat_ws("", "author", "title", "type").contains("\n"),
         "bad_type": (collection == JSONLD.name) & ~F.col("type").isin(*JSONLD.sections),
     }
-    return records.withColumn("problems", F.array_compact(F.array(*(F.when(bad, name) for name, bad in checks.items()))))
+    problems = F.array(*(F.when(failed, name) for name, failed in checks.items()))
+    return records.withColumn("problems", F.array_compact(problems))
 
 
 def reruns(records: DataFrame) -> DataFrame:
@@ -91,7 +92,9 @@ def merge_by_url(target: DataFrame, source: DataFrame) -> DataFrame:
         side.select(*KEY, F.struct(*CONTENT, "as_of").alias(name)) for name, side in (("old", target), ("new", source))
     )
     action = (
-        F.when(F.col("old").isNull(), "inserted").when(F.col("new.as_of") >= F.col("old.as_of"), "updated").otherwise("kept")
+        F.when(F.col("old").isNull(), "inserted")
+        .when(F.col("new.as_of") >= F.col("old.as_of"), "updated")
+        .otherwise("kept")
     )
     winner = F.when(action == "kept", F.col("old")).otherwise(F.col("new"))
     merged = old.join(new, KEY, "full").select(*KEY, action.alias("action"), winner.alias("winner"))

@@ -15,6 +15,11 @@ from newsloom.operators.ordering import number_rows, top_per_group
 from newsloom.operators.skew import lookup
 from newsloom.storage import materialize, materialize_measured
 
+# Together these bound the broadcast part of a vocabulary to about 25 MB.
+COMMON_WORDS = 200_000
+_COMMON_WORD_BYTES = 64
+# Each task holds two square tables of this side.
+_MAX_COOCCURRING_WORDS = 4_000
 _TEXTS_PER_PRODUCT = 2_000
 
 
@@ -43,12 +48,22 @@ def rank_vocabulary(counts: DataFrame, name: str = "rank", start: int = 1) -> Da
     return number_rows(counts, _by_frequency(), name, start).select(name, "word", "count")
 
 
+def common_words(vocabulary: DataFrame) -> DataFrame:
+    """The most frequent rows of a vocabulary with a ``count``, bounded in size and marked for broadcast.
+
+    They cover most occurrences in any corpus, so a join on words needs to shuffle only the rare remainder.
+    """
+    short = vocabulary.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
+    return F.broadcast(short.orderBy(*_by_frequency()).limit(COMMON_WORDS))
+
+
 def term_matrix(corpus: DataFrame, id_column: str, text: str = "text") -> tuple[DataFrame, DataFrame]:
     """The vocabulary ``(j, word, count)`` and the sparse text-by-word counts ``(i, j, word, v)``."""
-    counts = count_words(corpus, id_column, text=text).toDF("i", "word", "v")
-    counts = materialize(counts, "term-counts")
+    counts = materialize(count_words(corpus, id_column, text=text).toDF("i", "word", "v"), "term-counts")
     vocabulary = rank_vocabulary(counts.groupBy("word").agg(F.sum("v").alias("count")), "j", 0)
-    return vocabulary, lookup(counts, vocabulary.select("word", "j"), ["word"]).select("i", "j", "word", "v")
+    common = common_words(vocabulary.where(F.col("j") < COMMON_WORDS))
+    rare = lookup(counts.join(common, "word", "left_anti"), vocabulary, ["word"])
+    return vocabulary, counts.join(common, "word").unionByName(rare).select("i", "j", "word", "v")
 
 
 def cooccurrence(corpus: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
@@ -59,6 +74,8 @@ def cooccurrence(corpus: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     """
     ordered = sorted(set(vocabulary))
     size = len(ordered)
+    if size > _MAX_COOCCURRING_WORDS:
+        raise ValueError(f"for more than {_MAX_COOCCURRING_WORDS} words, take the Gram matrix of the term matrix")
 
     def partial_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = pa.array(ordered, pa.string())
@@ -89,7 +106,7 @@ def _gram(counts: np.ndarray) -> np.ndarray:
 
 
 def monthly_frequencies(texts: DataFrame, group: str) -> DataFrame:
-    """Per ``group``, ``month`` (``YYYY/MM``) and word: its ``count``, ``share`` and ``previous_count`` a month before."""
+    """Per ``group``, ``month`` (``YYYY/MM``) and word: ``count``, ``share`` and last month's ``previous_count``."""
     counts = materialize(count_words(texts, group, "month"), "monthly-counts")
     totals = counts.groupBy(group, "month").agg(F.sum("count").alias("total"))
     ordinal = F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 6, 2).cast("int")

@@ -67,6 +67,11 @@ def meta_page_outcomes(spark: SparkSession, data_dir: str, output_dir: str | Non
     return _outcomes(spark, data_dir, META, output_dir)
 
 
+def page_outcomes_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track why each site's pages are kept or lost month by month, so that a change of layout shows at once."""
+    return fetch_log.outcomes_by_host(assessed_fetches(spark, data_dir))
+
+
 def jsonld_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the fields of each page's first JSON-LD script, for all sections and before any cleaning."""
     read = articles.read_jsonld_fields(_pages(spark, data_dir, JSONLD))
@@ -90,7 +95,9 @@ def page_paragraphs(spark: SparkSession, data_dir: str, start_marker: str = META
     return rows.select("fetch_id", "pos", "paragraph.*")
 
 
-def first_element_text(spark: SparkSession, data_dir: str, selectors: Mapping[str, Selector] | None = None) -> DataFrame:
+def first_element_text(
+    spark: SparkSession, data_dir: str, selectors: Mapping[str, Selector] | None = None
+) -> DataFrame:
     """Pull the text of each selector's first match from every page; by default the heading and the first ad."""
     selectors = selectors or {"heading": HEADING, "ad_text": ADVERTISEMENT}
     return pages.first_texts(_pages(spark, data_dir), **selectors).distinct()

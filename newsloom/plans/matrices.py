@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +13,17 @@ from newsloom import storage
 from newsloom.operators import dense, dense_checks, sparse, tall
 from newsloom.operators.dense_approx import approximate_product
 from newsloom.operators.skew import SaltedRows
-from newsloom.sources.tables import read_table
+from newsloom.sources.tables import read_table, table_path
 
 TALL_WIDTH = 16
 _DECIMALS = 6
 # The columns of matrix_pairs that give the height and width of the left, right and product matrices.
 _SIZES = {"a": ("n_rows", "n_inner"), "b": ("n_inner", "n_cols"), "c": ("n_rows", "n_cols")}
 
+DECLARED_SHAPES_SQL = """
+SELECT pair_id, unnest(['a', 'b']) AS side, unnest([n_rows, n_inner]) AS height, unnest([n_inner, n_cols]) AS width
+FROM matrix_pairs
+"""
 SPARSE_CELLS_SQL = "SELECT side, i, j, sum(v)::BIGINT AS v FROM sparse_entries WHERE v IS NOT NULL GROUP BY 1, 2, 3"
 TALL_CELLS_SQL = """
 SELECT j, (generate_subscripts(vals, 1) - 1)::INT AS k, unnest(vals) AS v
@@ -65,6 +71,24 @@ def matrix_to_entries(spark: SparkSession, data_dir: str, output_dir: str | None
     return storage.save(entries, f"{output_dir}/entries")
 
 
+ENTRIES_TO_MATRIX_SQL = f"""
+SELECT pair_id, side, i, list(coalesce(v, 0) ORDER BY j) AS vals
+FROM (SELECT *, unnest(range(width)) AS j FROM (SELECT *, unnest(range(height)) AS i FROM ({DECLARED_SHAPES_SQL})))
+LEFT JOIN ({MATRIX_TO_ENTRIES_SQL}) USING (pair_id, side, i, j) GROUP BY 1, 2, 3
+"""
+
+
+def entries_to_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild each stored matrix from the cells that it has, as complete rows of its declared shape.
+
+    Absent cells become zeros and cells outside the shape are dropped, so the result passes the shape check.
+    """
+    pairs = read_table(spark, data_dir, "matrix_pairs")
+    tiles = dict(zip("ab", map(dense.rows_to_tiles, _rows(spark, data_dir))))
+    rebuilt = {side: dense.tiles_to_rows(tiles[side], _shapes(pairs, side)) for side in tiles}
+    return _by_side(rebuilt).select("pair_id", "side", "i", "vals")
+
+
 MATRIX_MULTIPLY_SQL = f"""
 WITH cells AS ({MATRIX_TO_ENTRIES_SQL})
 SELECT a.pair_id, a.i, b.j, sum(a.v * b.v)::BIGINT AS v
@@ -98,6 +122,14 @@ def matrix_power(spark: SparkSession, data_dir: str, exponent: int = 5) -> DataF
     return dense.rows_to_entries(dense.tiles_to_rows(dense.power(tiles, exponent), squares))
 
 
+def random_matrix(spark: SparkSession, data_dir: str, seed: int = 0, output_dir: str | None = None) -> DataFrame:
+    """Write two random digit matrices per requested shape, as a ``dense_rows`` table that the other jobs can read."""
+    output_dir = output_dir or storage.scratch_folder(spark, "random")
+    pairs = _positive_pairs(spark, data_dir)
+    rows = _by_side({side: dense.random_rows(_shapes(pairs, side), seed, side) for side in "ab"})
+    return storage.save(rows.select("pair_id", "side", "i", "vals"), table_path(output_dir, "dense_rows"))
+
+
 def random_matrix_product(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Generate two random digit matrices per requested shape (sides a and b) and multiply them (side c)."""
     pairs = _positive_pairs(spark, data_dir)
@@ -114,14 +146,13 @@ def approx_matrix_product(spark: SparkSession, data_dir: str, tolerance: float =
     return dense.rows_to_entries(dense.tiles_to_rows(product, _shapes(pairs, "c")))
 
 
-MATRIX_SHAPE_CHECK_SQL = """
+MATRIX_SHAPE_CHECK_SQL = f"""
 SELECT pair_id, side, greatest(height, 0) - count(i) FILTER (i >= 0 AND i < height) AS n_missing,
        count(i) FILTER (i < 0 OR i >= height) AS n_extra,
        count(i) FILTER (i >= 0 AND i < height AND (vals IS NULL OR len(vals) <> width OR list_count(vals) <> width))
            AS n_malformed,
        n_missing + n_extra + n_malformed = 0 AS ok
-FROM (SELECT pair_id, unnest(['a', 'b']) AS side, unnest([n_rows, n_inner]) AS height,
-             unnest([n_inner, n_cols]) AS width FROM matrix_pairs)
+FROM ({DECLARED_SHAPES_SQL})
 LEFT JOIN (SELECT DISTINCT * FROM dense_rows) USING (pair_id, side) GROUP BY pair_id, side, height
 """
 
@@ -202,5 +233,6 @@ def matrix_low_rank(
     values, vectors = tall.leading_components(rows, width, rank)
     coordinates = tall.times_small("vals", vectors).cast("array<double>")
     rows.select("j", coordinates.alias("vals")).write.parquet(f"{output_dir}/tall_factor")
-    loadings = [(n + 1, k, float(value), float(vectors[k, n])) for n, value in enumerate(values) for k in range(width)]
-    return spark.createDataFrame(loadings, "component int, k int, singular_value double, loading double")
+    component, k = np.indices((len(values), width), np.int32).reshape(2, -1)
+    loadings = {"singular_value": values[component], "loading": vectors[k, component]}
+    return spark.createDataFrame(pa.table({"component": component + 1, "k": k, **loadings}))

@@ -47,7 +47,8 @@ def review_sentiment(spark: SparkSession, data_dir: str, output_dir: str | None
     split, labelled = F.col("split"), F.col("label").isin(0, 1)
     examples = reviews.where((split == "train") & labelled).withColumn("positive", F.col("label") == 1)
     scores = _fit_and_reload(examples, output_dir).score(reviews.where(split != "train"), "review_id")
-    scores = storage.save(scores.withColumn("predicted", (F.col("log_odds") > _TIE).cast("int")), f"{output_dir}/scores")
+    predicted = (F.col("log_odds") > _TIE).cast("int")
+    scores = storage.save(scores.withColumn("predicted", predicted), f"{output_dir}/scores")
     tested = scores.join(reviews.where((split == "test") & labelled), "review_id")
     accuracy(tested, F.col("predicted") == F.col("label")).write.json(f"{output_dir}/evaluation")
     return scores

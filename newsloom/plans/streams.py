@@ -25,7 +25,8 @@ def incremental_ingest(
     """Extract and append articles as page files land, surviving restarts without doubling records."""
     output_dir = output_dir or scratch_folder(spark, "ingest")
     job = ArticleIngest(spark, output_dir)
-    backfill(job.start, {f"{output_dir}/landing": read_table(spark, data_dir, "article_pages", spread=True)}, n_deliveries)
+    pages = read_table(spark, data_dir, "article_pages", spread=True)
+    backfill(job.start, {f"{output_dir}/landing": pages}, n_deliveries)
     return flatten(job.articles.read())
 
 
@@ -35,7 +36,8 @@ def stream_latest_articles(
     """Maintain the newest version of every article as refetched pages arrive out of order."""
     output_dir = output_dir or scratch_folder(spark, "latest")
     job = LatestArticles(spark, output_dir)
-    backfill(job.start, {f"{output_dir}/landing": read_table(spark, data_dir, "article_pages", spread=True)}, n_deliveries)
+    pages = read_table(spark, data_dir, "article_pages", spread=True)
+    backfill(job.start, {f"{output_dir}/landing": pages}, n_deliveries)
     return job.table.read().drop("fetched_at")
 
 
@@ -64,7 +66,8 @@ def stream_link_page_match(
     output_dir = output_dir or scratch_folder(spark, "matches")
     job = LinkMatches(spark, output_dir)
     tables = ("index_pages", "article_pages")
-    backfill(job.start, {f"{output_dir}/landing/{name}": read_table(spark, data_dir, name) for name in tables}, n_deliveries)
+    landings = {f"{output_dir}/landing/{name}": read_table(spark, data_dir, name) for name in tables}
+    backfill(job.start, landings, n_deliveries)
     return job.read()
 
 

@@ -99,12 +99,14 @@ GROUP BY lang, word QUALIFY rank <= 10
 
 def top_words_by_language(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Find the most frequent words of each language in the multilingual documents."""
-    return words.top_words(read_table(spark, data_dir, "documents", spread=True).fillna({"lang": "unknown"}), "lang", k=k)
+    documents = read_table(spark, data_dir, "documents", spread=True)
+    return words.top_words(documents.fillna({"lang": "unknown"}), "lang", k=k)
 
 
 def crawled_article_top_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Go from raw pages to the most frequent words of each article type, using each article's latest version."""
-    versions = kept(assessed_fetches(spark, data_dir)).select("profile", "url", *FETCH_ORDER, "record.type", "record.txt")
+    pages = kept(assessed_fetches(spark, data_dir))
+    versions = pages.select("profile", "url", *FETCH_ORDER, "record.type", "record.txt")
     return words.top_words(latest_per_key(versions, ["profile", "url"]), "type", k=k, text="txt")
 
 
@@ -191,7 +193,9 @@ def word_cooccurrence(spark: SparkSession, data_dir: str, n_words: int = 200) ->
     return words.cooccurrence(reviews, frequent).withColumnRenamed("n_texts", "n_reviews")
 
 
-def approx_frequent_words(spark: SparkSession, data_dir: str, support: float = 0.001, error: float = 0.0002) -> DataFrame:
+def approx_frequent_words(
+    spark: SparkSession, data_dir: str, support: float = 0.001, error: float = 0.0002
+) -> DataFrame:
     """Find the reviews' frequent words from small summaries, without counting the whole vocabulary."""
     return sketches.frequent_words(_reviews(spark, data_dir), support, error)
 
@@ -212,4 +216,5 @@ def approx_word_count_lookup(spark: SparkSession, data_dir: str, output_dir: str
     """Save a fixed-size summary of the reviews and answer from it how often each headline word occurs there."""
     path = f"{output_dir or storage.scratch_folder(spark, 'summary')}/summary"
     sketches.WordCountSummary.of_corpus(_reviews(spark, data_dir)).save(path)
-    return sketches.WordCountSummary.load(spark, path).estimate(words.tokens(stored_records(spark, data_dir), text="title"))
+    asked = words.tokens(stored_records(spark, data_dir), text="title")
+    return sketches.WordCountSummary.load(spark, path).estimate(asked)

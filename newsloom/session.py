@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Keeps streaming state on disk rather than on the executors' heaps.
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(local_cores: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session on ``local_cores`` threads, or on whatever cluster ``spark-submit`` names."""
@@ -13,6 +16,7 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
         # Recording a Python call site for every expression takes longer than planning a job.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from newsloom import schemas, storage
 from newsloom.session import shuffle_partitions
 
-_SMALL_BYTES_PER_CORE = 32 * 2**20
+_SMALL_BYTES_PER_CORE = 8 * 2**20
 
 
 def spread_small_input(frame: DataFrame, path: str) -> DataFrame:

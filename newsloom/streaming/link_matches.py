@@ -58,12 +58,14 @@ class LinkMatches:
 
     def start(self, index_landing: str, article_landing: str, pace: Pace = UNTIL_DONE) -> StreamingQuery:
         """Start, or resume, reading the two folders of page files."""
+        at = F.unix_micros("fetched_at")
         index_pages, article_pages = (
-            answered(landed_files(self._spark, folder, schemas.FETCHES, pace)).withColumn("at", F.unix_micros("fetched_at"))
+            answered(landed_files(self._spark, folder, schemas.FETCHES, pace)).withColumn("at", at)
             for folder in (index_landing, article_landing)
         )
         links = followed_links(link_lists(index_pages.select("fetch_id", "at", "profile", "html"), self._profiles))
-        events = links.drop("profile").unionByName(article_pages.select("url", "at", "fetch_id"), allowMissingColumns=True)
+        fetches = article_pages.select("url", "at", "fetch_id")
+        events = links.drop("profile").unionByName(fetches, allowMissingColumns=True)
         return start(events, self._publish, self._output_dir, pace)
 
     def read(self) -> DataFrame:

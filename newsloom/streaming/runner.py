@@ -32,7 +32,9 @@ def landed_files(spark: SparkSession, folder: str, schema: str, pace: Pace) -> D
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
-def start(stream: DataFrame, publish: Callable[[DataFrame, str], object], output_dir: str, pace: Pace) -> StreamingQuery:
+def start(
+    stream: DataFrame, publish: Callable[[DataFrame, str], object], output_dir: str, pace: Pace
+) -> StreamingQuery:
     """Hand each batch's new or changed rows to ``publish``, with a name that stays the same on a replay.
 
     Progress and state live in ``output_dir`` beside the tables that they describe.

@@ -13,6 +13,7 @@ from newsloom.sources.batch_table import BatchTable
 from newsloom.storage import materialize
 from newsloom.streaming.runner import UNTIL_DONE, Pace, finish_state, landed_files, start
 
+_WORD_COUNTS = "split string, word string, count bigint"
 _HOUR_COUNTS = ("n_fetches", "n_failed", "n_http_errors")
 _HOURS = "profile string, window_start timestamp, n_fetches bigint, n_failed bigint, n_http_errors bigint"
 
@@ -26,12 +27,15 @@ class RunningWordCounts:
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self._spark, self._output_dir = spark, output_dir
-        self.table = BatchTable(spark, f"{output_dir}/counts", "split string, word string, count bigint", _add_word_counts)
+        self.table = BatchTable(spark, f"{output_dir}/counts", _WORD_COUNTS, _add_word_counts)
+
+    def _publish(self, texts: DataFrame, batch: str) -> None:
+        self.table.add(batch, count_words(texts, "split"))
 
     def start(self, landing: str, pace: Pace = UNTIL_DONE) -> StreamingQuery:
         """Start, or resume, reading the corpus files in ``landing``."""
         texts = landed_files(self._spark, landing, schemas.REVIEWS, pace).select("split", "text")
-        return start(texts, lambda rows, batch: self.table.add(batch, count_words(rows, "split")), self._output_dir, pace)
+        return start(texts, self._publish, self._output_dir, pace)
 
 
 def _newest_hour_counts(hours: DataFrame) -> DataFrame:

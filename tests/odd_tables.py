@@ -142,7 +142,8 @@ def _http_replies():
     replies = [(story(n), 1, 200, None, body) for n, body in enumerate(bodies)]
     replies += [(story("third"), 1, None, "connection", None), (story("third"), 3, 404, None, b"gone")]
     replies += [(story("down"), 3, None, "connection", None), (story("down"), 4, 200, None, b"late")]
-    return [*replies, (story(0), 2, 503, None, b"x"), (story("mute"), 3, None, None, None), (story("z"), 4, 200, None, b"")]
+    replies += [(story("mute"), 3, None, None, None), (story("z"), 4, 200, None, b"")]
+    return [*replies, (story(0), 2, 503, None, b"x")]
 
 
 def _stored_articles():
@@ -166,14 +167,16 @@ def _stored_articles():
 
 def _dense():
     random = np.random.default_rng(1)
-    pairs = [(0, 3, 3, 2), (1, 2, 3, 4), (2, 3, 3, 3), (3, 2, 2, 2), (4, 0, 2, 2), (5, 2, -1, 2), (6, 2, 520, 3), (7, 1, 1, 300)]
+    sizes = [(3, 3, 2), (2, 3, 4), (3, 3, 3), (2, 2, 2), (0, 2, 2), (2, -1, 2), (2, 520, 3), (1, 1, 300)]
+    pairs = [(pair, *shape) for pair, shape in enumerate(sizes)]
     rows = [
         (pair, side, i, vals)
         for pair, n_rows, n_inner, n_cols in (*pairs[:2], *pairs[6:])
         for side, shape in (("a", (n_rows, n_inner)), ("b", (n_inner, n_cols)))
         for i, vals in enumerate(random.integers(0, 10, shape).tolist())
     ]
-    rows += [(2, "a", 0, [1, None, 2]), (2, "a", 1, None), (2, "a", 2, [0, 1, 2, 3]), (2, "a", 2**40, [1]), (2, "a", -1, [2])]
+    rows += [(2, "a", 0, [1, None, 2]), (2, "a", 1, None), (2, "a", 2, [0, 1, 2, 3])]
+    rows += [(2, "a", 2**40, [1]), (2, "a", -1, [2])]
     rows += [(2, "b", 0, []), (2, "b", 1, [4, 5]), (2, "b", 3, [None, 6, 7, 8]), (2, "c", 0, [1]), (5, "a", 0, [1])]
     return pairs, rows + rows[:2] + [(9, "a", 0, [2]), (9, "b", 0, [-3])]
 
@@ -181,8 +184,9 @@ def _dense():
 def _sparse_and_tall():
     random = np.random.default_rng(2)
     ids = [0, 1, 2, 3, 4, 5, 6, 7, -5, 2**40]
+    values = [*range(-2, 10), None]
     entries = [
-        (side, int(random.choice(ids)), int(random.choice([0, 0, 0, *ids])), [*range(-2, 10), None][random.integers(13)])
+        (side, int(random.choice(ids)), int(random.choice([0, 0, 0, *ids])), values[random.integers(len(values))])
         for side in "abc"
         for _ in range(50)
     ]
@@ -204,7 +208,8 @@ def write_odd_tables(folder):
     pairs, dense_rows = _dense()
     entries, tall_rows = _sparse_and_tall()
     splits = ("train", "test", "odd/name-1")
-    reviews = [(split, text, (1, 0, 1, None, -1)[n % 5]) for k, split in enumerate(splits) for n, text in enumerate(TEXTS[k * 4 :])]
+    labels = (1, 0, 1, None, -1)
+    reviews = [(s, text, labels[n % 5]) for k, s in enumerate(splits) for n, text in enumerate(TEXTS[k * 4 :])]
     return write_tables(
         folder,
         sites=[

@@ -1,5 +1,6 @@
 """Page-level jobs against the brute-force model."""
 
+from collections import Counter, defaultdict
 from hashlib import sha256
 
 import pytest
@@ -13,9 +14,12 @@ from tests.brute_force import answered, tree
 from tests.compare import assert_rows
 
 DAMAGE = ("broken_json", "bad_author", "bad_date", "null_headline")
+OUTCOMES = {"ok": "kept", **dict.fromkeys(DAMAGE, "rejected")}
 
 
-@pytest.mark.parametrize(("job", "profile"), [(extraction.articles_jsonld, "jsonld"), (extraction.articles_meta, "meta")])
+@pytest.mark.parametrize(
+    ("job", "profile"), [(extraction.articles_jsonld, "jsonld"), (extraction.articles_meta, "meta")]
+)
 def test_articles_are_returned_stored_and_quarantined(spark, data_dir, tables, tmp_path, job, profile):
     kept = [(fetch.fetch_id, *record) for fetch, record in tables.kept if fetch.profile == profile]
     assert_rows(job(spark, data_dir, output_dir=str(tmp_path)), kept)
@@ -29,8 +33,19 @@ def test_articles_are_returned_stored_and_quarantined(spark, data_dir, tables, t
 )
 def test_every_page_has_one_outcome(spark, data_dir, tables, job, profile):
     reasons = {fetch.fetch_id: model.judge(fetch)[0] for fetch in tables.article_pages if fetch.profile == profile}
-    outcomes = {"ok": "kept", **dict.fromkeys(DAMAGE, "rejected")}
-    assert_rows(job(spark, data_dir), [(key, outcomes.get(why, "filtered"), why) for key, why in reasons.items()])
+    assert_rows(job(spark, data_dir), [(key, OUTCOMES.get(why, "filtered"), why) for key, why in reasons.items()])
+
+
+def test_page_outcomes_by_host(spark, data_dir, tables):
+    reasons = defaultdict(Counter)
+    for fetch in {fetch for fetch in tables.article_pages if fetch.profile in ("jsonld", "meta")}:
+        reasons[fetch.host, fetch.profile, fetch.fetched_at.date().replace(day=1)][model.judge(fetch)[0]] += 1
+    expected = [
+        (*site_month, OUTCOMES.get(reason, "filtered"), reason, n, n / counts.total())
+        for site_month, counts in reasons.items()
+        for reason, n in counts.items()
+    ]
+    assert_rows(extraction.page_outcomes_by_host(spark, data_dir), expected)
 
 
 def test_jsonld_fields(spark, data_dir, tables):
@@ -38,7 +53,8 @@ def test_jsonld_fields(spark, data_dir, tables):
     for fetch in answered(tables.article_pages, "jsonld"):
         state, document = model.jsonld_object(fetch.html)
         keys = ("articleSection", "headline", "datePublished", "url", "articleBody")
-        expected.append((fetch.fetch_id, state, *(model.json_text(document, k) if state == "ok" else None for k in keys)))
+        fields = [model.json_text(document, key) if state == "ok" else None for key in keys]
+        expected.append((fetch.fetch_id, state, *fields))
     assert_rows(extraction.jsonld_fields(spark, data_dir), expected)
 
 
@@ -85,7 +101,8 @@ def test_other_site_extraction(spark, data_dir, tables):
 
 def test_page_snapshots_come_back_unchanged(spark, data_dir, tables, tmp_path):
     fetches = answered(tables.article_pages)
-    expected = [(f.fetch_id, f.period, f.url, len(f.html.encode()), sha256(f.html.encode()).hexdigest()) for f in fetches]
+    bodies = [fetch.html.encode() for fetch in fetches]
+    expected = [(f.fetch_id, f.period, f.url, len(body), sha256(body).hexdigest()) for f, body in zip(fetches, bodies)]
     assert_rows(extraction.page_snapshots(spark, data_dir, str(tmp_path)), expected)
     assert {path.name for path in tmp_path.glob("pages/period=*")} == {f"period={f.period}" for f in fetches}
 
@@ -94,7 +111,8 @@ def test_article_body_snapshots(spark, data_dir, tables):
     expected = []
     for fetch in answered(tables.article_pages, "jsonld"):
         document = model.jsonld_object(fetch.html)[1] or {}
-        if document.get("articleSection") in ("news", "politics") and (body := model.json_text(document, "articleBody")):
+        body = model.json_text(document, "articleBody")
+        if body and document.get("articleSection") in ("news", "politics"):
             rest, text = model.trim_steps(body)
             expected.append((fetch.fetch_id, len(body), len(body) - len(rest), len(rest) - len(text), text))
     assert_rows(extraction.article_body_snapshots(spark, data_dir), expected)
@@ -105,7 +123,8 @@ def test_article_revisions(spark, data_dir, tables):
     for fetch, record in tables.kept:
         before_id, before = last.get((fetch.profile, fetch.url), (None, record))
         if (before.title, before.txt) != (record.title, record.txt):
-            expected.append((fetch.fetch_id, fetch.url, before_id, before.title != record.title, before.txt != record.txt))
+            changed = before.title != record.title, before.txt != record.txt
+            expected.append((fetch.fetch_id, fetch.url, before_id, *changed))
         last[fetch.profile, fetch.url] = fetch.fetch_id, record
     assert_rows(extraction.article_revisions(spark, data_dir), expected)
 
@@ -118,7 +137,8 @@ def test_crawled_article_top_words(spark, data_dir, tables):
 
 
 def stored_record(row):
-    return model.Record(row.date, *((row.metadata or {}).get(key) for key in ("author", "title", "type", "url")), row.txt)
+    details = row.metadata or {}
+    return model.Record(row.date, *map(details.get, ("author", "title", "type", "url")), row.txt)
 
 
 def test_article_append_keeps_everything(spark, data_dir, tables):

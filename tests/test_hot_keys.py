@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from newsloom.operators import skew
+from newsloom.operators import skew, words
 from newsloom.operators.ordering import number_rows, with_previous
 from newsloom.plans import crawl_reports, matrices, models
+from newsloom.plans.words import document_term_matrix
 from tests.compare import assert_rows, rows_of
 
 
@@ -72,3 +73,10 @@ def test_salting_does_not_change_a_job(spark, odd_dir, monkeypatch, job):
     plain = rows_of(job(spark, odd_dir))
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 1)
     assert_rows(job(spark, odd_dir), plain)
+
+
+@pytest.mark.parametrize("job", [document_term_matrix, models.review_sentiment])
+def test_words_beyond_the_broadcast_list_count_too(spark, odd_dir, monkeypatch, job):
+    plain = sorted(rows_of(job(spark, odd_dir)))
+    monkeypatch.setattr(words, "COMMON_WORDS", 2)
+    assert sorted(rows_of(job(spark, odd_dir))) == plain

@@ -7,6 +7,7 @@ import pytest
 
 from newsloom.operators import dense, sparse
 from newsloom.plans import matrices
+from newsloom.schemas import ENTRIES
 from tests.compare import assert_rows, rows_of
 from tests.odd_tables import write_tables
 
@@ -43,7 +44,8 @@ def as_arrays(frame):
 
 
 def test_products_span_tiles_and_chain(spark):
-    a, b, c = (np.random.default_rng(n).integers(-9, 10, shape) for n, shape in enumerate([(55, 10), (10, 52), (52, 4)]))
+    random = np.random.default_rng(0)
+    a, b, c = (random.integers(-9, 10, shape) for shape in [(55, 10), (10, 52), (52, 4)])
     product = dense.multiply(as_rows(spark, a), as_rows(spark, b), tile=3)
     assert_rows(product, cells_of(a @ b))
     assert_rows(dense.multiply(product, as_rows(spark, c), tile=4), cells_of(a @ b @ c))
@@ -70,7 +72,7 @@ def test_sparse_overflow_fails_without_ansi_mode(spark, right):
     lenient.conf.set("spark.sql.ansi.enabled", "false")
     left = [(0, 0, 2**62), (0, 1, 2**62)]
     with pytest.raises(Exception, match="overflows 64 bits"):
-        sparse.multiply(*(lenient.createDataFrame(side, "i bigint, j bigint, v bigint") for side in (left, right))).collect()
+        sparse.multiply(*(lenient.createDataFrame(side, ENTRIES) for side in (left, right))).collect()
 
 
 def test_matrix_power(spark, data_dir, tables):
@@ -94,6 +96,8 @@ def test_random_matrix_product(spark, data_dir, tables):
         a, b, c = (drawn[pair_id, side] for side in "abc")
         assert (a.shape, b.shape) == ((n_rows, n_inner), (n_inner, n_cols))
         assert np.array_equal(a @ b, c)
+    rows = [(*key, i, row) for key, matrix in drawn.items() if key[1] != "c" for i, row in enumerate(matrix.tolist())]
+    assert_rows(matrices.random_matrix(spark, data_dir), rows)
 
 
 def test_random_digits_are_uniform_and_depend_only_on_seed_and_stream(spark):
@@ -122,8 +126,10 @@ def test_approx_matrix_product(spark, data_dir, tables):
 def test_long_inner_dimensions_are_sampled_within_the_tolerance(spark, tmp_path):
     random = np.random.default_rng(3)
     inputs = [(random.integers(low, 10, (4, 2000)), random.integers(low, 10, (2000, 3))) for low in (0, -9, 9) * 4]
-    rows = [(n, side, i, row) for n, pair in enumerate(inputs) for side, m in zip("ab", pair) for i, row in enumerate(m.tolist())]
-    folder = write_tables(tmp_path, matrix_pairs=[(n, 4, 2000, 3) for n in range(len(inputs))], dense_rows=rows + rows[:9])
+    sides = [(n, side, matrix.tolist()) for n, pair in enumerate(inputs) for side, matrix in zip("ab", pair)]
+    rows = [(n, side, i, row) for n, side, matrix in sides for i, row in enumerate(matrix)]
+    pairs = [(n, 4, 2000, 3) for n in range(len(inputs))]
+    folder = write_tables(tmp_path, matrix_pairs=pairs, dense_rows=rows + rows[:9])
     first, second = (as_arrays(matrices.approx_matrix_product(spark, folder)) for _ in range(2))
     errors = [relative_error(first[(n,)], a, b) for n, (a, b) in enumerate(inputs)]
     assert 0 < np.median(errors) and max(errors) <= 0.1
@@ -143,7 +149,7 @@ def test_power_iteration(spark, data_dir, tables):
 
 
 def test_power_iteration_of_a_vanishing_matrix(spark):
-    matrix = spark.createDataFrame([(0, 1, 5)], "i bigint, j bigint, v bigint")
+    matrix = spark.createDataFrame([(0, 1, 5)], ENTRIES)
     assert_rows(sparse.power_iteration(matrix, 3), [(0, 0.0, 0.0), (1, 0.0, 0.0)])
 
 

@@ -103,7 +103,7 @@ def test_batches_apply_once_and_are_folded(spark, tmp_path):
     assert table.batches() == ["a", "", "b-c/d", "é", "f"]
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 1
     with pytest.raises(Exception, match="halfway"):
-        table.replace("g", ones.withColumn("n", F.when(F.col("id") < 2, F.col("n")).otherwise(F.raise_error("halfway"))))
+        table.replace("g", ones.withColumn("n", F.expr("if(id < 2, n, raise_error('halfway'))")))
     assert_rows(table.read(), [(n, 5) for n in range(3)])
 
 
