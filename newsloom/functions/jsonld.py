@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.markup import Selector
 from newsloom.functions.text import strip_white_space
 
-SCRIPT = Selector.of("script", {"type": "application/ld+json"})
+SCRIPT = Selector("script", {"type": "application/ld+json"})
 # Field names and the schema.org keys that they come from.
 KEYS = {
     "section": "articleSection",

@@ -32,17 +32,16 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
-@dataclass(frozen=True)
+@dataclass(init=False, unsafe_hash=True)
 class Selector:
-    """A tag with required attribute values. ``class`` matches any one token of the attribute."""
+    """A tag with required attribute values. Names ignore case, and ``class`` matches any one of its tokens."""
 
     tag: str
-    required: tuple[tuple[str, str], ...] = ()
+    required: tuple[tuple[str, str], ...]
 
-    @classmethod
-    def of(cls, tag: str, attributes: Mapping[str, str] | None = None) -> Selector:
-        """Build a selector from names in any case."""
-        return cls(tag.lower(), tuple((name.lower(), value) for name, value in (attributes or {}).items()))
+    def __init__(self, tag: str, attributes: Mapping[str, str] | None = None):
+        self.tag = tag.lower()
+        self.required = tuple((name.lower(), value) for name, value in (attributes or {}).items())
 
     def accepts(self, attributes: Mapping[str, str]) -> bool:
         """Whether an element of this tag has all the required values."""

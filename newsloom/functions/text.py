@@ -32,7 +32,7 @@ def _from_last(text: Column, marker: str) -> Column:
 
 def drop_before_last(text: Column, marker: str) -> Column:
     """Drop what precedes the last ``marker`` and keep the marker. Removes script residue from a body."""
-    return F.when(text.contains(marker), _from_last(text, marker)).otherwise(text)
+    return F.when(text.contains(marker), _from_last(text, marker)).otherwise(text) if marker else text
 
 
 def drop_from_last(text: Column, marker: str) -> Column:

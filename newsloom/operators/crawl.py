@@ -22,6 +22,9 @@ from newsloom.sources.calendar import archive_periods
 from newsloom.sources.tables import cluster_by_period, stage_by_period
 from newsloom.storage import materialize
 
+# Up to this many followed links, their 8-byte URL hashes are broadcast to drop other pages right at the scan.
+MAX_BROADCAST_LINKS = 4_000_000
+
 
 def current_pages(fetches: DataFrame) -> DataFrame:
     """Each URL's page: its latest fetch with a response. A later failure does not hide it."""
@@ -83,11 +86,19 @@ class Crawl:
         """One row per followed link: ``host``, ``profile``, ``period``, ``index_url``, ``pos`` and ``url``."""
         return followed_links(self.listings)
 
+    def _candidate_pages(self) -> DataFrame:
+        """The current pages of at least the followed URLs. A small crawl need not shuffle a large page table."""
+        fetches = self.article_pages
+        if (self.listings.agg(F.sum("n_followed")).first()[0] or 0) <= MAX_BROADCAST_LINKS:
+            hashes = F.broadcast(self.links.select(F.xxhash64("url").alias("url_hash")))
+            fetches = fetches.join(hashes, F.xxhash64("url") == F.col("url_hash"), "left_semi")
+        return current_pages(fetches)
+
     @cached_property
     def assessed(self) -> DataFrame:
         """The page of each followed URL, judged once per listing profile however often it is linked."""
         wanted = self.links.groupBy("url", "profile").agg(F.min("period").alias("period"))
-        pages = current_pages(self.article_pages).join(wanted.hint("merge"), "url")
+        pages = self._candidate_pages().join(wanted.hint("merge"), "url")
         return materialize(assess_pages(pages, self.profiles), "assessed")
 
     @cached_property

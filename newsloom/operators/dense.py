@@ -9,7 +9,7 @@ huge pair spreads over the cluster as evenly as many small ones.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -129,7 +129,12 @@ def clip_rows(rows: DataFrame, shapes: DataFrame) -> DataFrame:
     return inside.select("pair_id", "i", F.slice("vals", 1, "n_cols").alias("vals"))
 
 
-def _unpack(column: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def tile_keys(batch: pa.RecordBatch) -> Iterator[tuple[int, int, int]]:
+    """The ``(pair_id, ti, tj)`` of each row of an Arrow batch."""
+    return zip(*(batch[name].to_pylist() for name in _TILE_KEY))
+
+
+def unpack_tiles(column: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each tile of an Arrow column as its values, 0 where absent, and its mask of present cells."""
     rows = column.flatten()
     numbers, lists = rows.field("r").to_numpy(), rows.field("vals")
@@ -191,10 +196,8 @@ def _pack(tiles: list[tuple[tuple, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
 
 def _sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fold tile pairs, sorted by the tile that they contribute to, into result tiles."""
-    pairs = (
-        pair
-        for batch in batches
-        for pair in zip(zip(*(batch[name].to_pylist() for name in _TILE_KEY)), _unpack(batch["a"]), _unpack(batch["b"]))
+    pairs = chain.from_iterable(
+        zip(tile_keys(batch), unpack_tiles(batch["a"]), unpack_tiles(batch["b"])) for batch in batches
     )
     finished, n_cells = [], 0
     for key, terms in groupby(pairs, lambda pair: pair[0]):

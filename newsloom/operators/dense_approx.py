@@ -8,13 +8,16 @@ comes close to the tolerance is multiplied exactly instead.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 from operator import add
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsloom.operators import dense
+from newsloom.operators.dense import TILE, multiply_tiles, rows_to_tiles, tile_keys, unpack_tiles
 from newsloom.operators.skew import lookup
 from newsloom.storage import materialize
 
@@ -29,20 +32,28 @@ def _sample_size(tolerance: float) -> float:
     return _OVERSAMPLING / tolerance**2
 
 
-def _inner_profile(entries: DataFrame, outer: str, inner: str, name: str, seed: int) -> DataFrame:
-    """Per inner index ``m``: its squared norm, and its sums under random signs on the outer index."""
-    bits = F.xxhash64(F.lit(seed), F.lit(name), "pair_id", outer)
-    probes = (
-        F.sum(F.col("v") * (2 * F.bit_get("bits", F.lit(number)) - 1)).alias(probe)
-        for number, probe in enumerate(_PROBES)
-    )
-    profile = F.struct(F.sum(F.col("v") * F.col("v")).alias("squares"), *probes)
-    return entries.withColumn("bits", bits).groupBy("pair_id", F.col(inner).alias("m")).agg(profile.alias(name))
+def _inner_profile(rows: DataFrame, side: str, seed: int) -> DataFrame:
+    """Per inner index ``m`` of side ``a`` or ``b``: its squared norm, and its sums under random signs."""
+    measures = ["squares", *_PROBES]
+
+    def profile_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for (pair_id, ti, tj), (tile, _) in zip(tile_keys(batch), unpack_tiles(batch["rows"])):
+                outer, inner, tile = (ti, tj, tile) if side == "a" else (tj, ti, tile.T)
+                random = np.random.default_rng([number % 2**64 for number in (seed, ord(side), pair_id, outer)])
+                signs = random.choice([-1.0, 1.0], (len(_PROBES), TILE))[:, : len(tile)]
+                m = inner * TILE + np.arange(tile.shape[1])
+                columns = [np.full(len(m), pair_id), m, (tile * tile).sum(axis=0), *(signs @ tile)]
+                yield pa.record_batch(columns, ["pair_id", "m", *measures])
+
+    schema = ", ".join(["pair_id bigint", "m bigint", *(f"{name} double" for name in measures)])
+    partials = rows_to_tiles(rows).mapInArrow(profile_tiles, schema)
+    return partials.groupBy("pair_id", "m").agg(F.struct(*(F.sum(name).alias(name) for name in measures)).alias(side))
 
 
 def _verified_samples(a: DataFrame, b: DataFrame, tolerance: float, seed: int) -> DataFrame:
     """``(pair_id, m, slot, scale)`` of the sampled inner indices, for the pairs whose sample passes the probes."""
-    profiles = _inner_profile(a, "i", "j", "a", seed).join(_inner_profile(b, "j", "i", "b", seed), ["pair_id", "m"])
+    profiles = _inner_profile(a, "a", seed).join(_inner_profile(b, "b", seed), ["pair_id", "m"])
     weight = F.sqrt(F.col("a.squares") * F.col("b.squares"))
     terms = [(F.col("a")[probe] * F.col("b")[probe]).alias(probe) for probe in _PROBES]
     indices = materialize(profiles.select("pair_id", "m", weight.alias("weight"), *terms).where("weight > 0"), "inner")
@@ -61,6 +72,17 @@ def _verified_samples(a: DataFrame, b: DataFrame, tolerance: float, seed: int) -
     return materialize(samples.select("pair_id", "m", slot.alias("slot"), "scale"), "samples")
 
 
+def _shrink(left: DataFrame, right: DataFrame, samples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keep the sampled columns of ``left``, scaled, and the sampled rows of ``right``. Other pairs stay whole."""
+    listed = F.sort_array(F.collect_list(F.struct("m", "scale")))
+    by_pair = samples.groupBy("pair_id").agg(listed.alias("sample"))
+    columns = F.transform("sample", lambda drawn: F.get("vals", drawn["m"].cast("int")) * drawn["scale"])
+    left = lookup(left, by_pair, ["pair_id"], "left").select("pair_id", "i", F.coalesce(columns, "vals").alias("vals"))
+    drawn_rows = lookup(right, samples.withColumnRenamed("m", "i"), ["pair_id", "i"]).select("pair_id", "slot", "vals")
+    right = lookup(right, by_pair, ["pair_id"], "left_anti").select("pair_id", "i", "vals").union(drawn_rows)
+    return materialize(left, "sampled-rows"), materialize(right, "sampled-rows")
+
+
 def approximate_product(
     left: DataFrame, right: DataFrame, inner_sizes: DataFrame, tolerance: float = 0.1, seed: int = 0
 ) -> DataFrame:
@@ -73,19 +95,8 @@ def approximate_product(
         raise ValueError("the tolerance must be positive")
     left, right = (rows.withColumn("vals", F.col("vals").cast("array<double>")) for rows in (left, right))
     large = inner_sizes.where(F.col("n_inner") > _sample_size(tolerance)).select("pair_id")
-    if large.isEmpty():
-        return dense.multiply_tiles(dense.rows_to_tiles(left), dense.rows_to_tiles(right))
-
-    a, b = (dense.rows_to_entries(lookup(rows, large, ["pair_id"]).distinct()) for rows in (left, right))
-    samples = _verified_samples(a, b, tolerance, seed)
-    a = lookup(a, samples.withColumnRenamed("m", "j"), ["pair_id", "j"])
-    b = lookup(b, samples.withColumnRenamed("m", "i"), ["pair_id", "i"])
-    a = a.withColumns({"j": F.col("slot"), "v": F.col("v") * F.col("scale")})
-    b = b.withColumn("i", F.col("slot"))
-    sampled = samples.select("pair_id").distinct()
-
-    def tiles(rows: DataFrame, sample: DataFrame) -> DataFrame:
-        exact = dense.rows_to_tiles(lookup(rows, sampled, ["pair_id"], "left_anti"))
-        return materialize(exact.unionByName(dense.entries_to_tiles(sample)), "tiles")
-
-    return dense.multiply_tiles(tiles(left, a), tiles(right, b))
+    if not large.isEmpty():
+        left, right = (materialize(rows, "rows") for rows in (left, right))
+        a, b = (lookup(rows, large, ["pair_id"], "left_semi") for rows in (left, right))
+        left, right = _shrink(left, right, _verified_samples(a, b, tolerance, seed))
+    return multiply_tiles(rows_to_tiles(left), rows_to_tiles(right))

@@ -16,6 +16,8 @@ from newsloom.sources.article_store import documents_of_pages
 from newsloom.sources.batch_table import BatchTable
 from newsloom.sources.tables import cluster_by_period
 
+PERIODS_PER_STEP = 366
+
 _JOURNAL = (
     f"kind string, {schemas.COLLECTED_ARTICLE}, period date, "
     "index_url string, fetch_id bigint, url string, reason string"
@@ -49,7 +51,7 @@ class ResumableCrawl:
         """The finished periods, by the ``index_url`` that names a site and a period."""
         return self._stored("finished").select("index_url")
 
-    def run(self, before: date | None = None, periods_per_step: int = 366) -> int:
+    def run(self, before: date | None = None, periods_per_step: int = PERIODS_PER_STEP) -> int:
         """Crawl the unfinished periods, or those that start ``before`` a day. Returns the number of steps taken.
 
         Each step scans the page tables once, so ``periods_per_step`` weighs that cost against the work that a

@@ -56,7 +56,8 @@ class SaltedRows:
         return marked.select(*frame.columns, salt.alias("_salt"))
 
     def __enter__(self) -> SaltedRows:
-        self._rows = self._rows.repartition(*self._join_keys).sortWithinPartitions(*self._join_keys).persist()
+        partitioned = self._rows.repartition(shuffle_partitions(self._rows.sparkSession), *self._join_keys)
+        self._rows = partitioned.sortWithinPartitions(*self._join_keys).persist()
         return self
 
     def __exit__(self, *_exception) -> None:

@@ -17,12 +17,16 @@ from newsloom.operators.skew import SaltedRows, lookup
 from newsloom.storage import materialize, materialize_measured
 
 _SOLVER_SWEEPS = 20
+# A word in this many texts gets half its idf. Otherwise the rare words of one repeated article make a topic.
+_HALF_TRUST_TEXTS = 10
 
 
 def weigh(counts: DataFrame) -> DataFrame:
     """Turn counts ``(i, j, v)`` into tf-idf rows of unit length, so neither common words nor long texts dominate."""
     n_texts = counts.select("i").distinct().count()
-    rarity = counts.groupBy("j").agg(F.log((n_texts + 1) / F.count("*")).alias("idf"))
+    n_containing = F.count("*")
+    idf = F.log((n_texts + 1) / n_containing) * n_containing / (n_containing + _HALF_TRUST_TEXTS)
+    rarity = counts.groupBy("j").agg(idf.alias("idf"))
     weighted = lookup(counts, rarity, ["j"]).select("i", "j", ((1 + F.log("v")) * F.col("idf")).alias("v"))
     weighted = materialize(weighted, "weighted")
     lengths = weighted.groupBy("i").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("length"))

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from newsloom import schemas, storage
 from newsloom.functions.charset import decode_body, detect_charset
 from newsloom.operators.crawl import Crawl
-from newsloom.operators.resumable import ResumableCrawl
+from newsloom.operators.resumable import PERIODS_PER_STEP, ResumableCrawl
 from newsloom.plans.inputs import landed_crawl
 from newsloom.profiles import JSONLD, META, JsonLdProfile, MetaProfile
 from newsloom.sources import fetch
 from newsloom.sources.article_store import documents_of_pages, insert_into_database
-from newsloom.sources.tables import read_table
+from newsloom.sources.tables import read_table, table_path
 
 
 def crawl_monthly_archive(
@@ -36,32 +36,40 @@ def crawl_daily_sitemap(
 
 
 def crawl_resume_after_stop(
-    spark: SparkSession, data_dir: str, pause_at: date = date(2024, 7, 1), output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    pause_at: date = date(2024, 7, 1),
+    periods_per_step: int = PERIODS_PER_STEP,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Crawl the periods before ``pause_at``, restart until nothing is left, and report the store per period."""
-    output_dir = output_dir or storage.scratch_folder(spark, "crawl")
-    crawl = landed_crawl(spark, data_dir)
-    ResumableCrawl(crawl, output_dir).run(before=pause_at)
-    while ResumableCrawl(crawl, output_dir).run():
+    """Crawl the periods before ``pause_at``, restart until nothing is left, and report the store per period.
+
+    Each start learns what is finished from ``output_dir`` alone, so the job may also be killed and run again.
+    """
+    job = ResumableCrawl(landed_crawl(spark, data_dir), output_dir or storage.scratch_folder(spark, "crawl"))
+    job.run(pause_at, periods_per_step)
+    while job.run(periods_per_step=periods_per_step):
         continue
-    stored = ResumableCrawl(crawl, output_dir).articles()
-    return stored.groupBy("collection", "period").agg(
-        F.count("*").alias("n_articles"), F.sum(F.length("txt")).alias("n_chars")
-    )
+    sizes = F.count("*").alias("n_articles"), F.sum(F.length("txt")).alias("n_chars")
+    return job.articles().groupBy("collection", "period").agg(*sizes)
 
 
-def _land(wanted: DataFrame, transport: fetch.Transport, path: str, max_concurrency: int) -> DataFrame:
-    """Fetch the ``url`` of each ``(url, profile, period)`` and shape the responses like the page tables."""
-    requests = wanted.groupBy("url").agg(F.min(F.struct("period", "profile")).alias("first")).select("url", "first.*")
-    responses = fetch.fetch_urls(requests, transport, path, max_concurrency).join(requests.hint("merge"), "url")
+def _land(wanted: DataFrame, transport: fetch.Transport, max_concurrency: int, folder: str, table: str) -> DataFrame:
+    """Fetch the ``url`` of each ``(url, profile, period)`` and write the responses as a page table."""
+    first_listing = F.min(F.struct("period", "profile")).alias("listing")
+    requests = wanted.groupBy("url").agg(first_listing).select("url", "listing.*")
+    responses = fetch.fetch_urls(
+        requests, transport, f"{folder}/raw_{table}", max_concurrency, carried=("period", "profile")
+    )
     body = F.col("body")
     columns = {
-        "fetch_id": F.xxhash64("url", "fetched_at"),
+        "fetch_id": F.monotonically_increasing_id(),
         "host": F.regexp_extract("url", r"://([^/?#]*)", 1),
         "landed_at": F.col("fetched_at"),
         "html": F.when(F.col("status").isNotNull(), F.coalesce(decode_body(body, detect_charset(body)), F.lit(""))),
     }
-    return storage.materialize(schemas.conform(responses.withColumns(columns), schemas.FETCHES, "responses"), "pages")
+    pages = schemas.conform(responses.withColumns(columns), schemas.FETCHES, table)
+    return storage.save(pages, table_path(folder, table))
 
 
 def crawl_live_sites(
@@ -73,15 +81,18 @@ def crawl_live_sites(
     connector_options: Mapping[str, str] | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Crawl ``sites`` over HTTP into the store and, given a Spark ``connector``, into a document database."""
+    """Crawl ``sites`` over HTTP into the store and, given a Spark ``connector``, into a document database.
+
+    The page tables stay under ``fetched``, so extraction can be rerun without the network.
+    """
     transport = transport or fetch.HttpTransport()
     output_dir = output_dir or storage.scratch_folder(spark, "crawl")
-    responses = f"{output_dir}/responses/{uuid.uuid4().hex}"
+    fetched = f"{output_dir}/fetched/{uuid.uuid4().hex}"
     nothing = schemas.empty_table(spark, schemas.FETCHES)
     crawl = Crawl.of_sites(read_table(spark, data_dir, "sites"), nothing, nothing)
     index_urls = crawl.periods.withColumnRenamed("index_url", "url")
-    crawl = replace(crawl, index_pages=_land(index_urls, transport, f"{responses}/index", max_concurrency))
-    crawl = replace(crawl, article_pages=_land(crawl.links, transport, f"{responses}/articles", max_concurrency))
+    crawl = replace(crawl, index_pages=_land(index_urls, transport, max_concurrency, fetched, "index_pages"))
+    crawl = replace(crawl, article_pages=_land(crawl.links, transport, max_concurrency, fetched, "article_pages"))
     records = crawl.store(output_dir)
     if connector:
         for profile in crawl.profiles:

@@ -19,7 +19,7 @@ from newsloom.storage import materialize, scratch_folder
 
 HEADING = Selector("h1")
 NAVIGATION = Selector("nav")
-ADVERTISEMENT = Selector.of("div", {"class": "ad"})
+ADVERTISEMENT = Selector("div", {"class": "ad"})
 
 
 def _pages(spark: SparkSession, data_dir: str, profile: Profile | None = None) -> DataFrame:

@@ -25,15 +25,11 @@ FROM stored_articles
 """
 
 
-def _crawled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return storage.materialize(documents_of_pages(kept(assessed_fetches(spark, data_dir)), *FETCH_ORDER), "crawled")
-
-
 def article_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the stored records into a store, append the newly extracted articles and read it all back."""
     store = ArticleStore(spark, f"{output_dir or storage.scratch_folder(spark, 'store')}/articles")
     store.append(documents_of_table(read_table(spark, data_dir, "stored_articles")))
-    store.append(_crawled_documents(spark, data_dir).drop(*FETCH_ORDER))
+    store.append(documents_of_pages(kept(assessed_fetches(spark, data_dir))))
     return flatten(store.read())
 
 
@@ -54,7 +50,9 @@ def article_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
         table.replace(batch, nest(merged, "as_of", "action"))
 
     merge("load", stored_records(spark, data_dir), "stored_at", "record_id")
-    merge(f"crawl_{len(table.batches())}", flatten(_crawled_documents(spark, data_dir), *FETCH_ORDER), *FETCH_ORDER)
+    pages = kept(assessed_fetches(spark, data_dir)).withColumnRenamed("profile", "collection")
+    crawled = storage.materialize(pages.select("collection", "record.*", *FETCH_ORDER), "crawled")
+    merge(f"crawl_{len(table.batches())}", crawled, *FETCH_ORDER)
     return flatten(table.read(), "action").select(*store_reports.KEY, "action", *store_reports.CONTENT)
 
 

@@ -18,6 +18,7 @@ class Profile:
 
     ``index_url`` may use ``{host}``, ``{year}``, ``{month}`` (march), ``{Month}`` (March) and ``{day}``.
     ``link_cap`` is the number of links followed per index page; ``None`` follows them all.
+    Text before the last ``script_end`` and from the last ``trailer`` on is trimmed; an empty marker trims nothing.
     """
 
     name: str
@@ -43,7 +44,7 @@ class JsonLdProfile(Profile):
     name: str = "jsonld"
     period: Literal["month", "day"] = "month"
     index_url: str = "https://{host}/archive/articles/{year}/{month}"
-    link_container: Selector | None = Selector.of("main", {"class": "MonthPage"})
+    link_container: Selector | None = Selector("main", {"class": "MonthPage"})
     link_cap: int | None = 50
     sections: tuple[str, ...] = ("news", "politics")
 
@@ -55,11 +56,11 @@ class MetaProfile(Profile):
     name: str = "meta"
     period: Literal["month", "day"] = "day"
     index_url: str = "https://{host}/site-map/articles/{year}/{Month}/{day}/"
-    link: Selector = Selector.of("a", {"class": "SiteMapArticleList-link"})
-    title: Selector = Selector.of("meta", {"property": "og:title"})
-    author: Selector = Selector.of("meta", {"name": "author"})
-    date: Selector = Selector.of("meta", {"itemprop": "dateCreated"})
-    paywall: Selector = Selector.of("a", {"class": "ProPill-proPillLink", "data-type": "pro-button"})
+    link: Selector = Selector("a", {"class": "SiteMapArticleList-link"})
+    title: Selector = Selector("meta", {"property": "og:title"})
+    author: Selector = Selector("meta", {"name": "author"})
+    date: Selector = Selector("meta", {"itemprop": "dateCreated"})
+    paywall: Selector = Selector("a", {"class": "ProPill-proPillLink", "data-type": "pro-button"})
     start_marker: str | None = "MainContent"
     type_label: str = "Business Article"
 

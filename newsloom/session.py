@@ -26,6 +26,14 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
     return SparkSession.builder.appName("newsloom").config(map=defaults | (settings or {})).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width. Naming it keeps adaptive execution from merging small but costly partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    setting = "spark.sql.shuffle.partitions"
+    if is_local(spark) and spark.conf.get(setting, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(setting))

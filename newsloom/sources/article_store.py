@@ -29,10 +29,10 @@ def documents_of_pages(pages: DataFrame, *carried: str) -> DataFrame:
     return nest(pages.select(F.col("profile").alias("collection"), "record.*", *carried), *carried)
 
 
-def documents_of_table(stored: DataFrame, *carried: str) -> DataFrame:
+def documents_of_table(stored: DataFrame) -> DataFrame:
     """The stored shape of the ``stored_articles`` table, whose names are in lower case. Null metadata stays null."""
     details = F.col("metadata").cast("struct<author: string, title: string, type: string, URL: string>")
-    return stored.select("date", details.alias("metaData"), "txt", "collection", *carried)
+    return stored.select("date", details.alias("metaData"), "txt", "collection")
 
 
 class ArticleStore:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import http.client
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -15,7 +15,7 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from newsloom import storage
 
@@ -90,11 +90,11 @@ def _fetch_one(transport: Transport, request: Mapping, max_attempts: int) -> dic
         try:
             status, body = transport(request, attempt)
         except Exception as error:
-            outcome = {"error": _error_name(error)}
+            outcome = {"status": None, "body": None, "error": _error_name(error)}
         else:
-            outcome = {"status": status, "body": body}
+            outcome = {"status": status, "body": body, "error": None}
             break
-    return {"url": request["url"], "fetched_at": datetime.now(UTC), "attempts": attempt, **outcome}
+    return {**request, "fetched_at": datetime.now(UTC), "attempts": attempt, **outcome}
 
 
 def fetch_urls(
@@ -103,8 +103,9 @@ def fetch_urls(
     path: str,
     max_concurrency: int = MAX_CONCURRENCY,
     max_attempts: int = MAX_ATTEMPTS,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """Fetch each distinct ``url`` and land ``(url, fetched_at, attempts, status, error, body)`` at ``path``.
+    """Fetch each distinct ``url`` and land ``(url, fetched_at, attempts, status, error, body, *carried)`` at ``path``.
 
     Any response ends the attempts, even an error page, and a URL that fails is recorded rather than raised.
     Tasks times threads never exceeds ``max_concurrency``. The landed table is returned, so using the result
@@ -115,6 +116,7 @@ def fetch_urls(
     cores = min(max_concurrency, requests.sparkSession.sparkContext.defaultParallelism)
     n_threads = -(-max_concurrency // cores)
     chunk = n_threads * _BODIES_HELD_PER_THREAD
+    schema = pa.schema([*_RESPONSES, *to_arrow_schema(requests.select(*carried).schema)])
 
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(n_threads) as pool:
@@ -122,8 +124,8 @@ def fetch_urls(
                 for start in range(0, batch.num_rows, chunk):
                     rows = batch.slice(start, chunk).to_pylist()
                     responses = pool.map(lambda row: _fetch_one(transport, row, max_attempts), rows)
-                    yield pa.RecordBatch.from_pylist(list(responses), _RESPONSES)
+                    yield pa.RecordBatch.from_pylist(list(responses), schema)
 
     distinct = requests.where(F.col("url").isNotNull()).dropDuplicates(["url"])
     dealt = distinct.repartition(max_concurrency // n_threads, "url")
-    return storage.save(dealt.mapInArrow(fetch_partition, from_arrow_schema(_RESPONSES)), path)
+    return storage.save(dealt.mapInArrow(fetch_partition, from_arrow_schema(schema)), path)

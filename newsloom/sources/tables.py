@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom import schemas, storage
@@ -15,11 +17,9 @@ def spread_small_input(frame: DataFrame, path: str) -> DataFrame:
 
     Larger inputs are returned as they are and never shuffled for this purpose.
     """
-    spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if len(frame.inputFiles()) < cores and storage.size_in_bytes(spark, path) < cores * _SMALL_BYTES_PER_CORE:
-        return frame.repartition(cores)
-    return frame
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    sizes = list(islice(storage.file_sizes(frame.sparkSession, path), cores))
+    return frame.repartition(cores) if len(sizes) < cores and sum(sizes) < cores * _SMALL_BYTES_PER_CORE else frame
 
 
 def table_path(data_dir: str, name: str) -> str:

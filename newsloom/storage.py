@@ -9,13 +9,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from newsloom.session import is_local
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="newsloom-"))
     return context.getCheckpointDir()
@@ -72,10 +74,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The total size of the files and folders that a path or glob names."""
+def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
+    """The sizes of the files under a path or glob, listed only as far as they are consumed."""
     filesystem, location = _locate(spark, path)
-    return sum(filesystem.getContentSummary(match.getPath()).getLength() for match in filesystem.globStatus(location))
+    for match in filesystem.globStatus(location):
+        files = filesystem.listFiles(match.getPath(), True)
+        while files.hasNext():
+            yield files.next().getLen()
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
