@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsloom.operators.dense import TILE, multiply_tiles, rows_to_tiles, tile_keys, unpack_tiles
+from newsloom.functions.tiles import tile_keys, unpack_tiles
+from newsloom.operators.dense import TILE, multiply_tiles, rows_to_tiles
 from newsloom.operators.skew import lookup
 from newsloom.storage import materialize
 
@@ -59,7 +60,8 @@ def _verified_samples(a: DataFrame, b: DataFrame, tolerance: float, seed: int) -
     indices = materialize(profiles.select("pair_id", "m", weight.alias("weight"), *terms).where("weight > 0"), "inner")
     totals = indices.groupBy("pair_id").agg(F.sum("weight").alias("total"))
 
-    chance = F.least(F.lit(1.0), _sample_size(tolerance) * F.col("weight") / F.col("total"))
+    # Single precision hides the order in which the total was summed, so one seed repeats its estimates exactly.
+    chance = F.least(F.lit(1.0), (_sample_size(tolerance) * F.col("weight") / F.col("total")).cast("float"))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "pair_id", "m"), 11) / 2**53
     drawn = lookup(indices, totals, ["pair_id"]).withColumn("scale", F.when(draw < chance, 1 / chance).otherwise(0.0))
 

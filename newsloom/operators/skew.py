@@ -17,11 +17,14 @@ from newsloom.session import shuffle_partitions
 ROWS_PER_TASK = 2_000_000
 # Bounds the broadcast list of salted keys. Lighter keys are joined unsalted, with the same result.
 MAX_SALTED_KEYS = 10_000
+# Pieces reach tasks by hash, so several small ones per task come out more evenly than one large one.
+_PIECES_PER_TASK = 4
 
 
 def _heaviest(loads: DataFrame, rows_per_task: int) -> DataFrame | None:
-    """The keys whose ``_load`` exceeds one task's share, with the ``_tasks`` that each needs."""
-    heavy = loads.where(F.col("_load") > rows_per_task).withColumn("_tasks", F.ceil(F.col("_load") / rows_per_task))
+    """The keys whose ``_load`` exceeds one task's share, with the number of ``_pieces`` to cut each into."""
+    pieces = F.ceil(F.col("_load") / rows_per_task * _PIECES_PER_TASK)
+    heavy = loads.where(F.col("_load") > rows_per_task).withColumn("_pieces", pieces)
     listed = heavy.orderBy(F.desc("_load")).limit(MAX_SALTED_KEYS).toArrow()
     return loads.sparkSession.createDataFrame(listed) if listed.num_rows else None
 
@@ -48,7 +51,7 @@ class SaltedRows:
         self._rows = rows
         self._heavy = _heaviest(rows.groupBy(*keys).agg(F.count("*").alias("_load")), rows_per_task or ROWS_PER_TASK)
         if self._heavy is not None:
-            self._rows = self._salted(rows, _scatter(rows, "_tasks"))
+            self._rows = self._salted(rows, _scatter(rows, "_pieces"))
             self._join_keys.append("_salt")
 
     def _salted(self, frame: DataFrame, salt: Column) -> DataFrame:
@@ -68,7 +71,7 @@ class SaltedRows:
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a salted lookup cannot be a {how} join")
         if self._heavy is not None:
-            table = self._salted(table, _replicate("_tasks"))
+            table = self._salted(table, _replicate("_pieces"))
         return self._rows.join(table, self._join_keys, how).drop("_salt")
 
 
@@ -78,7 +81,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_task: int | None = None) -> DataFrame:
-    """Many-to-many inner join that cuts a hot key's output into a grid of task-sized rectangles.
+    """Many-to-many inner join that cuts a hot key's output into a grid of small rectangles.
 
     The grid follows the sizes of the key's two sides, which keeps the number of copied rows lowest.
     """
@@ -90,8 +93,8 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_t
     if heavy is None:
         return left.join(right, keys)
 
-    down = F.least("_tasks", F.ceil(F.sqrt(F.col("_tasks") * F.col("_aspect"))))
-    grid = F.broadcast(heavy.select(*keys, down.alias("_down"), F.ceil(F.col("_tasks") / down).alias("_across")))
+    down = F.least("_pieces", F.ceil(F.sqrt(F.col("_pieces") * F.col("_aspect"))))
+    grid = F.broadcast(heavy.select(*keys, down.alias("_down"), F.ceil(F.col("_pieces") / down).alias("_across")))
     cell = [*keys, "_down_salt", "_across_salt"]
     n_partitions = shuffle_partitions(left.sparkSession)
 

@@ -97,9 +97,9 @@ WHERE a.side = 'a' AND b.side = 'b' GROUP BY 1, 2, 3
 """
 
 
-def matrix_multiply(spark: SparkSession, data_dir: str) -> DataFrame:
+def matrix_multiply(spark: SparkSession, data_dir: str, tile: int = dense.TILE) -> DataFrame:
     """Multiply each pair of dense integer matrices exactly, whatever their declared shapes."""
-    return dense.multiply(*_rows(spark, data_dir))
+    return dense.multiply(*_rows(spark, data_dir), tile)
 
 
 MATRIX_PRODUCT_DENSE_SQL = f"""
@@ -109,17 +109,17 @@ LEFT JOIN ({MATRIX_MULTIPLY_SQL}) USING (pair_id, i, j) GROUP BY 1, 2
 """
 
 
-def matrix_product_dense(spark: SparkSession, data_dir: str) -> DataFrame:
+def matrix_product_dense(spark: SparkSession, data_dir: str, tile: int = dense.TILE) -> DataFrame:
     """Deliver each product as dense rows of its declared shape, with absent cells as zeros."""
-    product = dense.multiply_tiles(*map(dense.rows_to_tiles, _rows(spark, data_dir)))
-    return dense.tiles_to_rows(product, _shapes(read_table(spark, data_dir, "matrix_pairs"), "c"))
+    product = dense.multiply_tiles(*(dense.rows_to_tiles(rows, tile) for rows in _rows(spark, data_dir)))
+    return dense.tiles_to_rows(product, _shapes(read_table(spark, data_dir, "matrix_pairs"), "c"), tile)
 
 
-def matrix_power(spark: SparkSession, data_dir: str, exponent: int = 5) -> DataFrame:
+def matrix_power(spark: SparkSession, data_dir: str, exponent: int = 5, tile: int = dense.TILE) -> DataFrame:
     """Raise each square left matrix to a power, giving every cell of the result."""
     squares = _shapes(read_table(spark, data_dir, "matrix_pairs"), "a").where(F.col("n_rows") == F.col("n_cols"))
-    tiles = dense.rows_to_tiles(dense.clip_rows(_rows(spark, data_dir)[0], squares))
-    return dense.rows_to_entries(dense.tiles_to_rows(dense.power(tiles, exponent), squares))
+    tiles = dense.rows_to_tiles(dense.clip_rows(_rows(spark, data_dir)[0], squares), tile)
+    return dense.rows_to_entries(dense.tiles_to_rows(dense.power(tiles, exponent), squares, tile))
 
 
 def random_matrix(spark: SparkSession, data_dir: str, seed: int = 0, output_dir: str | None = None) -> DataFrame:
