@@ -148,6 +148,22 @@ def test_power_iteration(spark, data_dir, tables):
     assert_rows(matrices.power_iteration(spark, data_dir), [(index, value, norm) for index, value in x.items()])
 
 
+def test_power_iteration_survives_the_loss_of_cached_partitions(spark, odd_dir, monkeypatch):
+    undisturbed = rows_of(matrices.power_iteration(spark, odd_dir, 4))
+    write_vector, n_dropped = sparse.materialize_measured, []
+
+    def write_after_loss(*arguments, **aggregates):
+        cached = list(spark.sparkContext._jsc.getPersistentRDDs().values())
+        for partitions in cached:
+            partitions.unpersist(True)
+        n_dropped.append(len(cached))
+        return write_vector(*arguments, **aggregates)
+
+    monkeypatch.setattr(sparse, "materialize_measured", write_after_loss)
+    assert_rows(matrices.power_iteration(spark, odd_dir, 4), undisturbed)
+    assert any(n_dropped)
+
+
 def test_power_iteration_of_a_vanishing_matrix(spark):
     matrix = spark.createDataFrame([(0, 1, 5)], ENTRIES)
     assert_rows(sparse.power_iteration(matrix, 3), [(0, 0.0, 0.0), (1, 0.0, 0.0)])
