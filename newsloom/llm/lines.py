@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.texts import BLANKS, id_and_text
+from newsloom.llm.texts import BLANKS, id_and_text, readable_text
 from newsloom.operators.skew import lookup
 from newsloom.storage import materialize
 
@@ -27,7 +27,7 @@ def _line_hashes(rows: DataFrame, min_length: int) -> DataFrame:
 
 
 def drop_common_lines(docs: DataFrame, min_length: int = 40, min_documents: int = 5) -> DataFrame:
-    """Per input row: ``doc_id``, ``n_lines`` before dropping, ``n_dropped`` and ``kept_text``.
+    """Per input row: ``doc_id``, ``n_lines`` before dropping, ``n_dropped``, ``kept_text`` and the ``original`` row.
 
     Texts are split at line feeds. A line's key is the line without blanks at its ends and with A-Z lower-cased.
     A key of ``min_length`` code points or more that ``min_documents`` distinct documents hold loses all its
@@ -37,7 +37,8 @@ def drop_common_lines(docs: DataFrame, min_length: int = 40, min_documents: int
     A null or empty text is one empty line. Rows that share an id count as one document, and each is cleaned by
     its own text. A row without an id is cleaned but counts for no key. An empty table gives an empty result.
     """
-    rows = id_and_text(docs).withColumn("row", F.struct("doc_id", F.xxhash64("text").alias("version")))
+    rows = id_and_text(docs, F.struct("*").alias("original"))
+    rows = rows.withColumn("row", F.struct("doc_id", F.xxhash64("text").alias("version")))
     lines = materialize(_line_hashes(rows, min_length), "line-hashes")
     holder = F.col("row.doc_id")
     keys = lines.groupBy("high", "low").agg(F.count_distinct(holder).alias("holders"), F.max(holder).alias("keeper"))
@@ -45,13 +46,14 @@ def drop_common_lines(docs: DataFrame, min_length: int = 40, min_documents: int
     doomed = common.where(~holder.eqNullSafe(F.col("keeper")))
     drops = doomed.groupBy("row").agg(F.collect_set("position").alias("dropped"))
 
-    marked = rows.join(drops, "row", "left").select(
-        "doc_id", F.split("text", "\n").alias("lines"), F.coalesce("dropped", F.array()).alias("dropped")
-    )
+    joined = rows.select("row", "original").join(drops, "row", "left")
+    split = F.split(readable_text(F.col("original.text")), "\n")
+    marked = joined.select(holder, "original", split.alias("lines"), F.coalesce("dropped", F.array()).alias("dropped"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     return marked.select(
         "doc_id",
         F.size("lines").cast("bigint").alias("n_lines"),
         F.size("dropped").cast("bigint").alias("n_dropped"),
         F.array_join(F.transform(kept, lambda position: F.get("lines", position)), "\n").alias("kept_text"),
+        "original",
     )

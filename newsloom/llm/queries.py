@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from newsloom.llm import secret_scan
 from newsloom.llm.decontamination import contamination
+from newsloom.llm.language import fit_language_model, identify_languages
+from newsloom.llm.licenses import scan_licenses
 from newsloom.llm.lines import drop_common_lines
+from newsloom.llm.near_duplicates import near_duplicate_components
+from newsloom.llm.packing import pack_batches
 from newsloom.llm.positional_index import PositionalIndex
+from newsloom.llm.search import quantize, top_inner_products
 from newsloom.llm.substrings import remove_repeated_passages
+from newsloom.llm.token_counts import count_tokens
+from newsloom.llm.toxicity import REJECT_SCORE, fit_lexicon, score_toxicity
 from newsloom.sources.tables import spread_small_input, table_path
 
 
@@ -21,12 +28,35 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_small_input(_table(spark, data_dir, "documents"), table_path(data_dir, "documents"))
 
 
+def _in_fold(fold: int, n_folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds == fold).alias("held_out")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, linking those whose 3-word shingles are at least 85% alike."""
+    return near_duplicate_components(_documents(spark, data_dir), width=3, threshold=0.85)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of each document. A fifth of them is ``held_out`` from learning, to measure accuracy."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(0, 5)
+    predicted = identify_languages(docs, fit_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out, "lang_pred", "score", "ambiguous")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated 35-word windows, with a digest of the words that stay."""
     cleaned = remove_repeated_passages(_table(spark, data_dir, "documents"), width=35)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of each document. The labels of a third are ``held_out`` from learning, to measure accuracy."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(1, 3)
+    scored = score_toxicity(docs, fit_lexicon(docs, _table(spark, data_dir, "labels").where(~held_out)))
+    return scored.select("doc_id", held_out, "score", (F.col("score") >= REJECT_SCORE).cast("int").alias("predicted"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a 10-word window of the benchmark, and a digest of the items hit."""
     index = PositionalIndex.build(_documents(spark, data_dir))
@@ -40,12 +70,23 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def training_batches(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
+    """The length bucket, batch and slot of every sequence that the documents are cut into."""
+    return pack_batches(count_tokens(_documents(spark, data_dir), rank_file))
+
+
 def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses as boilerplate, with a digest of the text that stays."""
     cleaned = drop_common_lines(_documents(spark, data_dir), min_length=40, min_documents=5)
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 50, the five others with the highest quantised inner product."""
+    vectors = quantize(_table(spark, data_dir, "embeddings"), scale=256)
+    return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
 def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places of credentials in each document, as ``kind:start:end``, with counts and a digest of pattern hits."""
 
@@ -63,3 +104,17 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         listed(F.col("spans")).alias("spans"),
         count(secret_scan.NOVEL),
     )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names (the ``base`` columns) and those whose notices it also contains."""
+    return scan_licenses(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("bigint").alias("n_base"),
+        F.array_min("mentions.word").alias("first_word"),
+        F.array_max("mentions.word").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("mentions.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )

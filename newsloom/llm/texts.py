@@ -21,10 +21,14 @@ CHUNK_BYTES = 4 * 2**20
 _RABIN_KARP_BASE = 0x9E3779B97F4A7C15
 
 
-def id_and_text(docs: DataFrame, *extra: Column | str) -> DataFrame:
-    """``doc_id`` and ``text``, with null texts made empty and bytes that are not UTF-8 replaced by U+FFFD."""
-    text = F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"), *extra)
+def readable_text(text: Column) -> Column:
+    """Make a null text empty, and replace bytes that are not UTF-8 by U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit(""))
+
+
+def id_and_text(docs: DataFrame, *extra: Column) -> DataFrame:
+    """``doc_id`` and the readable ``text``, which is all that most operators see of their input."""
+    return docs.select(F.col("doc_id").cast("bigint"), readable_text(F.col("text")).alias("text"), *extra)
 
 
 def text_bytes(frame: DataFrame) -> int:
