@@ -5,7 +5,10 @@ The bound on a pair of nodes is that of dual-tree max-kernel search (Curtin and
 
 from __future__ import annotations
 
+import heapq
+import math
 from dataclasses import dataclass, field
+from itertools import count
 
 import numpy as np
 
@@ -67,6 +70,12 @@ class CoverTree:
         return balls + [self._node(node.centre, rest[start : start + self._leaf_size]) for start in starts]
 
 
+def _split_wider(asked: Node, held: Node) -> list[tuple[Node, Node]]:
+    if asked.children and (asked.radius >= held.radius or not held.children):
+        return [(child, held) for child in asked.children]
+    return [(asked, child) for child in held.children]
+
+
 class DualSearch:
     """The ``k`` best ``scores`` of every query, with the ``ids`` that reach them; ``NO_SCORE`` pads short lists."""
 
@@ -76,28 +85,27 @@ class DualSearch:
         self.scores = np.full((len(queries.ids), k), NO_SCORE)
         self.ids = np.zeros_like(self.scores)
         self.n_scored = 0
-        pending = [(queries.root, data.root)]
+        self._walk()
+
+    def _walk(self) -> None:
+        """Visit the pair with the highest bound first, unless every query of its group already has better."""
+        arrival = count()
+        pending = [(-math.inf, next(arrival), self._queries.root, self._data.root)]
         while pending:
-            pending += self._visit(*pending.pop())
+            negated_bound, _, asked, held = heapq.heappop(pending)
+            if -negated_bound < self.scores[asked.rows, -1].min():
+                continue
+            if not (asked.children or held.children):
+                self._score(asked.rows, held.rows)
+            for pair in _split_wider(asked, held):
+                heapq.heappush(pending, (-self._bound(*pair), next(arrival), *pair))
 
     def _bound(self, asked: Node, held: Node) -> float:
         """No query of ``asked`` scores more than this with a vector of ``held``."""
         own_norm, other_norm = self._queries.norms[asked.centre], self._data.norms[held.centre]
         spread = asked.radius * other_norm + held.radius * own_norm + asked.radius * held.radius
-        return self._centre_score(asked, held) + spread + _SLACK * self._largest_score
-
-    def _centre_score(self, asked: Node, held: Node) -> float:
-        return self._queries.points[asked.centre] @ self._data.points[held.centre]
-
-    def _visit(self, asked: Node, held: Node) -> list[tuple[Node, Node]]:
-        """Prune or score a pair, or split its wider node. The most promising pair comes last and is visited first."""
-        if self._bound(asked, held) < self.scores[asked.rows, -1].min():
-            return []
-        if asked.children and (asked.radius * _BASE >= held.radius or not held.children):
-            return [(child, held) for child in asked.children]
-        if not held.children:
-            self._score(asked.rows, held.rows)
-        return [(asked, child) for child in sorted(held.children, key=lambda child: self._centre_score(asked, child))]
+        centre_score = self._queries.points[asked.centre] @ self._data.points[held.centre]
+        return centre_score + spread + _SLACK * self._largest_score
 
     def _score(self, asked: np.ndarray, held: np.ndarray) -> None:
         self.n_scored += len(asked) * len(held)

@@ -157,7 +157,7 @@ class PositionalIndex:
         )
         return self._directories().select(F.inline(sized).alias("doc_id", "n_words"))
 
-    def search(self, items: DataFrame, width: int, slop: int = 0, block_bytes: int = ITEM_BLOCK_BYTES) -> DataFrame:
+    def search(self, items: DataFrame, width: int, slop: int = 0) -> DataFrame:
         """Where windows of ``items`` (``item_id``, ``text``) occur: ``doc_id, item_id, start_word, end_word, gaps``.
 
         A window is ``width`` consecutive words of an item, or all of a shorter one; an item without words has none.
@@ -167,7 +167,7 @@ class PositionalIndex:
         """
         if width < 1 or slop < 0:
             raise ValueError("width must be positive and slop must not be negative")
-        n_blocks = texts.text_bytes(items) // block_bytes + 1
+        n_blocks = texts.text_bytes(items) // ITEM_BLOCK_BYTES + 1
         if_small = F.broadcast if n_blocks == 1 else lambda frame: frame
         block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)).cast("int").alias("block")
         items = items.where(F.length("text") > 0).select(
