@@ -20,6 +20,11 @@ def exact_sum(values: Column | str) -> Column:
     return _or_overflow(F.try_sum(values))
 
 
+def wide_sum(values: str) -> Column:
+    """A slower :func:`exact_sum` that fails only if the total itself overflows, in whatever order values come."""
+    return _or_overflow(F.sum(F.col(values).cast("decimal(38, 0)")).try_cast("bigint"))
+
+
 def floor_divide(value: Column | str, divisor: int) -> Column:
     """Integer division towards minus infinity, exact for all 64-bit values."""
     value = F.col(value) if isinstance(value, str) else value

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from html import unescape
 from itertools import islice
@@ -56,13 +56,14 @@ class Selector:
 class Pick:
     """Which elements to report, and what about them.
 
-    ``text="raw"`` gives all text inside the element; ``"stripped"`` strips each run between tags first.
+    ``text="raw"`` gives all text inside the element. Nested elements share their text, so for tags that may nest
+    deeply ask for ``"runs"``: the stripped runs of text between tags, each once, and which of them an element holds.
     ``within`` looks only inside the first element that it matches. ``first`` stops at one element.
     """
 
     selector: Selector
     attributes: tuple[str, ...] = ()
-    text: Literal["raw", "stripped"] | None = None
+    text: Literal["raw", "runs"] | None = None
     within: Selector | None = None
     first: bool = False
 
@@ -87,7 +88,7 @@ def _token_pattern(only_tags: frozenset[str] | None) -> re.Pattern:
         (?P<run> (?: [^<]++ | <(?![a-z/!?]) {passed} )*+ )
         (?: < (?: (?P<closing>/) | (?=(?P<raw_tag>script|style)[\s/>]) )?+ (?P<tag>{_TAG_NAME}) (?P<rest>{_TAG_REST}) >
             (?(raw_tag) (?: (?<=/>) | (?P<raw_text> (?: [^<]++ | <(?!/(?P=raw_tag)[\s/>]) )*+ ) ) )
-          | <!-- .*? (?:-->|\Z)
+          | <!-- (?: -?> | .*? (?:--!?>|\Z) )
           | <[!?/] [^>]*+ >?
           | (?P<unfinished>.*) )"""
     return re.compile(pattern, re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII)
@@ -105,9 +106,26 @@ class _Element:
     def holds(self, other: _Element) -> bool:
         return self.start < other.start and (self.end is None or other.start < self.end)
 
-    def text(self, runs: list[str], mode: str) -> str:
-        pieces = map(_decode, runs[self.start : self.end])
-        return self.raw_text or "".join(map(str.strip, pieces) if mode == "stripped" else pieces)
+    def text(self, runs: list[str]) -> str:
+        return self.raw_text or "".join(map(_decode, runs[self.start : self.end]))
+
+
+def _with_shared_runs(found: Iterable[_Element], attributes: Sequence[str], runs: list[str]) -> tuple[list, list]:
+    """``(*attributes, first_run, n_runs, n_bytes)`` per element, and the non-empty stripped runs that they hold."""
+    elements, listed, before, n_bytes = [], [], {}, 0
+    for element in found:
+        end = len(runs) if element.end is None else element.end
+        if element.start not in before:
+            for number in range(element.start, end):
+                before[number] = len(listed), n_bytes
+                if text := _decode(runs[number]).strip():
+                    listed.append(text)
+                    n_bytes += len(text.encode())
+            before[end] = len(listed), n_bytes
+        (first_run, first_byte), (end_run, end_byte) = before[element.start], before[end]
+        values = map(element.attributes.get, attributes)
+        elements.append((*values, first_run, end_run - first_run, end_byte - first_byte))
+    return elements, listed
 
 
 class PageReader:
@@ -144,37 +162,43 @@ class PageReader:
                 closing = closed != tag
         return elements, runs
 
-    def read(self, html: str) -> tuple[list[tuple], ...]:
-        """For each pick, the ``(*attributes, text)`` of its elements on one page."""
+    def read(self, html: str) -> tuple:
+        """What each pick finds on one page, in the shapes that :func:`pick_elements` describes."""
         elements, runs = self._scan(html)
 
         def matches(selector: Selector) -> Iterator[_Element]:
             return (element for element in elements[selector.tag] if selector.accepts(element.attributes))
 
-        def report(pick: Pick) -> list[tuple]:
+        def report(pick: Pick) -> list | tuple:
             found = matches(pick.selector)
             if pick.within:
                 container = next(matches(pick.within), None)
                 found = filter(container.holds, found) if container else ()
-            return [
-                (*map(element.attributes.get, pick.attributes), pick.text and element.text(runs, pick.text))
-                for element in islice(found, 1 if pick.first else None)
-            ]
+            found = islice(found, 1 if pick.first else None)
+            if pick.text == "runs":
+                return _with_shared_runs(found, pick.attributes, runs)
+            return [(*map(each.attributes.get, pick.attributes), pick.text and each.text(runs)) for each in found]
 
         return tuple(map(report, self._picks))
 
 
+def _arrow_type(pick: Pick) -> pa.DataType:
+    attributes = [(name, pa.string()) for name in pick.attributes]
+    if pick.text != "runs":
+        return pa.list_(pa.struct([*attributes, ("text", pa.string())]))
+    element = pa.struct([*attributes, ("first_run", pa.int32()), ("n_runs", pa.int32()), ("n_bytes", pa.int64())])
+    return pa.struct([("elements", pa.list_(element)), ("runs", pa.list_(pa.string()))])
+
+
 def pick_elements(html: Column | str, **picks: Pick) -> Column:
     """Parse each page once into a struct with an ``array<struct<*attributes, text>>`` per named pick.
 
+    A pick of runs gives ``struct<elements: array<struct<*attributes, first_run, n_runs, n_bytes>>, runs>`` instead.
     Absent attributes are null, and so is the whole struct for a null page. Filter pages before this step:
     it is marked non-deterministic so that Catalyst never repeats it, which also stops pushdown through it.
     """
     reader = PageReader(list(picks.values()))
-    arrow_type = pa.struct(
-        (name, pa.list_(pa.struct((field, pa.string()) for field in (*pick.attributes, "text"))))
-        for name, pick in picks.items()
-    )
+    arrow_type = pa.struct((name, _arrow_type(pick)) for name, pick in picks.items())
 
     def read_pages(pages: pa.Array) -> pa.Array:
         return pa.array([reader.read(page.as_py()) if page.is_valid else None for page in pages], arrow_type)

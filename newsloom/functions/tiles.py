@@ -77,12 +77,23 @@ def _pack(tiles: list[tuple[tuple, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     return pa.record_batch([*map(pa.array, zip(*keys)), lists(heights, rows)], [*TILE_KEY, "rows"])
 
 
-def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fold tile pairs, sorted by the tile that they contribute to, into result tiles."""
+def pack_tiles(tiles: Iterator[tuple[tuple, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of a bounded size from ``(key, values, mask of present cells)``."""
+    held, n_cells = [], 0
+    for tile in tiles:
+        held.append(tile)
+        n_cells += tile[1].size
+        if n_cells >= _CELLS_PER_BATCH:
+            yield _pack(held)
+            held, n_cells = [], 0
+    if held:
+        yield _pack(held)
+
+
+def _summed_products(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, np.ndarray, np.ndarray]]:
     pairs = chain.from_iterable(
         zip(tile_keys(batch), unpack_tiles(batch["a"]), unpack_tiles(batch["b"])) for batch in batches
     )
-    finished, n_cells = [], 0
     for key, terms in groupby(pairs, lambda pair: pair[0]):
         total = present = None
         for _, (a, a_mask), (b, b_mask) in terms:
@@ -91,10 +102,9 @@ def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if total.min() < -(2**63) or total.max() >= 2**63:
                 raise OverflowError(f"a value of matrix {key[0]} overflows 64 bits")
             total = total.astype(np.int64)
-        finished.append((key, total, present))
-        n_cells += total.size
-        if n_cells >= _CELLS_PER_BATCH:
-            yield _pack(finished)
-            finished, n_cells = [], 0
-    if finished:
-        yield _pack(finished)
+        yield key, total, present
+
+
+def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fold tile pairs, sorted by the tile that they contribute to, into result tiles."""
+    return pack_tiles(_summed_products(batches))

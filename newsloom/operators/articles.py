@@ -11,7 +11,7 @@ from newsloom.functions import jsonld
 from newsloom.functions.dates import iso_day, zoned_day
 from newsloom.functions.markup import Pick, pick_elements
 from newsloom.functions.text import delete_line_feeds, drop_before_last, drop_from_last
-from newsloom.operators.pages import PARAGRAPHS, body_text, parse
+from newsloom.operators.pages import PARAGRAPHS, body_bytes, body_text, parse
 from newsloom.profiles import PROFILES, JsonLdProfile, MetaProfile, Profile, by_profile, of_profiles
 
 # What a record says in place of a field that its page does not give.
@@ -20,7 +20,7 @@ NO_TITLE = "No title found"
 NO_DATE = "No date found"
 
 # Reasons that mean a page is damaged rather than merely unwanted.
-REJECTIONS = ("broken_json", "bad_author", "bad_date", "null_headline")
+REJECTIONS = ("broken_json", "bad_author", "bad_date", "null_headline", "oversized")
 
 _JSONLD_PICKS = {"script": Pick(jsonld.SCRIPT, text="raw", first=True)}
 
@@ -76,7 +76,7 @@ def read_meta_fields(pages: DataFrame, profile: MetaProfile) -> DataFrame:
     return parse(pages, **_meta_picks(profile)).withColumns(_meta_tags(F.col("page"))).drop("page")
 
 
-def _jsonld_draft(fields: Column, profile: JsonLdProfile) -> Column:
+def _jsonld_draft(fields: Column, profile: JsonLdProfile) -> dict[str, Column]:
     date = iso_day(fields["published"])
     reason = (
         F.when(fields["state"] == "no_script", "no_script")
@@ -88,7 +88,7 @@ def _jsonld_draft(fields: Column, profile: JsonLdProfile) -> Column:
         .when(fields["headline"].isNull(), "null_headline")
         .otherwise("ok")
     )
-    return _struct(
+    return dict(
         reason=reason,
         date=date,
         author=delete_line_feeds(fields["author"]),
@@ -99,26 +99,28 @@ def _jsonld_draft(fields: Column, profile: JsonLdProfile) -> Column:
     )
 
 
-def _meta_draft(page: Column, profile: MetaProfile) -> Column:
-    tags = _meta_tags(page)
+def _meta_draft(page: Column, profile: MetaProfile) -> dict[str, Column]:
+    tags, paragraphs = _meta_tags(page), page["paragraphs"]
+    fits = body_bytes(paragraphs, profile.start_marker) <= profile.max_body_bytes
     reason = (
-        F.when(F.size(page["paragraphs"]) == 0, "no_paragraphs")
+        F.when(F.size(paragraphs["elements"]) == 0, "no_paragraphs")
         .when(tags["paywalled"], "paywalled")
         .when(tags["date"].isNull(), "bad_date")
+        .when(~fits, "oversized")
         .otherwise("ok")
     )
-    return _struct(
+    return dict(
         reason=reason,
         date=tags["date"],
         author=tags["author"],
         title=tags["title"],
         type=delete_line_feeds(F.lit(profile.type_label)),
         url=F.col("url"),
-        body=body_text(page["paragraphs"], profile.start_marker),
+        body=F.when(fits, body_text(paragraphs, profile.start_marker)),
     )
 
 
-def _drafts(pages: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
+def _drafts(pages: DataFrame, profiles: Sequence[Profile], with_body: bool) -> DataFrame:
     """Replace ``html`` by ``draft``: the verdict and untrimmed fields under the rules of the row's profile."""
     columns = {profile: f"_page_{number}" for number, profile in enumerate(profiles)}
 
@@ -130,7 +132,8 @@ def _drafts(pages: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
 
     def draft(profile: Profile) -> Column:
         rules = _jsonld_draft if isinstance(profile, JsonLdProfile) else _meta_draft
-        return rules(F.col(columns[profile]), profile)
+        fields = rules(F.col(columns[profile]), profile)
+        return _struct(**(fields if with_body else fields | {"body": F.lit(None).cast("string")}))
 
     frame = pages.withColumns({column: parsed(profile) for profile, column in columns.items()})
     frame = frame.withColumn("_answered", by_profile(profiles, lambda p: F.col(columns[p]).isNotNull())).drop("html")
@@ -141,31 +144,40 @@ def _drafts(pages: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
     return frame.drop("_answered", *columns.values())
 
 
-def assess_pages(pages: DataFrame, profiles: Sequence[Profile] = PROFILES) -> DataFrame:
+def judge_pages(pages: DataFrame, profiles: Sequence[Profile] = PROFILES, with_body: bool = True) -> DataFrame:
     """Judge pages (``url``, ``profile``, ``html``, ...) by their profile's rules; other profiles are dropped.
 
     ``html`` is replaced by:
 
     - ``outcome``: ``kept``, ``filtered`` (not wanted) or ``rejected`` (damaged), and its ``reason``;
-    - ``body``: the untrimmed text, unless the page is filtered;
-    - ``record``: ``(date, author, title, type, url, txt)`` if the page is kept.
+    - ``body``: the untrimmed text, unless the page is filtered or ``with_body`` is off;
+    - ``details``: ``(date, author, title, type, url)`` if the page is kept.
 
     Filters come before rejections, so an unwanted page with a bad date is merely filtered.
     """
     draft = F.col("draft")
     reason = F.coalesce(draft["reason"], F.lit("no_response"))
     outcome = F.when(reason == "ok", "kept").when(reason.isin(*REJECTIONS), "rejected").otherwise("filtered")
-    judged = _drafts(pages.where(of_profiles(profiles)), profiles).withColumns(
-        {
-            "outcome": outcome,
-            "reason": reason,
-            "body": F.when(outcome != "filtered", draft["body"]),
-            "_rest": by_profile(profiles, lambda profile: drop_before_last(draft["body"], profile.script_end)),
-        }
-    )
+    verdict = {
+        "outcome": outcome,
+        "reason": reason,
+        "body": F.when(outcome != "filtered", draft["body"]),
+        "details": F.when(reason == "ok", draft.dropFields("reason", "body")),
+    }
+    return _drafts(pages.where(of_profiles(profiles)), profiles, with_body).withColumns(verdict).drop("draft")
+
+
+def with_records(judged: DataFrame, profiles: Sequence[Profile] = PROFILES) -> DataFrame:
+    """Replace the ``details`` of :func:`judge_pages` by the ``record``, which also holds the trimmed ``txt``."""
+    rest = by_profile(profiles, lambda profile: drop_before_last(F.col("body"), profile.script_end))
     txt = by_profile(profiles, lambda profile: drop_from_last(F.col("_rest"), profile.trailer))
-    record = _struct(**{name: draft[name] for name in ("date", "author", "title", "type", "url")}, txt=txt)
-    return judged.withColumn("record", F.when(F.col("outcome") == "kept", record)).drop("draft", "_rest")
+    record = F.col("details").withField("txt", txt)
+    return judged.withColumn("_rest", rest).withColumn("record", record).drop("details", "_rest")
+
+
+def assess_pages(pages: DataFrame, profiles: Sequence[Profile] = PROFILES) -> DataFrame:
+    """Replace ``html`` by ``outcome``, ``reason``, ``body`` and, for a kept page, its ``record``."""
+    return with_records(judge_pages(pages, profiles), profiles)
 
 
 def kept(assessed: DataFrame) -> DataFrame:
@@ -173,9 +185,9 @@ def kept(assessed: DataFrame) -> DataFrame:
     return assessed.where(F.col("outcome") == "kept")
 
 
-def rejected(assessed: DataFrame) -> DataFrame:
+def rejected(assessed: DataFrame, *carried: str) -> DataFrame:
     """The damaged pages, as rows for a quarantine table."""
-    return assessed.where(F.col("outcome") == "rejected").select("fetch_id", "profile", "url", "reason")
+    return assessed.where(F.col("outcome") == "rejected").select("fetch_id", "profile", "url", "reason", *carried)
 
 
 def measure_trimming(bodies: DataFrame, profile: Profile) -> DataFrame:

@@ -14,17 +14,17 @@ _BIT_ADDRESS = 6
 
 
 class KeyFilter:
-    """A blocked Bloom filter over the column ``key``, held as a table of 64-bit words.
+    """A blocked Bloom filter over some ``columns``, held as a table of 64-bit words.
 
-    The table never has more than ``n_words`` rows, however many keys there are, which makes it safe to broadcast.
+    The table never has more than ``FILTER_WORDS`` rows, however many keys there are, so it is safe to broadcast.
     An overfull filter lets more rows through but never loses one. ``keys`` is read once for every use.
     """
 
-    def __init__(self, keys: DataFrame, key: str, n_words: int = FILTER_WORDS):
-        hashed = F.xxhash64(key)
+    def __init__(self, keys: DataFrame, *columns: str):
+        hashed = F.xxhash64(*columns)
         bits = (_one_bit(F.shiftright(hashed, _BIT_ADDRESS * n)) for n in range(_BITS_PER_KEY))
         mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
-        slot = F.shiftrightunsigned(hashed, _BIT_ADDRESS * _BITS_PER_KEY) % n_words
+        slot = F.shiftrightunsigned(hashed, _BIT_ADDRESS * _BITS_PER_KEY) % FILTER_WORDS
         self._words = F.broadcast(keys.groupBy(slot.alias("_bloom_slot")).agg(F.bit_or(mask).alias("_bloom_word")))
         self._hit = (slot == self._words["_bloom_slot"]) & (self._words["_bloom_word"].bitwiseAND(mask) == mask)
 

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom import schemas
-from newsloom.operators.articles import assess_pages, kept, rejected
+from newsloom.operators.articles import judge_pages, kept, rejected, with_records
+from newsloom.operators.bloom import KeyFilter
 from newsloom.operators.links import followed_links, link_lists, link_rows
 from newsloom.operators.ordering import FETCH_ORDER, latest_per_key
 from newsloom.operators.pages import answered
@@ -19,16 +20,47 @@ from newsloom.operators.skew import lookup
 from newsloom.profiles import PROFILES, Profile
 from newsloom.sources.article_store import ArticleStore, documents_of_pages
 from newsloom.sources.calendar import archive_periods
+from newsloom.sources.fetch import is_absolute
 from newsloom.sources.tables import cluster_by_period, stage_by_period
-from newsloom.storage import materialize
+from newsloom.storage import materialize, save
 
-# Up to this many followed links, their 8-byte URL hashes are broadcast to drop other pages right at the scan.
-MAX_BROADCAST_LINKS = 4_000_000
+_PAGE_KEY = ["url", "profile"]
 
 
 def current_pages(fetches: DataFrame) -> DataFrame:
     """Each URL's page: its latest fetch with a response. A later failure does not hide it."""
-    return latest_per_key(answered(fetches), ["url"]).select("url", "fetch_id", "status", "html")
+    return latest_per_key(answered(fetches), ["url"]).select("url", "fetch_id", "status")
+
+
+def _likely_wanted(fetches: DataFrame, wanted: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
+    """The answered fetches, once for each ``profile`` that wants their URL, and a few more. Nothing is shuffled."""
+    profile = F.explode(F.lit([profile.name for profile in profiles])).alias("profile")
+    return KeyFilter(wanted, *_PAGE_KEY).possible(answered(fetches).select("url", *FETCH_ORDER, "html", profile))
+
+
+def period_listings(periods: DataFrame, index_pages: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
+    """The ``periods`` that have an index page, with its uncapped ``links`` and ``n_followed``."""
+    pages = _likely_wanted(index_pages, periods.withColumnRenamed("index_url", "url"), profiles)
+    latest = latest_per_key(link_lists(pages, profiles), _PAGE_KEY).drop(*FETCH_ORDER)
+    return periods.hint("merge").join(latest.withColumnRenamed("url", "index_url"), ["index_url", "profile"])
+
+
+def linked_pages(links: DataFrame, article_pages: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
+    """The page of each linked URL, judged by the profile of the listing site, with the first ``period`` to list it."""
+    judged = judge_pages(_likely_wanted(article_pages, links, profiles), profiles)
+    wanted = links.groupBy(*_PAGE_KEY).agg(F.min("period").alias("period"))
+    return latest_per_key(judged, _PAGE_KEY).drop("fetched_at").join(wanted.hint("merge"), _PAGE_KEY)
+
+
+def linked_articles(links: DataFrame, pages: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
+    """The ``links`` for which :func:`linked_pages` yield a ``record``."""
+    return lookup(links, with_records(kept(pages), profiles).select(*_PAGE_KEY, "record"), _PAGE_KEY)
+
+
+def store_articles(articles: DataFrame, pages: DataFrame, output_dir: str) -> None:
+    """Append the records to the store ``articles``, and the damaged pages to ``quarantine``."""
+    rejected(pages).write.parquet(f"{output_dir}/quarantine", mode="append")
+    ArticleStore(articles.sparkSession, f"{output_dir}/articles").append(documents_of_pages(articles))
 
 
 def _fetch_history(fetches: DataFrame) -> DataFrame:
@@ -54,6 +86,9 @@ def _fetch_problem() -> Column:
 class Crawl:
     """The stages of a crawl. The two that parse pages are computed on first use and then shared.
 
+    No HTML is shuffled: unwanted pages are dropped and the others parsed where they are scanned, and a URL's
+    latest fetch is chosen among the extracted rows.
+
     Links meet their pages by URL, so a missing page never moves another article to the wrong link. Spark
     cannot estimate the size of exploded periods and links, so merge hints keep it from broadcasting them.
     """
@@ -77,34 +112,29 @@ class Crawl:
 
     @cached_property
     def listings(self) -> DataFrame:
-        """The periods that have an index page, with its uncapped ``links`` and ``n_followed``."""
-        pages = current_pages(self.index_pages).select(F.col("url").alias("index_url"), "html")
-        return materialize(link_lists(self.periods.hint("merge").join(pages, "index_url"), self.profiles), "listings")
+        """The :func:`period_listings` of the crawl."""
+        return materialize(period_listings(self.periods, self.index_pages, self.profiles), "listings")
 
     @cached_property
     def links(self) -> DataFrame:
         """One row per followed link: ``host``, ``profile``, ``period``, ``index_url``, ``pos`` and ``url``."""
         return followed_links(self.listings)
 
-    def _candidate_pages(self) -> DataFrame:
-        """The current pages of at least the followed URLs. A small crawl need not shuffle a large page table."""
-        fetches = self.article_pages
-        if (self.listings.agg(F.sum("n_followed")).first()[0] or 0) <= MAX_BROADCAST_LINKS:
-            hashes = F.broadcast(self.links.select(F.xxhash64("url").alias("url_hash")))
-            fetches = fetches.join(hashes, F.xxhash64("url") == F.col("url_hash"), "left_semi")
-        return current_pages(fetches)
-
     @cached_property
-    def assessed(self) -> DataFrame:
-        """The page of each followed URL, judged once per listing profile however often it is linked."""
-        wanted = self.links.groupBy("url", "profile").agg(F.min("period").alias("period"))
-        pages = self._candidate_pages().join(wanted.hint("merge"), "url")
-        return materialize(assess_pages(pages, self.profiles), "assessed")
+    def pages(self) -> DataFrame:
+        """The :func:`linked_pages` of the followed links."""
+        return materialize(linked_pages(self.links, self.article_pages, self.profiles), "pages")
 
     @cached_property
     def articles(self) -> DataFrame:
         """The followed links that yield a ``record``."""
-        return lookup(self.links, kept(self.assessed).select("url", "profile", "record"), ["url", "profile"])
+        return linked_articles(self.links, self.pages, self.profiles)
+
+    def with_article_pages(self, article_pages: DataFrame) -> Crawl:
+        """The same crawl over other article fetches. Its index pages are not read again."""
+        crawl = replace(self, article_pages=article_pages)
+        vars(crawl)["listings"] = self.listings
+        return crawl
 
     def store(self, output_dir: str) -> DataFrame:
         """Run the crawl into ``output_dir`` and return ``index_url``, ``pos`` and the record of each article.
@@ -114,16 +144,14 @@ class Crawl:
         """
         staging = f"{output_dir}/staging/{uuid.uuid4().hex}"
         stage_by_period(link_rows(cluster_by_period(self.listings, "index_url")), f"{staging}/links")
-        bodies = self.assessed.where(F.col("body").isNotNull()).select("fetch_id", "url", "period", "body")
-        bodies.write.parquet(f"{staging}/bodies")
-        rejected(self.assessed).write.parquet(f"{output_dir}/quarantine", mode="append")
-        found = materialize(self.articles.select("index_url", "pos", "profile", "record"), "articles")
-        ArticleStore(found.sparkSession, f"{output_dir}/articles").append(documents_of_pages(found))
-        return found.select("index_url", "pos", "record.*")
+        pages = save(linked_pages(self.links, self.article_pages, self.profiles), f"{staging}/bodies")
+        articles = linked_articles(self.links, pages, self.profiles)
+        store_articles(articles, pages, output_dir)
+        return articles.select("index_url", "pos", "record.*")
 
     def link_pages(self) -> DataFrame:
         """Every followed link with the ``fetch_id`` and ``status`` of its page, null without one."""
-        pages = current_pages(self.article_pages).drop("html")
+        pages = current_pages(self.article_pages)
         return lookup(self.links, pages, ["url"], "left").select("index_url", "pos", "url", "fetch_id", "status")
 
     def gaps(self) -> DataFrame:
@@ -135,7 +163,7 @@ class Crawl:
 
     def refetch_queue(self) -> DataFrame:
         """The absolute followed URLs without a successful fetch, with the ``reason`` and their counts so far."""
-        wanted = self.links.where(F.col("url").rlike(r"\Ahttps?://")).groupBy("url").agg(F.count("*").alias("n_links"))
+        wanted = self.links.where(is_absolute("url")).groupBy("url").agg(F.count("*").alias("n_links"))
         queue = wanted.join(_fetch_history(self.article_pages), "url", "left").select(
             "url", _fetch_problem().alias("reason"), "n_links", F.coalesce("n_fetches", F.lit(0)).alias("n_fetches")
         )
@@ -151,7 +179,7 @@ class Crawl:
             F.sum("n_followed").alias("n_followed"),
         )
         pages = (
-            lookup(self.links, self.assessed.select("url", "profile", "outcome"), ["url", "profile"])
+            lookup(self.links, self.pages.select(*_PAGE_KEY, "outcome"), _PAGE_KEY)
             .groupBy(*site)
             .agg(F.count("*").alias("n_pages"), F.count_if(F.col("outcome") == "kept").alias("n_articles"))
         )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.arithmetic import floor_divide
+from newsloom.functions.arithmetic import floor_divide, wide_sum
 from newsloom.functions.tiles import TILE_KEY, sum_products
 from newsloom.operators.skew import grid_join, lookup
 from newsloom.session import shuffle_partitions
@@ -56,12 +56,11 @@ def rows_to_entries(rows: DataFrame) -> DataFrame:
     return cells.where(F.col("v").isNotNull()).withColumn("j", F.col("j").cast("bigint"))
 
 
-def _positioned(position: Column, value: Column) -> Column:
-    """Aggregate values at distinct positions into an array, with nulls in the gaps."""
+def _positioned(position: Column, value: Column, last: Column, filler: int | None) -> Column:
+    """Aggregate values at distinct positions into an array up to position ``last``, with ``filler`` in the gaps."""
     placed = F.sort_array(F.collect_list(F.struct(position.alias("position"), value.alias("value"))))
-    last = F.max(position)
     gaps = F.array_except(F.sequence(F.lit(0).cast("bigint"), last), placed["position"])
-    fillers = F.transform(gaps, lambda gap: F.struct(gap.alias("position"), F.lit(None).alias("value")))
+    fillers = F.transform(gaps, lambda gap: F.struct(gap.alias("position"), F.lit(filler).alias("value")))
     return F.when(F.count("*") > last, placed).otherwise(F.sort_array(F.concat(placed, fillers)))["value"]
 
 
@@ -82,10 +81,24 @@ def rows_to_tiles(rows: DataFrame, tile: int = TILE) -> DataFrame:
 
 def entries_to_tiles(entries: DataFrame, tile: int = TILE) -> DataFrame:
     """Gather entries, one per cell, into tiles."""
-    vals = _positioned(F.pmod("j", F.lit(tile)), F.col("v"))
+    position = F.pmod("j", F.lit(tile))
+    vals = _positioned(position, F.col("v"), F.max(position), None)
     return _gather(entries.groupBy("pair_id", "i", floor_divide("j", tile).alias("tj")).agg(vals.alias("vals")), tile)
 
 
+def entries_to_blocks(entries: DataFrame, width: int, *keys: str) -> DataFrame:
+    """Pivot ``(*keys, i, j, v)`` into dense stretches of rows ``(*keys, i, block, vals)``, each ``width`` cells long.
+
+    Null values are ignored, the entries of a cell add up and absent cells are 0. Only blocks that hold a cell are
+    returned, so the matrix needs no declared shape and its indices may have any gaps. Overflow fails the job.
+    """
+    if width < 1:
+        raise ValueError("the block width must be at least 1")
+    cells = entries.where(F.col("v").isNotNull()).groupBy(*keys, "i", "j").agg(wide_sum("v").alias("v"))
+    vals = _positioned(F.pmod("j", F.lit(width)), F.col("v"), F.lit(width - 1), 0)
+    return cells.groupBy(*keys, "i", floor_divide("j", width).alias("block")).agg(vals.alias("vals"))
+
+
 def _segments(tiles: DataFrame, tile: int) -> DataFrame:
     rows = tiles.select(*TILE_KEY, F.inline("rows"))
     return rows.select("pair_id", (F.col("ti") * tile + F.col("r")).alias("i"), "tj", "vals")

@@ -1,104 +1,149 @@
 """Approximate dense products by sampling inner indices (Drineas, Kannan and Mahoney, 2006).
 
 An inner index is kept with a probability that follows the norms of its column of A and row of B, and its
-term is scaled up accordingly. The inner dimension shrinks to a size that depends only on the tolerance. The
-error of the drawn sample is then measured with random probes, in time linear in the inputs, and a pair that
-comes close to the tolerance is multiplied exactly instead.
+term is scaled up accordingly. The inner dimension shrinks to a size that depends only on the tolerance; in a pair
+that is no larger to begin with, all probabilities reach 1 and the product is exact. The error of the drawn sample
+is measured with random probes, in time linear in the inputs, and the rare pair that comes close to the tolerance
+keeps all its indices.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from operator import add
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsloom.functions.tiles import tile_keys, unpack_tiles
-from newsloom.operators.dense import TILE, multiply_tiles, rows_to_tiles
-from newsloom.operators.skew import lookup
-from newsloom.storage import materialize
+from newsloom.functions.tiles import TILE_KEY, pack_tiles, tile_keys, unpack_tiles
+from newsloom.operators.dense import TILE, multiply_tiles
+from newsloom.session import shuffle_partitions
+from newsloom.storage import cached, materialize
 
-_PROBES = [f"probe_{number}" for number in range(32)]
-# With 4 / tolerance**2 samples, the expected error is at most half the tolerance.
-_OVERSAMPLING = 4
+_N_PROBES = 32
+# With 16 / tolerance**2 samples, the expected error is at most a quarter of the tolerance.
+_OVERSAMPLING = 16
 # A sample is used if its measured error is below this share of the tolerance, which leaves room for probe noise.
-_ACCEPTED_SHARE = 0.5
+_ACCEPTED_SHARE = 0.6
+# The inner indices of one row or column of tiles.
+_BAND = ["pair_id", "band"]
+_TILES = "pair_id bigint, ti bigint, tj bigint, rows array<struct<r: int, vals: array<double>>>"
 
 
-def _sample_size(tolerance: float) -> float:
-    return _OVERSAMPLING / tolerance**2
+def _sorted_by(frame: DataFrame, keys: list[str], *order: str) -> DataFrame:
+    return frame.repartition(shuffle_partitions(frame.sparkSession), *keys).sortWithinPartitions(*keys, *order)
 
 
-def _inner_profile(rows: DataFrame, side: str, seed: int) -> DataFrame:
-    """Per inner index ``m`` of side ``a`` or ``b``: its squared norm, and its sums under random signs."""
-    measures = ["squares", *_PROBES]
+def _array_sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def _arrays(column: pa.ListArray) -> np.ndarray:
+    return column.to_numpy(zero_copy_only=False)
 
-    def profile_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for (pair_id, ti, tj), (tile, _) in zip(tile_keys(batch), unpack_tiles(batch["rows"])):
-                outer, inner, tile = (ti, tj, tile) if side == "a" else (tj, ti, tile.T)
-                random = np.random.default_rng([number % 2**64 for number in (seed, ord(side), pair_id, outer)])
-                signs = random.choice([-1.0, 1.0], (len(_PROBES), TILE))[:, : len(tile)]
-                m = inner * TILE + np.arange(tile.shape[1])
-                columns = [np.full(len(m), pair_id), m, (tile * tile).sum(axis=0), *(signs @ tile)]
-                yield pa.record_batch(columns, ["pair_id", "m", *measures])
-
-    schema = ", ".join(["pair_id bigint", "m bigint", *(f"{name} double" for name in measures)])
-    partials = rows_to_tiles(rows).mapInArrow(profile_tiles, schema)
-    return partials.groupBy("pair_id", "m").agg(F.struct(*(F.sum(name).alias(name) for name in measures)).alias(side))
-
-
-def _verified_samples(a: DataFrame, b: DataFrame, tolerance: float, seed: int) -> DataFrame:
-    """``(pair_id, m, slot, scale)`` of the sampled inner indices, for the pairs whose sample passes the probes."""
-    profiles = _inner_profile(a, "a", seed).join(_inner_profile(b, "b", seed), ["pair_id", "m"])
-    weight = F.sqrt(F.col("a.squares") * F.col("b.squares"))
-    terms = [(F.col("a")[probe] * F.col("b")[probe]).alias(probe) for probe in _PROBES]
-    indices = materialize(profiles.select("pair_id", "m", weight.alias("weight"), *terms).where("weight > 0"), "inner")
-    totals = indices.groupBy("pair_id").agg(F.sum("weight").alias("total"))
-
-    # Single precision hides the order in which the total was summed, so one seed repeats its estimates exactly.
-    chance = F.least(F.lit(1.0), (_sample_size(tolerance) * F.col("weight") / F.col("total")).cast("float"))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "pair_id", "m"), 11) / 2**53
-    drawn = lookup(indices, totals, ["pair_id"]).withColumn("scale", F.when(draw < chance, 1 / chance).otherwise(0.0))
 
+def _tile_profiles(tiles: DataFrame, side: int, seed: int) -> DataFrame:
+    """Per tile of A (``side`` 0) or B (1) and inner index: the sum of squares, and the sums under random signs."""
+
+    def profile(key: tuple[int, int, int], tile: np.ndarray) -> tuple:
+        pair_id, outer, band = key[0], key[1 + side], key[2 - side]
+        tile = (tile.T if side else tile).astype(float)
+        random = np.random.default_rng([number % 2**64 for number in (seed, side, pair_id, outer)])
+        signs = np.where(random.random((len(tile), _N_PROBES)) < 0.5, -1.0, 1.0)
+        return pair_id, band, side, outer, np.vstack([(tile * tile).sum(axis=0), signs.T @ tile]).ravel()
+
+    def profile_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = (profile(key, tile) for key, (tile, _) in zip(tile_keys(batch), unpack_tiles(batch["rows"])))
+            yield pa.record_batch(list(zip(*rows)), [*_BAND, "side", "outer", "sums"])
+
+    return tiles.mapInArrow(profile_all, "pair_id bigint, band bigint, side bigint, outer bigint, sums array<double>")
+
+
+def _combine_profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per band and inner index: the ``weights`` (norms of the terms), and the ``terms`` as each probe sees them."""
+    parts = chain.from_iterable(
+        zip(*(batch[name].to_pylist() for name in (*_BAND, "side")), _arrays(batch["sums"])) for batch in batches
+    )
+    for (pair_id, band), own in groupby(parts, lambda part: part[:2]):
+        totals, width = np.zeros((2, 1 + _N_PROBES, TILE)), 0
+        for _, _, side, sums in own:
+            sums = sums.reshape(1 + _N_PROBES, -1)
+            totals[side, :, : sums.shape[1]] += sums
+            width = max(width, sums.shape[1])
+        squares, *terms = totals.prod(axis=0)[:, :width]
+        yield pa.record_batch([[pair_id], [band], [np.sqrt(squares)], [terms]], [*_BAND, "weights", "terms"])
+
+
+def _drawn(bands: DataFrame, tolerance: float, seed: int) -> DataFrame:
+    """Add the pair's ``total`` weight, and ``scales``: 0 for an index that is left out, else 1 over its probability."""
+    total = F.sum(_array_sum(F.col("weights")))
+    totals = bands.groupBy("pair_id").agg(total.alias("total"), F.sum(F.size("weights")).alias("n_inner"))
+
+    def scale(weight: Column, offset: Column) -> Column:
+        share = F.greatest(F.try_divide(weight, "total"), 1 / F.col("n_inner"))
+        # Single precision hides the order in which the total was summed, so one seed repeats its estimates exactly.
+        chance = F.least(F.lit(1.0), (_OVERSAMPLING / tolerance**2 * share).cast("float"))
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *_BAND, offset), 11) / 2**53
+        return F.when(draw < chance, 1 / chance).otherwise(0.0)
+
+    return bands.join(totals, "pair_id").withColumn("scales", F.transform("weights", scale))
+
+
+def _verified(drawn: DataFrame, tolerance: float) -> DataFrame:
+    """Each band's final ``scales``, the ``new_band`` that its kept indices move to and their ``first_slot`` there."""
+    # A pair whose scales are all 1 has no error to measure.
+    probed = drawn.where(F.exists("scales", lambda scale: scale != 1)).select(
+        "pair_id", "total", "scales", F.posexplode("terms").alias("probe", "seen")
+    )
+    deviation = _array_sum(F.zip_with("scales", "seen", lambda scale, term: (scale - 1) * term))
+    by_probe = probed.groupBy("pair_id", "probe").agg(F.sum(deviation).alias("error"), F.max("total").alias("total"))
     # The total weight is at most the product of the two Frobenius norms, so this test errs on the safe side.
-    error = F.sqrt(reduce(add, (F.sum((F.col("scale") - 1) * F.col(probe)) ** 2 for probe in _PROBES)) / len(_PROBES))
-    verdicts = drawn.groupBy("pair_id").agg((error <= _ACCEPTED_SHARE * tolerance * F.max("total")).alias("passed"))
-    samples = drawn.where("scale > 0").join(verdicts.where("passed"), "pair_id")
-    # A pair's sample has a bounded size, whatever the size of its matrices.
-    slot = F.row_number().over(Window.partitionBy("pair_id").orderBy("m")).cast("bigint") - 1
-    return materialize(samples.select("pair_id", "m", slot.alias("slot"), "scale"), "samples")
-
-
-def _shrink(left: DataFrame, right: DataFrame, samples: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Keep the sampled columns of ``left``, scaled, and the sampled rows of ``right``. Other pairs stay whole."""
-    listed = F.sort_array(F.collect_list(F.struct("m", "scale")))
-    by_pair = samples.groupBy("pair_id").agg(listed.alias("sample"))
-    columns = F.transform("sample", lambda drawn: F.get("vals", drawn["m"].cast("int")) * drawn["scale"])
-    left = lookup(left, by_pair, ["pair_id"], "left").select("pair_id", "i", F.coalesce(columns, "vals").alias("vals"))
-    drawn_rows = lookup(right, samples.withColumnRenamed("m", "i"), ["pair_id", "i"]).select("pair_id", "slot", "vals")
-    right = lookup(right, by_pair, ["pair_id"], "left_anti").select("pair_id", "i", "vals").union(drawn_rows)
-    return materialize(left, "sampled-rows"), materialize(right, "sampled-rows")
-
-
-def approximate_product(
-    left: DataFrame, right: DataFrame, inner_sizes: DataFrame, tolerance: float = 0.1, seed: int = 0
-) -> DataFrame:
-    """Tiles of doubles whose Frobenius error is at most ``tolerance`` times the product of the inputs' norms.
-
-    ``left`` and ``right`` are rows, and ``inner_sizes`` is ``(pair_id, n_inner)``. Pairs whose inner size is
-    below the sample size gain nothing from sampling and are exact.
-    """
+    failed = F.sqrt(F.avg(F.col("error") ** 2)) > _ACCEPTED_SHARE * tolerance * F.max("total")
+    judged = drawn.join(by_probe.groupBy("pair_id").agg(failed.alias("failed")), "pair_id", "left")
+    scales = F.when(F.col("failed"), F.array_repeat(F.lit(1.0), F.size("scales"))).otherwise(F.col("scales"))
+    kept = judged.select(*_BAND, scales.alias("scales"), F.size(F.array_remove(scales, 0.0)).alias("n_kept"))
+    # One row stands for a whole band, and a sample has about as many indices whatever the size of its pair.
+    n_new_bands = F.ceil(F.sum("n_kept").over(Window.partitionBy("pair_id")) / TILE)
+    moved = kept.where("n_kept > 0").withColumn("new_band", F.pmod("band", n_new_bands))
+    filled = F.sum("n_kept").over(Window.partitionBy("pair_id", "new_band").orderBy("band"))
+    return moved.select(*_BAND, "scales", "new_band", (filled - F.col("n_kept")).alias("first_slot"))
+
+
+def _shrunk(tiles: DataFrame, side: int, samples: DataFrame) -> DataFrame:
+    """Tiles of only the sampled columns of A (``side`` 0), scaled, or of the sampled rows of B (1)."""
+
+    def pieces(batch: pa.RecordBatch) -> Iterator[tuple]:
+        placed = zip(tile_keys(batch), batch["first_slot"].to_pylist(), _arrays(batch["scales"]))
+        for (key, first_slot, scales), (tile, _) in zip(placed, unpack_tiles(batch["rows"])):
+            kept = np.flatnonzero(scales[: tile.shape[1 - side]])
+            yield key, first_slot, tile[kept].T if side else tile[:, kept] * scales[kept]
+
+    def assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for key, own in groupby(chain.from_iterable(map(pieces, batches)), lambda piece: piece[0]):
+            _, slots, parts = zip(*own)
+            tile = np.zeros((max(map(len, parts)), max(slots[-1] + parts[-1].shape[1], 1)))
+            for slot, part in zip(slots, parts):
+                tile[: len(part), slot : slot + part.shape[1]] = part
+            tile = tile.T if side else tile
+            yield key, tile, np.ones(tile.shape, bool)
+
+    inner = ("tj", "ti")[side]
+    placed = tiles.withColumnRenamed(inner, "band").join(samples.withColumnRenamed("new_band", inner), _BAND)
+    ordered = _sorted_by(placed, list(TILE_KEY), "first_slot")
+    return ordered.mapInArrow(lambda batches: pack_tiles(assembled(batches)), _TILES)
+
+
+def approximate_product(left: DataFrame, right: DataFrame, tolerance: float = 0.1, seed: int = 0) -> DataFrame:
+    """From tiles to tiles of doubles whose Frobenius error is at most ``tolerance`` times the inputs' norms."""
     if tolerance <= 0:
         raise ValueError("the tolerance must be positive")
-    left, right = (rows.withColumn("vals", F.col("vals").cast("array<double>")) for rows in (left, right))
-    large = inner_sizes.where(F.col("n_inner") > _sample_size(tolerance)).select("pair_id")
-    if not large.isEmpty():
-        left, right = (materialize(rows, "rows") for rows in (left, right))
-        a, b = (lookup(rows, large, ["pair_id"], "left_semi") for rows in (left, right))
-        left, right = _shrink(left, right, _verified_samples(a, b, tolerance, seed))
-    return multiply_tiles(rows_to_tiles(left), rows_to_tiles(right))
+    sides = [materialize(tiles, "tiles") for tiles in (left, right)]
+    profiles = reduce(DataFrame.union, (_tile_profiles(tiles, side, seed) for side, tiles in enumerate(sides)))
+    schema = "pair_id bigint, band bigint, weights array<double>, terms array<array<double>>"
+    with cached(_sorted_by(profiles, _BAND, "side", "outer").mapInArrow(_combine_profiles, schema)) as bands:
+        samples = materialize(_verified(_drawn(bands, tolerance, seed), tolerance), "samples")
+    return multiply_tiles(*(materialize(_shrunk(tiles, side, samples), "tiles") for side, tiles in enumerate(sides)))

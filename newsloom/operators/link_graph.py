@@ -14,7 +14,7 @@ from newsloom.functions.markup import Pick, Selector
 from newsloom.operators.ordering import FETCH_ORDER, latest_per_key
 from newsloom.operators.pages import answered, hrefs, parse
 from newsloom.operators.skew import SaltedRows, lookup
-from newsloom.storage import materialize, materialize_measured
+from newsloom.storage import Steps, materialize, materialize_measured
 
 _LEVELS_PER_FOLD = 16
 
@@ -42,11 +42,12 @@ def page_rank(pages: DataFrame, iterations: int = 10, damping: float = 0.85) ->
     edges, n_nodes = _edges(pages), max(pages.count(), 1)
     weights = edges.groupBy("node").agg((damping / F.count("*")).alias("weight"))
     base, received = 1 / n_nodes, pages.select("node", F.lit(0.0).alias("received")).limit(0)
+    scores = Steps("scores")
     with SaltedRows(lookup(edges, weights, ["node"]), ["node"]) as by_source:
         for _ in range(iterations):
             passed = F.sum((base + F.zeroifnull("received")) * F.col("weight"))
             arriving = by_source.lookup(received, "left").groupBy("target").agg(passed).toDF("node", "received")
-            received, totals = materialize_measured(arriving, "scores", passed=F.sum("received"))
+            received, totals = scores.write(arriving, passed=F.sum("received"))
             base = (1 - (totals["passed"] or 0.0)) / n_nodes
     n_in = edges.groupBy("target").count().toDF("node", "n_in")
     ranked = pages.join(received, "node", "left").join(n_in, "node", "left")

@@ -1,4 +1,4 @@
-"""Queryable views of raw pages. Each operator replaces the ``html`` column, keeps the others and never shuffles."""
+"""Queryable views of raw pages. Pages are parsed where they are scanned, so ``html`` is never shuffled."""
 
 from __future__ import annotations
 
@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from newsloom.functions import jsonld
 from newsloom.functions.markup import Pick, Selector, pick_elements
+from newsloom.profiles import MAX_BODY_BYTES
+from newsloom.sources.tables import cluster_by_period
 
-PARAGRAPHS = Pick(Selector("p"), ("id",), text="stripped")
+# Unclosed paragraphs nest, so their texts together can be quadratic in the page. They are built only where needed.
+PARAGRAPHS = Pick(Selector("p"), ("id",), text="runs")
 
 
 def answered(fetches: DataFrame) -> DataFrame:
@@ -21,6 +24,11 @@ def once_per_fetch(frame: DataFrame) -> DataFrame:
     return frame.dropDuplicates(["fetch_id"])
 
 
+def once_per_fetch_by_period(frame: DataFrame) -> DataFrame:
+    """Drop rows that landed twice and arrange the rest for staging by period, in one shuffle."""
+    return cluster_by_period(frame, "fetch_id").dropDuplicates(["period", "fetch_id"])
+
+
 def parse(pages: DataFrame, **picks: Pick) -> DataFrame:
     """Replace ``html`` by the struct ``page`` of picked elements."""
     return pages.withColumn("page", pick_elements("html", **picks)).drop("html")
@@ -36,25 +44,38 @@ def hrefs(anchors: Column) -> Column:
     return F.array_compact(anchors["href"])
 
 
-def mark_body(paragraphs: Column, start_marker: str) -> Column:
-    """``(text, in_body)`` per paragraph. The body follows the first paragraph whose id is the marker."""
+def paragraph_text(runs: Column, paragraph: Column) -> Column:
+    """The text of one of the paragraphs that share ``runs``."""
+    return F.array_join(F.slice(runs, paragraph["first_run"] + 1, paragraph["n_runs"]), "")
+
+
+def mark_body(paragraphs: Column, start_marker: str | None) -> Column:
+    """The picked paragraphs with ``in_body``: those after the first whose id is the marker, or all without a marker."""
 
     def mark(marker_number: Column) -> Column:
         def flagged(paragraph: Column, index: Column) -> Column:
-            in_body = (marker_number > 0) & (index >= marker_number) & ~paragraph["id"].eqNullSafe(start_marker)
-            return F.struct(paragraph["text"].alias("text"), in_body.alias("in_body"))
+            follows = (marker_number > 0) & (index >= marker_number) & ~paragraph["id"].eqNullSafe(start_marker)
+            return paragraph.withField("in_body", F.lit(True) if start_marker is None else follows)
 
-        return F.transform(paragraphs, flagged)
+        return F.transform(paragraphs["elements"], flagged)
 
     # Binding the marker's position as a lambda variable finds it once per page rather than once per paragraph.
-    return F.transform(F.array(F.array_position(paragraphs["id"], start_marker)), mark)[0]
+    return F.transform(F.array(F.array_position(paragraphs["elements"]["id"], start_marker or "")), mark)[0]
+
+
+def _body(paragraphs: Column, start_marker: str | None) -> Column:
+    return F.filter(mark_body(paragraphs, start_marker), lambda each: each["in_body"] & (each["n_runs"] > 0))
+
+
+def body_bytes(paragraphs: Column, start_marker: str | None) -> Column:
+    """The size of :func:`body_text`, found without building it."""
+    return F.aggregate(_body(paragraphs, start_marker), F.lit(-1).cast("bigint"), lambda n, p: n + p["n_bytes"] + 1)
 
 
 def body_text(paragraphs: Column, start_marker: str | None) -> Column:
-    """The non-empty body paragraphs joined by line feeds. Without a marker, all paragraphs are the body."""
-    if start_marker is not None:
-        paragraphs = F.filter(mark_body(paragraphs, start_marker), lambda paragraph: paragraph["in_body"])
-    return F.array_join(F.array_remove(paragraphs["text"], ""), "\n")
+    """The non-empty body paragraphs joined by line feeds."""
+    texts = F.transform(_body(paragraphs, start_marker), lambda each: paragraph_text(paragraphs["runs"], each))
+    return F.array_join(texts, "\n")
 
 
 def first_texts(pages: DataFrame, **selectors: Selector) -> DataFrame:
@@ -63,14 +84,16 @@ def first_texts(pages: DataFrame, **selectors: Selector) -> DataFrame:
     return parsed.withColumns({name: first_text(F.col("page")[name]) for name in selectors}).drop("page")
 
 
-def paragraph_lists(pages: DataFrame, start_marker: str) -> DataFrame:
-    """The column ``paragraphs``: each page's ``(text, in_body)`` in start-tag order."""
-    parsed = parse(pages, paragraphs=PARAGRAPHS)
-    return parsed.withColumn("paragraphs", mark_body(F.col("page.paragraphs"), start_marker)).drop("page")
+def paragraph_rows(pages: DataFrame, start_marker: str) -> DataFrame:
+    """``(fetch_id, pos, text, in_body)`` of every paragraph of the distinct fetches."""
+    parsed = once_per_fetch(parse(pages, paragraphs=PARAGRAPHS))
+    marked = F.posexplode(mark_body(F.col("page.paragraphs"), start_marker)).alias("pos", "paragraph")
+    text = paragraph_text(F.col("runs"), F.col("paragraph")).alias("text")
+    return parsed.select("fetch_id", "page.paragraphs.runs", marked).select("fetch_id", "pos", text, "paragraph.in_body")
 
 
-def element_lists(pages: DataFrame) -> DataFrame:
-    """The column ``elements``: ``(kind, pos, name, value)`` of every anchor, meta tag, paragraph and JSON-LD script."""
+def element_rows(pages: DataFrame) -> DataFrame:
+    """``(fetch_id, kind, pos, name, value)`` of the distinct fetches' anchors, metas, paragraphs and JSON-LD."""
     parsed = parse(
         pages,
         a=Pick(Selector("a"), ("class", "href")),
@@ -79,34 +102,41 @@ def element_lists(pages: DataFrame) -> DataFrame:
         jsonld=Pick(jsonld.SCRIPT, text="raw"),
     )
 
-    def listed(kind: str, names: tuple[str, ...], value: str) -> Column:
+    def listed(kind: str, elements: str, names: tuple[str, ...], value: str | None = None) -> Column:
         def row(element: Column, pos: Column) -> Column:
             name = F.coalesce(*(element[attribute] for attribute in names), F.lit(None).cast("string"))
-            fields = {"kind": F.lit(kind), "pos": pos, "name": name, "value": element[value]}
+            fields = {"kind": F.lit(kind), "pos": pos, "name": name, "value": F.lit(None), "paragraph": F.lit(None)}
+            fields |= {"value": element[value]} if value else {"paragraph": element}
             return F.struct(*(column.alias(field) for field, column in fields.items()))
 
-        return F.transform(F.col("page")[kind], row)
+        return F.transform(f"page.{elements}", row)
 
     elements = F.concat(
-        listed("a", ("class",), "href"),
-        listed("meta", ("property", "name", "itemprop"), "content"),
-        listed("p", ("id",), "text"),
-        listed("jsonld", (), "text"),
+        listed("a", "a", ("class",), "href"),
+        listed("meta", "meta", ("property", "name", "itemprop"), "content"),
+        listed("p", "p.elements", ("id",)),
+        listed("jsonld", "jsonld", (), "text"),
     )
-    return parsed.withColumn("elements", elements).drop("page")
+    value = F.coalesce("value", paragraph_text(F.col("runs"), F.col("paragraph"))).alias("value")
+    rows = once_per_fetch(parsed).select("fetch_id", "page.p.runs", F.inline(elements))
+    return rows.select("fetch_id", "kind", "pos", "name", value)
 
 
 def outline(pages: DataFrame, container: Selector, title: Selector, start_marker: str | None) -> DataFrame:
-    """``title``, ``links`` and untrimmed ``txt`` of any site's pages, for trying selectors on a new site."""
+    """``title``, ``links`` and untrimmed ``txt`` of any site's pages, for trying selectors on a new site.
+
+    A text too large for a Spark row is null; it is never cut short.
+    """
     parsed = parse(
         pages,
         title=Pick(title, text="raw", first=True),
         anchors=Pick(Selector("a"), ("href",), within=container),
         paragraphs=PARAGRAPHS,
     )
+    paragraphs = F.col("page.paragraphs")
     columns = {
         "title": first_text(F.col("page.title")),
         "links": hrefs(F.col("page.anchors")),
-        "txt": body_text(F.col("page.paragraphs"), start_marker),
+        "txt": F.when(body_bytes(paragraphs, start_marker) <= MAX_BODY_BYTES, body_text(paragraphs, start_marker)),
     }
     return parsed.withColumns(columns).drop("page")

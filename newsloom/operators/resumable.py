@@ -2,80 +2,98 @@
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import replace
+from bisect import bisect_left
+from collections.abc import Callable
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom import schemas
+from newsloom import schemas, storage
 from newsloom.operators.articles import rejected
 from newsloom.operators.crawl import Crawl
 from newsloom.sources.article_store import documents_of_pages
-from newsloom.sources.batch_table import BatchTable
-from newsloom.sources.tables import cluster_by_period
 
-PERIODS_PER_STEP = 366
+_TABLES = {
+    "articles": f"{schemas.COLLECTED_ARTICLE}, period date, index_url string, pos int",
+    "quarantine": "fetch_id bigint, profile string, url string, reason string, period date",
+    "periods": "index_url string, period date",
+}
 
-_JOURNAL = (
-    f"kind string, {schemas.COLLECTED_ARTICLE}, period date, "
-    "index_url string, fetch_id bigint, url string, reason string"
-)
-_FOLDERS = ("kind", "collection", "period")
 
+class CrawlJournal:
+    """Stores crawls period by period, oldest first, and keeps all its state in ``path``.
 
-class ResumableCrawl:
-    """Stores a crawl in steps of whole periods, oldest first.
-
-    A step's articles, its rejected pages and the list of periods that it finished, empty ones too, are
-    partitions of one batch. They appear together or not at all.
+    Scanning the pages for every period would be ruinous, so work and commit are separate. A *run* extracts all
+    periods that are new to the journal in one pass and writes them by period, still invisible. Each period is then
+    committed by a marker of its own, which shows its articles and rejected pages together; a period without any is
+    committed too. After a stop, the next start goes on committing without reading a page.
     """
 
-    def __init__(self, crawl: Crawl, path: str):
-        self._crawl = crawl
-        self._journal = BatchTable(crawl.periods.sparkSession, path, _JOURNAL, partition_by=_FOLDERS)
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+
+    def _runs(self) -> list[str]:
+        """The folders of the runs that were written to their end."""
+        runs = (f"{self._path}/runs/{name}" for name in storage.list_names(self._spark, f"{self._path}/runs"))
+        return [run for run in runs if storage.exists(self._spark, f"{run}/days")]
+
+    def _waiting(self, run: str) -> list[date]:
+        """The periods of a run that are not committed yet. Commits go in order, so bisection finds the first."""
+        days = list(map(date.fromisoformat, storage.read_text(self._spark, f"{run}/days").split()))
+        return days[bisect_left(days, True, key=lambda day: not storage.exists(self._spark, f"{run}/committed/{day}")) :]
+
+    def _written(self, run: str, table: str) -> DataFrame:
+        rows = self._spark.read.schema(_TABLES[table]).parquet(f"{run}/{table}")
+        return schemas.conform(rows, _TABLES[table], table)
 
-    def _stored(self, kind: str) -> DataFrame:
-        return self._journal.read().where(F.col("kind") == kind)
+    def _union(self, table: str, parts: list[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.union, parts, schemas.empty_table(self._spark, _TABLES[table]))
+
+    def _committed(self, table: str) -> DataFrame:
+        ends = {run: min(self._waiting(run), default=date.max) for run in self._runs()}
+        return self._union(table, [self._written(run, table).where(F.col("period") < end) for run, end in ends.items()])
 
     def articles(self) -> DataFrame:
-        """The stored records, each with the archive ``period`` that listed it."""
-        return self._stored("article").select("date", "metaData", "txt", "collection", "period")
+        """The stored records, each with the ``period``, ``index_url`` and ``pos`` of the link that led to it."""
+        return self._committed("articles")
 
     def quarantine(self) -> DataFrame:
         """The damaged pages met so far."""
-        return self._stored("rejected").select("fetch_id", "collection", "url", "reason").distinct()
+        return self._committed("quarantine").drop("period").distinct()
 
     def finished(self) -> DataFrame:
-        """The finished periods, by the ``index_url`` that names a site and a period."""
-        return self._stored("finished").select("index_url")
+        """The committed periods. An ``index_url`` names a site and a ``period``."""
+        return self._committed("periods")
 
-    def run(self, before: date | None = None, periods_per_step: int = PERIODS_PER_STEP) -> int:
-        """Crawl the unfinished periods, or those that start ``before`` a day. Returns the number of steps taken.
+    def unseen(self, periods: DataFrame) -> DataFrame:
+        """Those of ``periods`` that no run has extracted yet."""
+        seen = self._union("periods", [self._written(run, "periods") for run in self._runs()])
+        return periods.join(seen, "index_url", "left_anti")
 
-        Each step scans the page tables once, so ``periods_per_step`` weighs that cost against the work that a
-        stop can waste.
-        """
-        if periods_per_step < 1:
-            raise ValueError("periods_per_step must be at least 1")
-        pending = self._crawl.periods.join(self.finished(), "index_url", "left_anti")
-        if before is not None:
-            pending = pending.where(F.col("period") < F.lit(before))
+    def extract(self, crawl: Crawl) -> None:
+        """Write a run for a crawl of :meth:`unseen` periods. Without periods, nothing is read or written."""
         # One value per calendar day at most, however many sites there are.
-        days = sorted(row.period for row in pending.select("period").distinct().collect())
-        steps = [days[start : start + periods_per_step] for start in range(0, len(days), periods_per_step)]
-        for step in steps:
-            self._store(replace(self._crawl, periods=pending.where(F.col("period").between(step[0], step[-1]))))
-        return len(steps)
-
-    def _store(self, step: Crawl) -> None:
-        parts = {
-            "article": cluster_by_period(documents_of_pages(step.articles, "period", "index_url"), "index_url"),
-            "rejected": rejected(step.assessed).withColumnRenamed("profile", "collection"),
-            "finished": step.periods.select(F.col("profile").alias("collection"), "index_url"),
-        }
-        rows = schemas.empty_table(self._journal.spark, _JOURNAL)
-        for kind, part in parts.items():
-            rows = rows.unionByName(part.withColumn("kind", F.lit(kind)), allowMissingColumns=True)
-        self._journal.add(uuid.uuid4().hex, rows)
+        days = sorted(row.period for row in crawl.periods.select("period").distinct().collect())
+        if not days:
+            return
+        run = f"{self._path}/runs/{len(storage.list_names(self._spark, f'{self._path}/runs')):08d}"
+        crawl.periods.select("index_url", "period").write.parquet(f"{run}/periods")
+        documents = documents_of_pages(crawl.articles, "period", "index_url", "pos")
+        folders = ("collection", "period")
+        documents.hint("rebalance", *folders).write.partitionBy(*folders).parquet(f"{run}/articles")
+        rejected(crawl.pages, "period").write.parquet(f"{run}/quarantine")
+        storage.write_text(self._spark, f"{run}/days", "\n".join(map(str, days)))
+
+    def commit(self, before: date = date.max, deliver: Callable[[DataFrame], None] | None = None) -> int:
+        """Commit the extracted periods that start ``before`` a day, and return how many there were.
+
+        ``deliver`` gets each period's articles just ahead of its commit, so a stop repeats at most one delivery.
+        """
+        waiting = sorted((day, run) for run in self._runs() for day in self._waiting(run) if day < before)
+        for day, run in waiting:
+            if deliver:
+                deliver(self._written(run, "articles").where(F.col("period") == day))
+            storage.create_marker(self._spark, f"{run}/committed/{day}")
+        return len(waiting)

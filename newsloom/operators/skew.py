@@ -9,24 +9,35 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from newsloom.session import shuffle_partitions
 
 ROWS_PER_TASK = 2_000_000
+# A key with fewer rows is never worth salting.
+_LEAST_HOT_ROWS = 1_000
 # Bounds the broadcast list of salted keys. Lighter keys are joined unsalted, with the same result.
 MAX_SALTED_KEYS = 10_000
 # Pieces reach tasks by hash, so several small ones per task come out more evenly than one large one.
 _PIECES_PER_TASK = 4
 
 
-def _heaviest(loads: DataFrame, rows_per_task: int) -> DataFrame | None:
-    """The keys whose ``_load`` exceeds one task's share, with the number of ``_pieces`` to cut each into."""
-    pieces = F.ceil(F.col("_load") / rows_per_task * _PIECES_PER_TASK)
-    heavy = loads.where(F.col("_load") > rows_per_task).withColumn("_pieces", pieces)
-    listed = heavy.orderBy(F.desc("_load")).limit(MAX_SALTED_KEYS).toArrow()
-    return loads.sparkSession.createDataFrame(listed) if listed.num_rows else None
+def _heaviest(loads: DataFrame, rows_per_task: int, least_hot: int) -> DataFrame | None:
+    """The keys whose ``_load`` is too much for one task, with the number of ``_pieces`` to cut each into.
+
+    Too much is more than ``rows_per_task``, or more than both ``least_hot`` and an even share of the whole load.
+    """
+    spark, whole, least_hot = loads.sparkSession, Observation(), min(least_hot, rows_per_task)
+    notable = loads.observe(whole, F.sum("_load").alias("load")).where(F.col("_load") > least_hot)
+    listed = notable.orderBy(F.desc("_load")).limit(MAX_SALTED_KEYS).toArrow()
+    if not listed.num_rows:
+        return None
+    limit = min(rows_per_task, max(least_hot, whole.get["load"] / shuffle_partitions(spark)))
+    listed = listed.filter(pc.field("_load") > limit)
+    pieces = F.ceil(F.col("_load") / limit * _PIECES_PER_TASK)
+    return spark.createDataFrame(listed).withColumn("_pieces", pieces) if listed.num_rows else None
 
 
 def _scatter(frame: DataFrame, ways: str) -> Column:
@@ -49,7 +60,8 @@ class SaltedRows:
         self._keys = list(keys)
         self._join_keys = list(keys)
         self._rows = rows
-        self._heavy = _heaviest(rows.groupBy(*keys).agg(F.count("*").alias("_load")), rows_per_task or ROWS_PER_TASK)
+        loads = rows.groupBy(*keys).agg(F.count("*").alias("_load"))
+        self._heavy = _heaviest(loads, rows_per_task or ROWS_PER_TASK, _LEAST_HOT_ROWS)
         if self._heavy is not None:
             self._rows = self._salted(rows, _scatter(rows, "_pieces"))
             self._join_keys.append("_salt")
@@ -89,7 +101,7 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_t
     tagged = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
     n_left, n_right = (F.count_if(side).cast("double") for side in (F.col("_left"), ~F.col("_left")))
     loads = tagged.groupBy(*keys).agg((n_left * n_right).alias("_load"), F.try_divide(n_left, n_right).alias("_aspect"))
-    heavy = _heaviest(loads, rows_per_task or ROWS_PER_TASK)
+    heavy = _heaviest(loads, rows_per_task or ROWS_PER_TASK, _LEAST_HOT_ROWS**2)
     if heavy is None:
         return left.join(right, keys)
 

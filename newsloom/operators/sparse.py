@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.arithmetic import exact_product, exact_sum
 from newsloom.operators.skew import SaltedRows, grid_join
-from newsloom.storage import materialize, materialize_measured
+from newsloom.storage import Steps, materialize
 
 
-def cells(entries: DataFrame) -> DataFrame:
+def cells(entries: DataFrame, *keys: str) -> DataFrame:
     """One entry per cell: null values are ignored and the others add up. The other operators expect this form."""
-    return entries.where(F.col("v").isNotNull()).groupBy("i", "j").agg(exact_sum("v").alias("v"))
+    return entries.where(F.col("v").isNotNull()).groupBy(*keys, "i", "j").agg(exact_sum("v").alias("v"))
 
 
 def transpose(matrix: DataFrame) -> DataFrame:
@@ -51,10 +51,11 @@ def power_iteration(matrix: DataFrame, iterations: int = 10) -> DataFrame:
     matrix = materialize(matrix, "matrix")
     indices = matrix.select(F.explode(F.array("i", "j")).alias("i")).distinct()
     terms = matrix.select("i", F.col("v").cast("double").alias("y"))
+    vectors = Steps("vector")
     with SaltedRows(matrix, ["j"]) as by_column:
         for _ in range(iterations):
             summed = terms.groupBy("i").agg(F.sum("y").alias("y"))
-            product, totals = materialize_measured(summed, "vector", squares=F.sum(F.col("y") * F.col("y")))
+            product, totals = vectors.write(summed, squares=F.sum(F.col("y") * F.col("y")))
             norm = math.sqrt(totals["squares"] or 0.0)
             vector = product.select("i", (F.col("y") / (norm or 1.0)).alias("x"))
             terms = by_column.lookup(vector.toDF("j", "x")).select("i", (F.col("v") * F.col("x")).alias("y"))

@@ -1,4 +1,4 @@
-"""Checks, merges and reports over flat article records ``(collection, date, author, title, type, url, txt, ...)``."""
+"""Checks and reports over flat article records ``(collection, date, author, title, type, url, txt, ...)``."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.dates import record_day, record_month
 from newsloom.operators.articles import NO_AUTHOR, NO_DATE
-from newsloom.operators.ordering import latest_per_key, top_per_group
+from newsloom.operators.ordering import top_per_group
 from newsloom.profiles import JSONLD, META
 
 KEY = ["collection", "url"]
@@ -78,24 +78,3 @@ def top_authors(records: DataFrame, k: int = 10) -> DataFrame:
     counts = signed.groupBy("collection", "author").agg(F.count_distinct("url").alias("n_articles"))
     top = top_per_group(counts, ["collection"], [F.desc("n_articles"), "author"], k)
     return top.select("collection", "rank", "author", "n_articles")
-
-
-def newest_per_url(records: DataFrame, time: str, tie_break: str) -> DataFrame:
-    """The latest record of each collection and URL, with its ``time`` as ``as_of``."""
-    latest = latest_per_key(records.where(has_url()), KEY, [time, tie_break])
-    return latest.select(*KEY, *CONTENT, F.col(time).alias("as_of"))
-
-
-def merge_by_url(target: DataFrame, source: DataFrame) -> DataFrame:
-    """Merge two :func:`newest_per_url` tables. The source wins unless it is older; ``action`` says what happened."""
-    old, new = (
-        side.select(*KEY, F.struct(*CONTENT, "as_of").alias(name)) for name, side in (("old", target), ("new", source))
-    )
-    action = (
-        F.when(F.col("old").isNull(), "inserted")
-        .when(F.col("new.as_of") >= F.col("old.as_of"), "updated")
-        .otherwise("kept")
-    )
-    winner = F.when(action == "kept", F.col("old")).otherwise(F.col("new"))
-    merged = old.join(new, KEY, "full").select(*KEY, action.alias("action"), winner.alias("winner"))
-    return merged.select(*KEY, "action", "winner.*")

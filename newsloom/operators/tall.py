@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.operators.skew import SaltedRows
+from newsloom.session import shuffle_partitions
+
+_MAX_COLLECTED_FACTORS = 256
 
 
 def usable_rows(rows: DataFrame, width: int) -> DataFrame:
@@ -40,17 +43,20 @@ def times_small(vals: str, small: np.ndarray) -> Column:
     return F.expr(f"array({', '.join(sums)})")
 
 
-def gram(rows: DataFrame, width: int) -> np.ndarray | None:
-    """The ``width``-square product of the transpose and the matrix, or ``None`` without rows."""
+def triangular_factors(rows: DataFrame, width: int) -> DataFrame:
+    """Reduce each partition to at most ``width`` rows with the same singular values and right singular vectors.
+
+    These are the R of its QR decomposition. Unlike a product with the transpose, that squares no rounding error,
+    so weak directions survive beside a dominant one.
+    """
 
-    def partial_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def factorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        factor = np.zeros((0, width))
         for batch in batches:
-            block = batch["vals"].flatten().to_numpy().reshape(-1, width)
-            yield pa.record_batch({"cell": np.arange(width * width), "v": (block.T @ block).ravel()})
+            factor = np.linalg.qr(np.vstack([factor, batch["vals"].flatten().to_numpy().reshape(-1, width)]), "r")
+        yield pa.record_batch({"vals": pa.array(list(factor), pa.list_(pa.float64()))})
 
-    partials = rows.select("vals").mapInArrow(partial_gram, "cell bigint, v double")
-    sums = sorted(partials.groupBy("cell").sum("v").collect())
-    return np.array([value for _, value in sums]).reshape(width, width) if sums else None
+    return rows.select("vals").mapInArrow(factorize, "vals array<double>")
 
 
 def leading_components(rows: DataFrame, width: int, rank: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,11 +66,11 @@ def leading_components(rows: DataFrame, width: int, rank: int) -> tuple[np.ndarr
     """
     if not 1 <= rank <= width:
         raise ValueError(f"the rank must be between 1 and {width}")
-    product = gram(rows, width)
-    if product is None:
+    n_merges = min(shuffle_partitions(rows.sparkSession), _MAX_COLLECTED_FACTORS)
+    merged = triangular_factors(triangular_factors(rows, width).repartition(n_merges), width).collect()
+    if not merged:
         return np.zeros(0), np.zeros((width, 0))
-    eigenvalues, eigenvectors = np.linalg.eigh(product)
-    squares, vectors = eigenvalues[::-1][:rank], eigenvectors[:, ::-1][:, :rank]
-    noise = squares[0] * width * np.finfo(float).eps
-    signs = np.sign(vectors[np.abs(vectors).argmax(axis=0), range(rank)])
-    return np.sqrt(np.where(squares > noise, squares, 0.0)), vectors * signs
+    stacked = np.vstack([[row.vals for row in merged], np.zeros((width, width))])
+    _, values, directions = np.linalg.svd(stacked, full_matrices=False)
+    vectors = directions[:rank].T
+    return values[:rank], vectors * np.sign(vectors[np.abs(vectors).argmax(axis=0), range(rank)])

@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from newsloom.operators import sparse, tall
 from newsloom.operators.skew import SaltedRows, lookup
-from newsloom.storage import materialize, materialize_measured
+from newsloom.storage import Steps, materialize
 
 _SOLVER_SWEEPS = 20
 # A word in this many texts gets half its idf. Otherwise the rare words of one repeated article make a topic.
@@ -49,9 +49,9 @@ def _solve(targets: str, gram: np.ndarray) -> Column:
     return F.arrow_udf(solve_batch, ArrayType(DoubleType()))(targets)
 
 
-def _written_with_gram(factor: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
+def _written_with_gram(factor: DataFrame, width: int, factors: Steps) -> tuple[DataFrame, np.ndarray]:
     products = {f"{a}_{b}": F.expr(f"sum(vals[{a}] * vals[{b}])") for a in range(width) for b in range(a, width)}
-    factor, sums = materialize_measured(factor, "factor", **products)
+    factor, sums = factors.write(factor, **products)
     return factor, np.array([[sums[f"{min(a, b)}_{max(a, b)}"] or 0.0 for a in range(width)] for b in range(width)])
 
 
@@ -66,11 +66,12 @@ def factorize(matrix: DataFrame, n_topics: int, iterations: int, seed: int = 0)
     # Skewed random weights start the topics far apart.
     draws = ((F.pmod(F.xxhash64(F.lit(seed), F.lit(k), "i"), F.lit(1000)) / 1000) ** 8 for k in range(n_topics))
     start = matrix.select("i").distinct().select(F.col("i").alias("j"), F.array(*draws).alias("vals"))
-    texts, text_gram = _written_with_gram(start, n_topics)
+    factors = Steps("factor", keep=2)
+    texts, text_gram = _written_with_gram(start, n_topics, factors)
 
     def fit(rows: SaltedRows, other: DataFrame, other_gram: np.ndarray) -> tuple[DataFrame, np.ndarray]:
         targets = tall.sparse_times_tall(rows, other, n_topics)
-        return _written_with_gram(targets.withColumn("vals", _solve("vals", other_gram)), n_topics)
+        return _written_with_gram(targets.withColumn("vals", _solve("vals", other_gram)), n_topics, factors)
 
     with SaltedRows(matrix, ["j"]) as by_word, SaltedRows(sparse.transpose(matrix), ["j"]) as by_text:
         for _ in range(iterations):

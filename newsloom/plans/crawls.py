@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date
@@ -10,14 +9,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom import schemas, storage
-from newsloom.functions.charset import decode_body, detect_charset
-from newsloom.operators.crawl import Crawl
-from newsloom.operators.resumable import PERIODS_PER_STEP, ResumableCrawl
+from newsloom import storage
+from newsloom.operators import live_crawl
+from newsloom.operators.resumable import CrawlJournal
 from newsloom.plans.inputs import landed_crawl
-from newsloom.profiles import JSONLD, META, JsonLdProfile, MetaProfile
+from newsloom.profiles import JSONLD, META, PROFILES, JsonLdProfile, MetaProfile
 from newsloom.sources import fetch
-from newsloom.sources.article_store import documents_of_pages, insert_into_database
+from newsloom.sources.article_store import flatten, insert_into_database
+from newsloom.sources.calendar import archive_periods
+from newsloom.sources.page_fetcher import PageFetcher
 from newsloom.sources.tables import read_table, table_path
 
 
@@ -36,40 +36,30 @@ def crawl_daily_sitemap(
 
 
 def crawl_resume_after_stop(
-    spark: SparkSession,
-    data_dir: str,
-    pause_at: date = date(2024, 7, 1),
-    periods_per_step: int = PERIODS_PER_STEP,
-    output_dir: str | None = None,
+    spark: SparkSession, data_dir: str, pause_at: date = date(2024, 7, 1), output_dir: str | None = None
 ) -> DataFrame:
-    """Crawl the periods before ``pause_at``, restart until nothing is left, and report the store per period.
+    """Crawl period by period up to ``pause_at``, restart until nothing is left, and report the store per period.
 
     Each start learns what is finished from ``output_dir`` alone, so the job may also be killed and run again.
     """
-    job = ResumableCrawl(landed_crawl(spark, data_dir), output_dir or storage.scratch_folder(spark, "crawl"))
-    job.run(pause_at, periods_per_step)
-    while job.run(periods_per_step=periods_per_step):
+    crawl = landed_crawl(spark, data_dir)
+    journal = CrawlJournal(spark, output_dir or storage.scratch_folder(spark, "crawl"))
+
+    def start(stop_at: date = date.max) -> int:
+        journal.extract(replace(crawl, periods=journal.unseen(crawl.periods)))
+        return journal.commit(stop_at)
+
+    start(pause_at)
+    while start():
         continue
     sizes = F.count("*").alias("n_articles"), F.sum(F.length("txt")).alias("n_chars")
-    return job.articles().groupBy("collection", "period").agg(*sizes)
+    return journal.articles().groupBy("collection", "period").agg(*sizes)
 
 
-def _land(wanted: DataFrame, transport: fetch.Transport, max_concurrency: int, folder: str, table: str) -> DataFrame:
-    """Fetch the ``url`` of each ``(url, profile, period)`` and write the responses as a page table."""
-    first_listing = F.min(F.struct("period", "profile")).alias("listing")
-    requests = wanted.groupBy("url").agg(first_listing).select("url", "listing.*")
-    responses = fetch.fetch_urls(
-        requests, transport, f"{folder}/raw_{table}", max_concurrency, carried=("period", "profile")
-    )
-    body = F.col("body")
-    columns = {
-        "fetch_id": F.monotonically_increasing_id(),
-        "host": F.regexp_extract("url", r"://([^/?#]*)", 1),
-        "landed_at": F.col("fetched_at"),
-        "html": F.when(F.col("status").isNotNull(), F.coalesce(decode_body(body, detect_charset(body)), F.lit(""))),
-    }
-    pages = schemas.conform(responses.withColumns(columns), schemas.FETCHES, table)
-    return storage.save(pages, table_path(folder, table))
+def _fetcher(spark: SparkSession, data_dir: str, transport: fetch.Transport | None, concurrency: int) -> PageFetcher:
+    if transport is None and storage.exists(spark, table_path(data_dir, "site_replies")):
+        return PageFetcher(fetch.replay_transport, concurrency, read_table(spark, data_dir, "site_replies"))
+    return PageFetcher(transport or fetch.HttpTransport(), concurrency)
 
 
 def crawl_live_sites(
@@ -77,24 +67,44 @@ def crawl_live_sites(
     data_dir: str,
     transport: fetch.Transport | None = None,
     max_concurrency: int = fetch.MAX_CONCURRENCY,
+    wave: str = "month",
     connector: str | None = None,
     connector_options: Mapping[str, str] | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Crawl ``sites`` over HTTP into the store and, given a Spark ``connector``, into a document database.
+    """Crawl ``sites`` into the store and, given a Spark ``connector``, into a document database.
+
+    Requests go through ``transport``. Without one, a recording ``site_replies`` in ``data_dir`` answers them, and
+    without that they go out over HTTP. A restart with the same ``output_dir`` fetches no finished period again.
+    """
+
+    def insert(documents: DataFrame) -> None:
+        for profile in PROFILES:
+            insert_into_database(documents, profile.name, connector, connector_options or {})
+
+    journal = live_crawl.crawl_live(
+        archive_periods(read_table(spark, data_dir, "sites")),
+        _fetcher(spark, data_dir, transport, max_concurrency),
+        output_dir or storage.scratch_folder(spark, "crawl"),
+        wave=wave,
+        deliver=insert if connector else None,
+    )
+    return flatten(journal.articles(), "period", "index_url", "pos")
+
+
+def crawl_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    transport: fetch.Transport | None = None,
+    max_concurrency: int = fetch.MAX_CONCURRENCY,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Fetch only the missing or failed pages of a landed crawl, and store the articles that this recovers.
 
-    The page tables stay under ``fetched``, so extraction can be rerun without the network.
+    Requests are answered as in :func:`crawl_live_sites`. A response below status 400 with a body becomes its URL's
+    page. ``recovered`` says whether an article's ``index`` page, its own ``article`` page or ``both`` are new.
     """
-    transport = transport or fetch.HttpTransport()
-    output_dir = output_dir or storage.scratch_folder(spark, "crawl")
-    fetched = f"{output_dir}/fetched/{uuid.uuid4().hex}"
-    nothing = schemas.empty_table(spark, schemas.FETCHES)
-    crawl = Crawl.of_sites(read_table(spark, data_dir, "sites"), nothing, nothing)
-    index_urls = crawl.periods.withColumnRenamed("index_url", "url")
-    crawl = replace(crawl, index_pages=_land(index_urls, transport, max_concurrency, fetched, "index_pages"))
-    crawl = replace(crawl, article_pages=_land(crawl.links, transport, max_concurrency, fetched, "article_pages"))
-    records = crawl.store(output_dir)
-    if connector:
-        for profile in crawl.profiles:
-            insert_into_database(documents_of_pages(crawl.articles), profile.name, connector, connector_options or {})
-    return records
+    fetcher = _fetcher(spark, data_dir, transport, max_concurrency)
+    output_dir = output_dir or storage.scratch_folder(spark, "backfill")
+    articles = live_crawl.backfill(landed_crawl(spark, data_dir), fetcher, output_dir)
+    return articles.select(F.col("profile").alias("collection"), "index_url", "pos", "recovered", "record.*")

@@ -11,10 +11,10 @@ from newsloom.functions import jsonld
 from newsloom.functions.markup import Selector
 from newsloom.operators import articles, fetch_log, pages
 from newsloom.operators.pages import answered, once_per_fetch
-from newsloom.plans.inputs import assessed_fetches
+from newsloom.plans.inputs import assessed_fetches, fetch_outcomes
 from newsloom.profiles import JSONLD, META, JsonLdProfile, MetaProfile, Profile, of_profiles
 from newsloom.sources.article_store import ArticleStore, documents_of_pages
-from newsloom.sources.tables import cluster_by_period, read_table, restage_by_period
+from newsloom.sources.tables import read_table, restage_by_period
 from newsloom.storage import materialize, scratch_folder
 
 HEADING = Selector("h1")
@@ -37,7 +37,7 @@ def _extract(spark: SparkSession, data_dir: str, profile: Profile, output_dir: s
 
 def _outcomes(spark: SparkSession, data_dir: str, profile: Profile, output_dir: str | None) -> DataFrame:
     output_dir = output_dir or scratch_folder(spark, "outcomes")
-    verdicts = assessed_fetches(spark, data_dir, [profile]).select("fetch_id", "profile", "url", "outcome", "reason")
+    verdicts = fetch_outcomes(spark, data_dir, [profile]).select("fetch_id", "profile", "url", "outcome", "reason")
     verdicts = materialize(verdicts.distinct(), "verdicts")
     articles.rejected(verdicts).write.parquet(f"{output_dir}/quarantine", mode="append")
     return verdicts.select("fetch_id", "outcome", "reason")
@@ -69,7 +69,7 @@ def meta_page_outcomes(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def page_outcomes_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track why each site's pages are kept or lost month by month, so that a change of layout shows at once."""
-    return fetch_log.outcomes_by_host(assessed_fetches(spark, data_dir))
+    return fetch_log.outcomes_by_host(fetch_outcomes(spark, data_dir))
 
 
 def jsonld_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,14 +85,12 @@ def meta_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make pages queryable as one table of their anchors, meta tags, paragraphs and JSON-LD scripts."""
-    return once_per_fetch(pages.element_lists(_pages(spark, data_dir))).select("fetch_id", F.inline("elements"))
+    return pages.element_rows(_pages(spark, data_dir))
 
 
 def page_paragraphs(spark: SparkSession, data_dir: str, start_marker: str = META.start_marker) -> DataFrame:
     """Split meta-tag pages into ordered, cleaned paragraphs and mark those of the article body."""
-    lists = once_per_fetch(pages.paragraph_lists(_pages(spark, data_dir, META), start_marker))
-    rows = lists.select("fetch_id", F.posexplode("paragraphs").alias("pos", "paragraph"))
-    return rows.select("fetch_id", "pos", "paragraph.*")
+    return pages.paragraph_rows(_pages(spark, data_dir, META), start_marker)
 
 
 def first_element_text(
@@ -119,7 +117,7 @@ def page_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Stage whole pages by period, so extraction can be rerun without fetching, and list their checksums."""
     output_dir = output_dir or scratch_folder(spark, "snapshots")
     fetches = answered(read_table(spark, data_dir, "article_pages")).select("fetch_id", "period", "url", "html")
-    staged = restage_by_period(cluster_by_period(once_per_fetch(fetches), "fetch_id"), f"{output_dir}/pages")
+    staged = restage_by_period(pages.once_per_fetch_by_period(fetches), f"{output_dir}/pages")
     n_bytes = F.octet_length("html").cast("bigint")
     return staged.select("fetch_id", "period", "url", n_bytes.alias("n_bytes"), F.sha2("html", 256).alias("sha256"))
 
@@ -128,8 +126,8 @@ def article_body_snapshots(spark: SparkSession, data_dir: str, output_dir: str |
     """Stage untrimmed JSON-LD bodies by period and show how much script residue and trailer cleaning removes."""
     output_dir = output_dir or scratch_folder(spark, "snapshots")
     wanted = assessed_fetches(spark, data_dir, [JSONLD]).where(F.col("body").isNotNull())
-    bodies = once_per_fetch(wanted.select("fetch_id", "period", "body"))
-    staged = restage_by_period(cluster_by_period(bodies, "fetch_id"), f"{output_dir}/bodies")
+    bodies = pages.once_per_fetch_by_period(wanted.select("fetch_id", "period", "body"))
+    staged = restage_by_period(bodies, f"{output_dir}/bodies")
     return articles.measure_trimming(staged, JSONLD).select("fetch_id", "n_raw", "n_front", "n_back", "txt")
 
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsloom.operators.articles import assess_pages
+from newsloom.operators.articles import assess_pages, judge_pages
 from newsloom.operators.crawl import Crawl
 from newsloom.profiles import PROFILES, Profile
 from newsloom.sources.tables import read_table
@@ -24,6 +24,11 @@ def assessed_fetches(spark: SparkSession, data_dir: str, profiles: Sequence[Prof
     return assess_pages(fetches.drop("landed_at", "status", "attempts", "error"), profiles)
 
 
+def fetch_outcomes(spark: SparkSession, data_dir: str, profiles: Sequence[Profile] = PROFILES) -> DataFrame:
+    """Every row of ``article_pages`` with its outcome. No article text is built."""
+    return judge_pages(read_table(spark, data_dir, "article_pages", spread=True), profiles, with_body=False)
+
+
 def stored_records(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """``stored_articles`` as flat records with their ``record_id`` and ``stored_at``."""
     return read_table(spark, data_dir, "stored_articles", spread).select("*", "metadata.*").drop("metadata")

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom import storage
+from newsloom import schemas, storage
 from newsloom.operators import dense, dense_checks, sparse, tall
 from newsloom.operators.dense_approx import approximate_product
 from newsloom.operators.skew import SaltedRows
@@ -78,17 +78,33 @@ LEFT JOIN ({MATRIX_TO_ENTRIES_SQL}) USING (pair_id, side, i, j) GROUP BY 1, 2, 3
 """
 
 
-def entries_to_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild each stored matrix from the cells that it has, as complete rows of its declared shape.
+def entries_to_matrix(spark: SparkSession, data_dir: str, entries_path: str | None = None) -> DataFrame:
+    """Pivot a table of coordinate entries back into complete rows of each matrix's declared shape.
 
-    Absent cells become zeros and cells outside the shape are dropped, so the result passes the shape check.
+    The table is the one at ``entries_path``, or else the one that :func:`matrix_to_entries` writes. Absent cells
+    become zeros and cells outside the shape are dropped, so the result passes the shape check.
     """
+    entries = spark.read.parquet(entries_path) if entries_path else matrix_to_entries(spark, data_dir)
+    entries = schemas.conform(entries, f"pair_id bigint, side string, {schemas.ENTRIES}", "matrix entries")
     pairs = read_table(spark, data_dir, "matrix_pairs")
-    tiles = dict(zip("ab", map(dense.rows_to_tiles, _rows(spark, data_dir))))
+    tiles = {side: dense.entries_to_tiles(sparse.cells(entries.where(F.col("side") == side), "pair_id")) for side in "ab"}
     rebuilt = {side: dense.tiles_to_rows(tiles[side], _shapes(pairs, side)) for side in tiles}
     return _by_side(rebuilt).select("pair_id", "side", "i", "vals")
 
 
+SPARSE_TO_DENSE_BLOCKS_SQL = f"""
+WITH cells AS (SELECT *, j >> 6 AS block, j & 63 AS k FROM ({SPARSE_CELLS_SQL}))
+SELECT side, i, block, list(coalesce(v, 0) ORDER BY k) AS vals
+FROM (SELECT *, unnest(range(64)) AS k FROM (SELECT DISTINCT side, i, block FROM cells))
+LEFT JOIN cells USING (side, i, block, k) GROUP BY 1, 2, 3
+"""
+
+
+def sparse_to_dense_blocks(spark: SparkSession, data_dir: str, block_width: int = 64) -> DataFrame:
+    """Pivot the sparse matrices into dense rows, cut into column blocks so that any width fits without a shape."""
+    return dense.entries_to_blocks(read_table(spark, data_dir, "sparse_entries"), block_width, "side")
+
+
 MATRIX_MULTIPLY_SQL = f"""
 WITH cells AS ({MATRIX_TO_ENTRIES_SQL})
 SELECT a.pair_id, a.i, b.j, sum(a.v * b.v)::BIGINT AS v
@@ -142,7 +158,7 @@ def approx_matrix_product(spark: SparkSession, data_dir: str, tolerance: float =
     """Approximate each product to within ``tolerance`` times the product of its matrices' Frobenius norms."""
     pairs = _positive_pairs(spark, data_dir)
     a, b = (dense.clip_rows(rows, _shapes(pairs, side)) for side, rows in zip("ab", _rows(spark, data_dir)))
-    product = approximate_product(a, b, pairs, tolerance, seed)
+    product = approximate_product(dense.rows_to_tiles(a), dense.rows_to_tiles(b), tolerance, seed)
     return dense.rows_to_entries(dense.tiles_to_rows(product, _shapes(pairs, "c")))
 
 

@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom import schemas, storage
+from newsloom import storage
 from newsloom.operators import store_reports
 from newsloom.operators.articles import kept
 from newsloom.operators.ordering import FETCH_ORDER
+from newsloom.operators.upsert import KeyedArticles
 from newsloom.plans.inputs import assessed_fetches, stored_records
-from newsloom.sources.article_store import ArticleStore, documents_of_pages, documents_of_table, flatten, nest
-from newsloom.sources.batch_table import BatchTable
+from newsloom.sources.article_store import ArticleStore, documents_of_pages, documents_of_table, flatten
 from newsloom.sources.tables import read_table
 
-_KEYED_ARTICLES = f"{schemas.COLLECTED_ARTICLE}, as_of timestamp, action string"
-
 # The stored records as flat rows; day is null unless date is a real day written YYYY/MM/DD.
 STORED_RECORDS_SQL = r"""
 SELECT record_id, collection, stored_at, date, metadata.author, metadata.title, metadata.type, metadata.url, txt,
@@ -36,24 +34,18 @@ def article_append(spark: SparkSession, data_dir: str, output_dir: str | None =
 def article_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge a new crawl into the store by collection and URL, so that reruns update instead of doubling.
 
-    The first run loads the stored records. A merge becomes visible whole or not at all, and records without
-    a URL go to the table ``without_url``.
+    The first run loads the stored records. A crawl is named after its content, so merging it again changes
+    neither the articles nor ``without_url``, the table of the records that have no URL.
     """
-    output_dir = output_dir or storage.scratch_folder(spark, "store")
-    table = BatchTable(spark, f"{output_dir}/articles_by_url", _KEYED_ARTICLES, partition_by=["collection"])
-    side_table = BatchTable(spark, f"{output_dir}/without_url", schemas.COLLECTED_ARTICLE)
-
-    def merge(batch: str, records: DataFrame, *order: str) -> None:
-        side_table.add(batch, nest(records.where(~store_reports.has_url())))
-        source = store_reports.newest_per_url(records, *order)
-        merged = store_reports.merge_by_url(flatten(table.read(), "as_of"), source)
-        table.replace(batch, nest(merged, "as_of", "action"))
-
-    merge("load", stored_records(spark, data_dir), "stored_at", "record_id")
-    pages = kept(assessed_fetches(spark, data_dir)).withColumnRenamed("profile", "collection")
-    crawled = storage.materialize(pages.select("collection", "record.*", *FETCH_ORDER), "crawled")
-    merge(f"crawl_{len(table.batches())}", crawled, *FETCH_ORDER)
-    return flatten(table.read(), "action").select(*store_reports.KEY, "action", *store_reports.CONTENT)
+    table = KeyedArticles(spark, output_dir or storage.scratch_folder(spark, "store"))
+    table.merge("load", stored_records(spark, data_dir), "stored_at", "record_id")
+    pages = kept(assessed_fetches(spark, data_dir))
+    records = pages.select(F.col("profile").alias("collection"), "record.*", *FETCH_ORDER)
+    digest = F.sum(F.xxhash64(*records.columns).cast("decimal(38, 0)")).cast("string")
+    crawled, content = storage.materialize_measured(records, "crawled", digest=digest)
+    source = f"crawl_{content['digest']}"
+    table.merge(source, crawled, *FETCH_ORDER)
+    return table.read(source)
 
 
 ARTICLE_JSON_EXPORT_SQL = f"SELECT collection, date, author, title, type, url, txt FROM ({STORED_RECORDS_SQL})"

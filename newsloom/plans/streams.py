@@ -1,6 +1,7 @@
 """Backfills of the streaming jobs: a table is delivered in parts, and the stream is restarted for each part.
 
-They build a stream's tables from history. The stream can then go on from the same ``output_dir``.
+They build a stream's tables from history. Running one again with the same ``output_dir`` finishes what a stop left
+undone, takes in the files that have since been put into its ``landing`` folder, and doubles nothing.
 """
 
 from __future__ import annotations
@@ -20,13 +21,23 @@ DELIVERIES = 2
 
 
 def incremental_ingest(
-    spark: SparkSession, data_dir: str, n_deliveries: int = DELIVERIES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    n_deliveries: int = DELIVERIES,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
 ) -> DataFrame:
-    """Extract and append articles as page files land, surviving restarts without doubling records."""
+    """Extract and append articles as page files land, surviving restarts without doubling records.
+
+    With ``landing_dir``, the new files of that folder are read where they lie and no table is copied.
+    """
     output_dir = output_dir or scratch_folder(spark, "ingest")
     job = ArticleIngest(spark, output_dir)
-    pages = read_table(spark, data_dir, "article_pages", spread=True)
-    backfill(job.start, {f"{output_dir}/landing": pages}, n_deliveries)
+    if landing_dir:
+        job.start(landing_dir).awaitTermination()
+    else:
+        pages = read_table(spark, data_dir, "article_pages", spread=True)
+        backfill(job.start, {f"{output_dir}/landing": pages}, n_deliveries)
     return flatten(job.articles.read())
 
 

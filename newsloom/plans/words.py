@@ -126,7 +126,7 @@ def word_counts_merge(spark: SparkSession, data_dir: str, output_dir: str | None
     reviews = _reviews(spark, data_dir)
     splits = sorted(row.split for row in reviews.select("split").distinct().collect())
     for split in splits + splits[-1:]:
-        table.add(split, words.batch_counts(reviews.where(F.col("split") == split), len(table.batches())))
+        table.add(split, words.batch_counts(reviews.where(F.col("split") == split), table.n_batches()))
     first_split = F.get(F.lit(table.batches()).cast("array<string>"), "first_batch")
     return table.read().withColumn("first_batch", first_split).withColumnRenamed("n_texts", "n_reviews")
 

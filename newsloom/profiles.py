@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.markup import Selector
 
+# A Spark row holds at most 2 GB, and an article's row carries its text both untrimmed and trimmed.
+MAX_BODY_BYTES = 10**9
+
 
 @dataclass(frozen=True, kw_only=True)
 class Profile:
@@ -51,7 +54,11 @@ class JsonLdProfile(Profile):
 
 @dataclass(frozen=True, kw_only=True)
 class MetaProfile(Profile):
-    """A site with daily site maps whose pages carry the article in ``meta`` tags and paragraphs."""
+    """A site with daily site maps whose pages carry the article in ``meta`` tags and paragraphs.
+
+    Thousands of unclosed paragraphs can blow a small page up into a body above ``max_body_bytes``. Such a page is
+    rejected, never cut short. Lower the limit for executors with little memory.
+    """
 
     name: str = "meta"
     period: Literal["month", "day"] = "day"
@@ -63,6 +70,7 @@ class MetaProfile(Profile):
     paywall: Selector = Selector("a", {"class": "ProPill-proPillLink", "data-type": "pro-button"})
     start_marker: str | None = "MainContent"
     type_label: str = "Business Article"
+    max_body_bytes: int = MAX_BODY_BYTES
 
 
 JSONLD = JsonLdProfile()

@@ -10,6 +10,7 @@ FETCHES = (
     "fetch_id bigint, url string, host string, profile string, period date, fetched_at timestamp, "
     "landed_at timestamp, status int, attempts int, error string, html string"
 )
+REPLIES = "url string, attempt int, status int, error string, body binary"
 SITES = "host string, profile string, first_day date, last_day date"
 REVIEWS = "review_id bigint, split string, text string, label int"
 ENTRIES = "i bigint, j bigint, v bigint"
@@ -20,7 +21,8 @@ TABLES = {
     "sites": SITES,
     "index_pages": FETCHES,
     "article_pages": FETCHES,
-    "http_replies": "url string, attempt int, status int, error string, body binary",
+    "http_replies": REPLIES,
+    "site_replies": REPLIES,
     "stored_articles": (
         "record_id bigint, collection string, stored_at timestamp, date string, "
         "metadata struct<author: string, title: string, type: string, url: string>, txt string"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom import schemas, storage
+from newsloom.sources.batch_table import COMMITS, BatchTable
 
 _OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": "false"}}
 
@@ -43,21 +44,35 @@ class ArticleStore:
             raise ValueError(f"unknown store format {file_format!r}; choose from {', '.join(_OPTIONS)}")
         self._spark, self._path, self._format = spark, path, file_format
 
-    def _has_records(self) -> bool:
-        return any(name.startswith("collection=") for name in storage.list_names(self._spark, self._path))
+    def _layout(self) -> str:
+        """``empty``, ``plain`` or the ``batches`` of a stream. Anything else is refused rather than taken for empty."""
+        names = storage.list_names(self._spark, self._path)
+        visible = [name for name in names if not name.startswith(("_", "."))]
+        if COMMITS in names:
+            return "batches"
+        if not all(name.startswith("collection=") for name in visible):
+            raise schemas.SchemaError(f"{self._path} is not an article store; a resumable crawl has its CrawlJournal")
+        return "plain" if visible else "empty"
 
     def append(self, documents: DataFrame) -> None:
         """Add records without touching earlier files. A batch of another schema is refused."""
         documents = schemas.conform(documents, schemas.COLLECTED_ARTICLE, "article batch", exact=True)
-        if self._format == "parquet" and self._has_records():
+        layout = self._layout()
+        if layout == "batches":
+            raise schemas.SchemaError(f"{self._path} takes records only from the job that writes its batches")
+        if layout == "plain" and self._format == "parquet":
             present = self._spark.read.parquet(self._path).drop("collection")
             schemas.conform(present, schemas.ARTICLE, f"store {self._path}", exact=True)
-        if not documents.isEmpty():
+        # An empty batch adds no file to a store, but would leave the folder of a new one behind.
+        if layout == "plain" or not documents.isEmpty():
             documents.write.save(self._path, self._format, "append", ["collection"], **_OPTIONS[self._format])
 
     def read(self) -> DataFrame:
-        """All records, read with the declared schema."""
-        if not self._has_records():
+        """All records, read with the declared schema. The committed batches of an ingest stream are read too."""
+        layout = self._layout()
+        if layout == "batches":
+            return BatchTable(self._spark, self._path, schemas.COLLECTED_ARTICLE).read()
+        if layout == "empty":
             return schemas.empty_table(self._spark, schemas.COLLECTED_ARTICLE)
         return self._spark.read.load(self._path, self._format, schemas.COLLECTED_ARTICLE, mode="FAILFAST")
 

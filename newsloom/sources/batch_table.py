@@ -2,34 +2,33 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom import schemas, storage
 
-
-class _Commit(NamedTuple):
-    number: str
-    kind: str
-    attempt: str
-    batch: str
+COMMITS = "_commits"
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """Each batch is written to a folder of its own and becomes visible when an empty marker file names it.
+    """Each batch is written to a folder of its own and becomes visible when a numbered commit file lists it.
 
     A failed write is therefore never read, a replayed batch is skipped, and nothing is overwritten or
     deleted. The table expects one writer at a time.
 
-    With ``merge`` the table is keyed: ``merge`` folds rows into one per key, such as their sum or the latest.
-    A batch then costs only its own size, and every ``fold_every`` batches the table is rewritten whole so that
-    reads stay cheap. Batches must already hold one row per key.
+    With ``merge`` the table is keyed: ``merge`` folds rows into one per key, such as their sum or the latest,
+    and is applied on reading. Batches must already hold one row per key.
+
+    A batch costs its own size, however long the history. Only the latest commit is read, and folders are folded
+    like the digits of a counter: ``fold_every`` of one level become one of the next. A table of ``n`` batches thus
+    has O(log n) folders, and a row is rewritten O(log n) times in all.
     """
 
     spark: SparkSession
@@ -37,50 +36,79 @@ class BatchTable:
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
     partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
     fold_every: int = 16
 
-    def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split("-", 3)) for name in storage.list_names(self.spark, f"{self.path}/_commits")]
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/{COMMITS}/{number:012d}"
+
+    def _name_path(self, batch: str) -> str:
+        return f"{self.path}/_batches/named-{quote(batch, safe='')}"
+
+    def n_batches(self) -> int:
+        """The number of applied batches, found by bisection rather than by listing them."""
+
+        def absent(number: int) -> bool:
+            return not storage.exists(self.spark, self._commit_path(number))
+
+        beyond = 0
+        while not absent(beyond):
+            beyond = 2 * beyond + 1
+        return bisect_left(range(beyond), True, key=absent)
 
-    def _folder(self, attempt: str) -> str:
-        return f"{self.path}/attempt=a{attempt}"
+    def _head(self, n_batches: int) -> dict:
+        """The name of the last ``batch``, and the ``levels`` of the folders that make up the table."""
+        if not n_batches:
+            return {"batch": None, "levels": {}}
+        head = json.loads(storage.read_text(self.spark, self._commit_path(n_batches - 1)))
+        if head["schema"] != self.schema:
+            raise schemas.SchemaError(f"{self.path} holds {head['schema']}, not {self.schema}")
+        return head
 
-    def _rows(self, commits: Sequence[_Commit]) -> DataFrame:
-        if not commits:
+    def _rows(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return schemas.empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return schemas.conform(reader.parquet(*(self._folder(c.attempt) for c in commits)), self.schema, self.path)
-
-    @staticmethod
-    def _live(commits: list[_Commit]) -> list[_Commit]:
-        return commits[max((n for n, commit in enumerate(commits) if commit.kind == "whole"), default=0) :]
+        return schemas.conform(reader.parquet(*(f"{self.path}/{name}" for name in folders)), self.schema, self.path)
 
     def batches(self) -> list[str]:
-        """The names of the applied batches, oldest first."""
-        return [unquote(commit.batch) for commit in self._commits()]
+        """The names of the applied batches, oldest first. This alone reads the whole history."""
+        return [self._head(number + 1)["batch"] for number in range(self.n_batches())]
 
     def read(self) -> DataFrame:
         """The table as of the last applied batch. Later batches do not change the returned frame."""
-        live = self._live(self._commits())
-        return self.merge(self._rows(live)) if self.merge and len(live) > 1 else self._rows(live)
+        folders = list(self._head(self.n_batches())["levels"])
+        return self.merge(self._rows(folders)) if self.merge and len(folders) > 1 else self._rows(folders)
+
+    def unused_folders(self) -> list[str]:
+        """The folded and the unfinished folders. Their owner may expire them while no job uses the table."""
+        live, names = self._head(self.n_batches())["levels"], storage.list_names(self.spark, self.path)
+        return [f"{self.path}/{name}" for name in names if name.startswith("attempt=") and name not in live]
 
     def add(self, batch: str, rows: DataFrame) -> bool:
         """Add ``rows`` unless a batch of this name is already applied. Returns whether it did."""
-        return self._apply(batch, rows, "part")
-
-    def replace(self, batch: str, rows: DataFrame) -> bool:
-        """Like :meth:`add`, but ``rows`` become the whole table."""
-        return self._apply(batch, rows, "whole")
-
-    def _apply(self, batch: str, rows: DataFrame, kind: str) -> bool:
-        commits, name = self._commits(), quote(batch, safe="")
-        if any(commit.batch == name for commit in commits):
+        number = self.n_batches()
+        head = self._head(number)
+        if batch == head["batch"] or storage.exists(self.spark, self._name_path(batch)):
             return False
-        rows = schemas.conform(rows, self.schema, f"batch {batch}", exact=True)
-        live = self._live(commits)
-        if self.merge and kind == "part" and len(live) >= self.fold_every:
-            rows, kind = self.merge(rows.unionByName(self._rows(live))), "whole"
-        commit = _Commit(f"{len(commits):012d}", kind, uuid.uuid4().hex, name)
-        rows.write.partitionBy(*self.partition_by).parquet(self._folder(commit.attempt))
-        storage.create_marker(self.spark, f"{self.path}/_commits/{'-'.join(commit)}")
+        levels = self._write(schemas.conform(rows, self.schema, f"batch {batch}", exact=True), head["levels"])
+        # The head's name is filed away only now, which leaves the commit as the one step that applies a batch.
+        if number and not storage.exists(self.spark, self._name_path(head["batch"])):
+            storage.create_marker(self.spark, self._name_path(head["batch"]))
+        commit = {"batch": batch, "levels": levels, "schema": self.schema}
+        storage.write_text(self.spark, self._commit_path(number), json.dumps(commit))
         return True
+
+    def _write(self, rows: DataFrame, levels: dict[str, int]) -> dict[str, int]:
+        """Write ``rows`` together with the levels that they fill up, and return the levels after that."""
+        level = 0
+        while list(levels.values()).count(level) >= max(self.fold_every - 1, 1):
+            level += 1
+        if level:
+            rows = rows.unionByName(self._rows([name for name, own in levels.items() if own < level]))
+            rows = self.merge(rows) if self.merge else rows
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        folder = f"attempt=a{uuid.uuid4().hex}"
+        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
+        return {name: own for name, own in levels.items() if own >= level} | {folder: level}

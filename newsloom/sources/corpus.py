@@ -33,6 +33,14 @@ def _options(file_format: str) -> dict[str, str]:
     return _OPTIONS[file_format]
 
 
+def _as_lines(texts: DataFrame, text_column: str) -> DataFrame:
+    """One line per text. Readers drop a U+FEFF that opens a file, so a text with one there gets a second."""
+    opens_file = (F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("bigint"), 33)).alias("opens")
+    lines = texts.select(F.translate(F.coalesce(text_column, F.lit("")), "\r\n", "  ").alias("line"), opens_file)
+    mark = F.when(F.col("opens") & F.col("line").startswith("\ufeff"), "\ufeff")
+    return lines.select(F.concat_ws("", mark, "line"))
+
+
 def write_corpus(corpus: DataFrame, path: str, file_format: str, text_column: str = "text") -> None:
     """Write the texts as new UTF-8 files. Plain text holds one per line, so there line breaks become spaces."""
     options = _options(file_format)
@@ -40,7 +48,7 @@ def write_corpus(corpus: DataFrame, path: str, file_format: str, text_column: st
     if file_format == "csv":
         texts = texts.withColumn(_NULL_FLAG, F.col(text_column).isNull())
     elif file_format == "text":
-        texts = texts.select(F.translate(F.coalesce(text_column, F.lit("")), "\r\n", "  "))
+        texts = _as_lines(texts, text_column)
     texts.write.save(path, file_format, **options)
 
 

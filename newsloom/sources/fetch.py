@@ -10,10 +10,11 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from string import punctuation
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
@@ -45,10 +46,21 @@ class FetchFailure(Exception):
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """GET over HTTP or HTTPS. Links come from untrusted pages, so other schemes are refused."""
+    """GET over HTTP or HTTPS. Links come from untrusted pages, so other schemes are refused.
+
+    A response of more than ``max_bytes`` fails as ``too_large``, so that an endless one cannot exhaust a worker.
+    """
 
     timeout_seconds: float = 30.0
     user_agent: str = "newsloom"
+    max_bytes: int = 16 * 2**20
+
+    def _whole_body(self, response: BinaryIO) -> bytes:
+        body = response.read(self.max_bytes + 1)
+        if len(body) > self.max_bytes:
+            raise FetchFailure("too_large")
+        # Only a read without a size notices a connection that closed early.
+        return body + response.read()
 
     def __call__(self, request: Mapping, attempt: int) -> tuple[int, bytes | None]:
         if not request["url"].lower().startswith(("http://", "https://")):
@@ -56,13 +68,18 @@ class HttpTransport:
         get = urllib.request.Request(quote(request["url"], safe=punctuation), headers={"User-Agent": self.user_agent})
         try:
             with urllib.request.urlopen(get, timeout=self.timeout_seconds) as response:
-                return response.status, response.read()
+                return response.status, self._whole_body(response)
         except urllib.error.HTTPError as error_page:
-            return error_page.code, error_page.read()
+            return error_page.code, self._whole_body(error_page)
         except urllib.error.URLError as error:
             raise FetchFailure("timeout" if isinstance(error.reason, TimeoutError) else "connection") from error
 
 
+def is_absolute(url: str) -> Column:
+    """Whether the column ``url`` holds something that can be requested as it stands."""
+    return F.col(url).rlike(r"\Ahttps?://")
+
+
 def recorded_requests(replies: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """A URL table for :func:`replay_transport`: each URL with its at most ``max_attempts`` recorded ``replies``."""
     reply = F.when(F.col("attempt").between(1, max_attempts), F.struct("attempt", "status", "error", "body"))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections import deque
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -39,11 +40,34 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return save(frame, scratch_folder(frame.sparkSession, label))
 
 
-def materialize_measured(frame: DataFrame, label: str, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """Like :func:`materialize`, also returning whole-table aggregates taken during the same pass."""
+def _save_measured(frame: DataFrame, path: str, aggregates: dict[str, Column]) -> tuple[DataFrame, dict]:
+    if not aggregates:
+        return save(frame, path), {}
     observation = Observation()
     observed = frame.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
-    return materialize(observed, label), observation.get
+    return save(observed, path), observation.get
+
+
+def materialize_measured(frame: DataFrame, label: str, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`materialize`, also returning whole-table aggregates taken during the same pass."""
+    return _save_measured(frame, scratch_folder(frame.sparkSession, label), aggregates)
+
+
+class Steps:
+    """The tables of an iterative job. Only the latest ``keep`` stay, so scratch space does not grow with the steps."""
+
+    def __init__(self, label: str, keep: int = 1):
+        self._label, self._keep, self._written = label, keep, deque()
+
+    def write(self, frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+        """Like :func:`materialize_measured`. Frames over this object's older tables must not be used afterwards."""
+        path = scratch_folder(frame.sparkSession, self._label)
+        result = _save_measured(frame, path, aggregates)
+        self._written.append(path)
+        if len(self._written) > self._keep:
+            filesystem, location = _locate(frame.sparkSession, self._written.popleft())
+            filesystem.delete(location, True)
+        return result
 
 
 @contextmanager
@@ -87,3 +111,33 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which appears atomically on file systems and object stores alike."""
     filesystem, location = _locate(spark, path)
     filesystem.create(location, False).close()
+
+
+def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` fill a hidden sibling of the unused ``path`` and rename it, so that readers see all or nothing.
+
+    That holds for a file on any storage, and for a folder where renames are atomic, as on HDFS.
+    """
+    hidden = f"{path.rpartition('/')[0]}/_unfinished-{uuid.uuid4().hex}"
+    write(hidden)
+    (filesystem, source), (_, target) = _locate(spark, hidden), _locate(spark, path)
+    if filesystem.exists(target) or not filesystem.rename(source, target):
+        raise OSError(f"could not publish {path}; is another writer at work?")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole."""
+
+    def write(hidden: str) -> None:
+        filesystem, location = _locate(spark, hidden)
+        with closing(filesystem.create(location, False)) as stream:
+            stream.write(text.encode())
+
+    publish(spark, path, write)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()

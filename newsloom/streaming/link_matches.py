@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newsloom import schemas
+from newsloom.functions.arithmetic import floor_divide
+from newsloom.operators.bloom import KeyFilter
 from newsloom.operators.links import followed_links, link_lists
 from newsloom.operators.next_fetch import next_fetches
 from newsloom.operators.pages import answered
@@ -19,8 +21,9 @@ from newsloom.storage import cached
 from newsloom.streaming.runner import UNTIL_DONE, Pace, landed_files, start
 
 # A link has the position on its index page; an article fetch has none. Times are microseconds since 1970.
-_EVENTS = "url string, at bigint, fetch_id bigint, pos int"
+_EVENTS = "url string, at bigint, fetch_id bigint, pos int, day bigint"
 _MATCHES = "url string, at bigint, fetch_id bigint, pos int, page struct<at: bigint, fetch_id: bigint>"
+_DAY = timedelta(days=1) // timedelta(microseconds=1)
 
 
 def _earliest(matches: DataFrame) -> DataFrame:
@@ -31,7 +34,7 @@ class LinkMatches:
     """Finds for each followed link the earliest answered fetch of its URL within ``max_wait``.
 
     Either side may arrive first and arbitrarily late, so a stream-stream join could never drop state. Instead
-    both sides are logged as narrow rows, and a batch rematches only the stretch of time that it touches.
+    both sides are logged as narrow rows, and a batch rematches only its own URLs around its own times.
     """
 
     def __init__(
@@ -43,18 +46,26 @@ class LinkMatches:
     ):
         self._spark, self._output_dir, self._profiles = spark, output_dir, profiles
         self._wait = max_wait // timedelta(microseconds=1)
-        self._events = BatchTable(spark, f"{output_dir}/events", _EVENTS)
+        self._events = BatchTable(spark, f"{output_dir}/events", _EVENTS, sort_by=["day"])
         self._matches = BatchTable(spark, f"{output_dir}/matches", _MATCHES, _earliest)
 
+    def _nearby(self, events: DataFrame) -> DataFrame:
+        """The logged events that share a URL with one of ``events`` and lie in its own or a neighbouring slot."""
+        slot = floor_divide("at", max(self._wait, 1))
+        touched = events.select("url", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
+        reach = F.sequence(*(floor_divide(F.col("at") + shift, _DAY) for shift in (-self._wait, self._wait)))
+        # One value per calendar day at most. The log is sorted by day, so the other days are not even read.
+        days = [day for (day,) in events.select(F.explode(reach)).distinct().collect()]
+        logged = self._events.read().where(F.col("day").isin(days)).withColumn("slot", slot)
+        return KeyFilter(touched, "url", "slot").possible(logged).join(touched, ["url", "slot"], "left_semi")
+
     def _publish(self, events: DataFrame, batch: str) -> None:
         with cached(events):
-            self._events.add(batch, events.sortWithinPartitions("at"))
-            first, last = events.agg(F.min("at"), F.max("at")).first()
-        if first is None:
-            return
-        nearby = self._events.read().where(F.col("at").between(first - self._wait, last + self._wait))
-        is_link = F.col("pos").isNotNull()
-        self._matches.add(batch, _earliest(next_fetches(nearby.where(is_link), nearby.where(~is_link), self._wait)))
+            self._events.add(batch, events.withColumn("day", floor_divide("at", _DAY)))
+            with cached(self._nearby(events).select(*events.columns)) as nearby:
+                is_link = F.col("pos").isNotNull()
+                matches = next_fetches(nearby.where(is_link), nearby.where(~is_link), self._wait)
+                self._matches.add(batch, _earliest(matches))
 
     def start(self, index_landing: str, article_landing: str, pace: Pace = UNTIL_DONE) -> StreamingQuery:
         """Start, or resume, reading the two folders of page files."""

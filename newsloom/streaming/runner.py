@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from newsloom import storage
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -26,9 +28,9 @@ UNTIL_DONE = Pace()
 
 
 def landed_files(spark: SparkSession, folder: str, schema: str, pace: Pace) -> DataFrame:
-    """The Parquet files that land in ``folder``, as a stream with a declared schema."""
+    """The Parquet files that land in or below ``folder``, as a stream with a declared schema."""
     # By default Spark ignores a file whose modification time is a week behind the newest one.
-    options = {"maxBytesPerTrigger": str(pace.max_bytes), "maxFileAge": "36500d"}
+    options = {"maxBytesPerTrigger": str(pace.max_bytes), "maxFileAge": "36500d", "recursiveFileLookup": "true"}
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
@@ -53,16 +55,27 @@ def finish_state(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
 
+def _deliver(table: DataFrame, folder: str, delivery: int, n_deliveries: int) -> None:
+    """Land one part of ``table`` under its fixed name, all files at once, unless it is there already."""
+    spark, name = table.sparkSession, f"history-{delivery + 1}-of-{n_deliveries}"
+    landed = [found for found in storage.list_names(spark, folder) if found.startswith("history-")]
+    if not all(found.endswith(f"-of-{n_deliveries}") for found in landed):
+        raise ValueError(f"{folder} was begun with another number of deliveries: {landed[0]}")
+    if name not in landed:
+        part = table.where(F.pmod(F.xxhash64(*table.columns), F.lit(n_deliveries)) == delivery)
+        storage.publish(spark, f"{folder}/{name}", part.write.parquet)
+
+
 def backfill(start_stream: Callable[..., StreamingQuery], landings: Mapping[str, DataFrame], n_deliveries: int) -> None:
     """Copy whole tables into their landing folders in ``n_deliveries`` parts, running the stream after each.
 
-    Every row lands exactly once and unchanged, in no particular order of time. ``start_stream`` is called
-    with the folders.
+    Every row lands exactly once and unchanged, in no particular order of time. A folder takes one history: called
+    again, after a stop at any point or after the end, this delivers only what is missing. ``start_stream`` is
+    called with the folders.
     """
     if n_deliveries < 1:
         raise ValueError("n_deliveries must be at least 1")
     for delivery in range(n_deliveries):
         for folder, table in landings.items():
-            part = table.where(F.pmod(F.xxhash64(*table.columns), F.lit(n_deliveries)) == delivery)
-            part.write.parquet(folder, mode="append")
+            _deliver(table, folder, delivery, n_deliveries)
         start_stream(*landings).awaitTermination()

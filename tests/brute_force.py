@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 
 Record = namedtuple("Record", "date author title type url txt")
 Link = namedtuple("Link", "host profile period index_url pos url")
+DAMAGE = ("broken_json", "bad_author", "bad_date", "null_headline")
 
 
 def words(text):
@@ -76,6 +77,8 @@ class TreeBuilder(HTMLParser):
     def handle_comment(self, data):
         self.path[-1].children.append(Node(None, []))
 
+    handle_decl = handle_pi = unknown_decl = handle_comment
+
     def handle_data(self, data):
         siblings = self.path[-1].children
         siblings.append(siblings.pop() + data if siblings and isinstance(siblings[-1], str) else data)
@@ -164,10 +167,27 @@ def _judge_meta(html, url):
     failures = {"no_paragraphs": not paragraphs(html), "paywalled": paywalled, "bad_date": not day}
     if any(failures.values()):
         return next(filter(failures.get, failures)), None
-    body = "\n".join(text for _, text, in_body in paragraphs(html) if in_body and text)
+    body = untrimmed_body(html, "meta")
     return "ok", Record(day, author, title, "Business Article", url, trim_steps(body)[1])
 
 
+def untrimmed_body(html, profile):
+    if profile == "jsonld":
+        return json_text(jsonld_object(html)[1], "articleBody")
+    return "\n".join(text for _, text, in_body in paragraphs(html) if in_body and text)
+
+
+def stored_record(row):
+    details = row.metadata or {}
+    return Record(row.date, *map(details.get, ("author", "title", "type", "url")), row.txt)
+
+
+def month_of(record):
+    """``YYYY/MM`` if the record's date is a real day."""
+    day = day_of((record.date or "").replace("-", "?").replace("/", "-"), r"\d{4}-\d\d-\d\d")
+    return day and day[:7]
+
+
 def judge(fetch, profile=None):
     """A fetch's reason and its record, if it has one."""
     if fetch.html is None:
@@ -239,6 +259,12 @@ class Tables:
             for pos, url in enumerate(followed(self.current_indexes[index_url].html, profile))
         ]
 
+    @cached_property
+    def linked_pages(self):
+        """``(fetch, listing profile, reason)`` of the pages that followed links lead to."""
+        listed_by = {(self.current_articles.get(link.url), link.profile) for link in self.links}
+        return [(page, profile, judge(page, profile)[0]) for page, profile in listed_by if page]
+
     @cached_property
     def crawled(self):
         paged = [(link, self.current_articles[link.url]) for link in self.links if link.url in self.current_articles]

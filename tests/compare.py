@@ -3,6 +3,7 @@
 import contextlib
 import io
 import math
+import re
 from datetime import datetime
 
 
@@ -31,7 +32,13 @@ def assert_rows(frame, expected, tolerance=1e-10):
     assert len(actual) == len(expected)
 
 
-def plan_of(frame):
+def plan_of(frame, mode="simple"):
     with contextlib.redirect_stdout(io.StringIO()) as printed:
-        frame.explain()
+        frame.explain(mode)
     return printed.getvalue()
+
+
+def shuffled_columns(frame):
+    """The names of the columns that each shuffle of the plan carries."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_of(frame, "formatted"))
+    return [re.findall(r"(\w+)#", columns) for columns in inputs]

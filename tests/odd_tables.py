@@ -146,6 +146,23 @@ def _http_replies():
     return [*replies, (story(0), 2, 503, None, b"x")]
 
 
+def _site_replies():
+    monthly, daily = story("archive/articles/2024/"), "https://b.example/site-map/articles/2024/"
+    cyrillic = '<META content="text/html; charset=KOI8-R" http-equiv=Content-Type>' + meta_page(title="Новости")
+    answers = {
+        monthly + "june": b"<main class=MonthPage></main>",
+        monthly + "august": f"\ufeff<main class=MonthPage>{anchors(map(story, ['both', 'é', 'dead']))}".encode("utf-16be"),
+        daily + "June/30/": anchors([*map(story, ["dead", "gone", "both", "both", "j0", "m0", "silent"]), "/x"]).encode(),
+        daily + "July/2/": None,
+        story("dead"): (cyrillic + jsonld_page("{bad")).encode("koi8-r"),
+        story("é"): jsonld_page(script(url=story("é"))).encode(),
+        story("both"): (jsonld_page(script(headline="Recorded")) + meta_page(title="Recorded")).encode(),
+        story("j0"): b"",
+    }
+    replies = [(url, 1 + n % 3, 200, None, body) for n, (url, body) in enumerate(answers.items())]
+    return [*replies, (story("gone"), 1, 500, None, meta_page().encode()), (story("m0"), 4, 200, None, b"<p>late")]
+
+
 def _stored_articles():
     days = ["2023/12/31", "2024/01/01", "2024/03/01", "2024/02/30", "No date found", None, "2024-01-01"]
     details = [
@@ -222,6 +239,7 @@ def write_odd_tables(folder):
         index_pages=_index_pages(),
         article_pages=_article_pages(),
         http_replies=_http_replies(),
+        site_replies=_site_replies(),
         stored_articles=_stored_articles(),
         reviews=[(n, *review) for n, review in enumerate([*reviews, ("test", None, 1), ("test", "novel", 0)])],
         matrix_pairs=pairs,

@@ -3,17 +3,21 @@
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from newsloom.plans import extraction, store, words
+from newsloom.operators.upsert import KeyedArticles
+from newsloom.plans import extraction, store, streams, words
+from newsloom.plans.inputs import stored_records
 from newsloom.schemas import COLLECTED_ARTICLE
 from newsloom.sources.article_store import ArticleStore, flatten
 from newsloom.sources.batch_table import BatchTable
 from tests import brute_force as model
-from tests.brute_force import answered, tree
+from tests.brute_force import DAMAGE, answered, stored_record, tree
 from tests.compare import assert_rows
+from tests.odd_tables import fetch_rows, meta_page, story, write_tables
 
-DAMAGE = ("broken_json", "bad_author", "bad_date", "null_headline")
 OUTCOMES = {"ok": "kept", **dict.fromkeys(DAMAGE, "rejected")}
 
 
@@ -31,9 +35,12 @@ def test_articles_are_returned_stored_and_quarantined(spark, data_dir, tables, t
 @pytest.mark.parametrize(
     ("job", "profile"), [(extraction.jsonld_page_outcomes, "jsonld"), (extraction.meta_page_outcomes, "meta")]
 )
-def test_every_page_has_one_outcome(spark, data_dir, tables, job, profile):
+def test_every_page_has_one_outcome(spark, data_dir, tables, tmp_path, job, profile):
     reasons = {fetch.fetch_id: model.judge(fetch)[0] for fetch in tables.article_pages if fetch.profile == profile}
-    assert_rows(job(spark, data_dir), [(key, OUTCOMES.get(why, "filtered"), why) for key, why in reasons.items()])
+    expected = [(key, OUTCOMES.get(why, "filtered"), why) for key, why in reasons.items()]
+    assert_rows(job(spark, data_dir, str(tmp_path)), expected)
+    verdicts = {(f.fetch_id, profile, f.url, reasons.get(f.fetch_id)) for f in tables.article_pages}
+    assert_rows(spark.read.parquet(f"{tmp_path}/quarantine"), [row for row in verdicts if row[-1] in DAMAGE])
 
 
 def test_page_outcomes_by_host(spark, data_dir, tables):
@@ -136,11 +143,6 @@ def test_crawled_article_top_words(spark, data_dir, tables):
     assert_rows(words.crawled_article_top_words(spark, data_dir), expected)
 
 
-def stored_record(row):
-    details = row.metadata or {}
-    return model.Record(row.date, *map(details.get, ("author", "title", "type", "url")), row.txt)
-
-
 def test_article_append_keeps_everything(spark, data_dir, tables):
     earlier = [(row.collection, *stored_record(row)) for row in tables.stored_articles]
     assert_rows(store.article_append(spark, data_dir), earlier + [(f.profile, *record) for f, record in tables.kept])
@@ -155,8 +157,36 @@ def test_article_upsert_merges_by_url_and_can_be_repeated(spark, data_dir, table
         if key not in target or fetch.fetched_at >= target[key].stored_at:
             merged[key] = "updated" if key in target else "inserted", record
     expected = [(*key, action, *record[:4], record.txt) for key, (action, record) in merged.items() if key[1]]
-    assert_rows(store.article_upsert(spark, data_dir, str(tmp_path)), expected)
     records = [*map(stored_record, ordered), *(record for _, record in tables.kept)]
-    set_aside = BatchTable(spark, f"{tmp_path}/without_url", COLLECTED_ARTICLE).read()
-    assert set_aside.count() == sum(not record.url for record in records)
-    assert_rows(store.article_upsert(spark, data_dir, str(tmp_path)).drop("action"), [r[:2] + r[3:] for r in expected])
+    for _ in range(2):
+        assert_rows(store.article_upsert(spark, data_dir, str(tmp_path)), expected)
+        set_aside = BatchTable(spark, f"{tmp_path}/without_url", COLLECTED_ARTICLE).read()
+        assert set_aside.count() == sum(not record.url for record in records)
+
+
+def test_an_upsert_of_one_key_writes_one_row(spark, odd_dir, tmp_path):
+    table, records = KeyedArticles(spark, str(tmp_path)), stored_records(spark, odd_dir)
+    table.merge("load", records, "stored_at", "record_id")
+    loaded = set(tmp_path.rglob("*.parquet"))
+    revised = records.where((F.col("collection") == "meta") & (F.col("url") == story("x"))).withColumn("txt", F.lit("new"))
+    table.merge("revision", revised, "stored_at", "record_id")
+    assert sum(pq.read_metadata(path).num_rows for path in set(tmp_path.rglob("*.parquet")) - loaded) == 1
+    changed = table.read("revision").where("action != 'kept'").select("collection", "url", "action", "txt")
+    assert_rows(changed, [("meta", story("x"), "updated", "new")])
+
+
+def test_thousands_of_unclosed_paragraphs_stop_no_job_and_cut_no_text(spark, tmp_path):
+    # Deliberately malformed pages. The paragraphs of the first two hold 2.4 GB of text each.
+    nested, marker = ("<p>" + "x" * 40) * 11_000, "<p id=MainContent></p>"
+    pages = [meta_page(nested), meta_page(marker + nested), meta_page(marker + nested[: 43 * 300]), meta_page()]
+    fetches = fetch_rows([(story(n), "meta", n, 200, html) for n, html in enumerate(pages)])[:4]
+    folder = write_tables(tmp_path, article_pages=fetches, pages=[(0, None, pages[0])])
+    texts = [(0, ""), (2, "\n".join("x" * 40 * n for n in range(300, 0, -1))), (3, "the text")]
+
+    assert_rows(extraction.articles_meta(spark, folder).select("fetch_id", "txt"), texts)
+    assert_rows(streams.incremental_ingest(spark, folder).select("txt"), [(text,) for _, text in texts])
+    outcomes = [(1, "rejected", "oversized"), *((key, "kept", "ok") for key, _ in texts)]
+    assert_rows(extraction.meta_page_outcomes(spark, folder), outcomes)
+    sizes = extraction.page_fields(spark, folder).where("fetch_id = 0 AND kind = 'p'")
+    assert_rows(sizes.select("pos", F.octet_length("value")), [(n, 40 * (11_000 - n)) for n in range(11_000)])
+    assert extraction.other_site_extraction(spark, folder).first().txt is None

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from newsloom.operators import skew, words
+from newsloom.operators import bloom, skew, words
 from newsloom.operators.ordering import number_rows, with_previous
 from newsloom.plans import crawl_reports, matrices, models
 from newsloom.plans.words import document_term_matrix
@@ -43,6 +43,22 @@ def test_salted_lookup_spreads_a_hot_key(wide):
     assert largest_share(skew.SaltedRows(rows, ["key"], 30).lookup(table)) < 0.2
 
 
+def test_a_key_above_its_even_share_is_spread_by_default(wide):
+    assert largest_share(skew.lookup(skewed(wide, 40_000, "n"), wide.range(40).toDF("key"), ["key"])) < 0.2
+
+
+@pytest.mark.parametrize("n_words", [1, bloom.FILTER_WORDS])
+def test_bloom_filtered_joins_are_exact_however_full_the_filter(wide, monkeypatch, n_words):
+    monkeypatch.setattr(bloom, "FILTER_WORDS", n_words)
+    rows, keys = skewed(wide, 500, "n"), wide.range(-90, 90, 3).select(F.col("id").cast("int").alias("key"))
+    assert_rows(bloom.with_keys(rows, keys, "key"), rows_of(rows.join(keys, "key", "left_semi")))
+    assert_rows(bloom.without_keys(rows, keys, "key"), rows_of(rows.join(keys, "key", "left_anti")))
+
+
+def test_a_bloom_filter_stops_nearly_all_other_rows(wide):
+    assert 1_000 <= bloom.KeyFilter(wide.range(1_000), "id").possible(wide.range(100_000)).count() < 1_010
+
+
 def test_grid_join_equals_a_plain_join_and_spreads_a_hot_key(wide):
     left, right = skewed(wide, 400, "l"), skewed(wide, 90, "r")
     joined = skew.grid_join(left, right, ["key"], 100)

@@ -3,18 +3,19 @@
 import time
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from newsloom.functions.markup import PageReader, Pick, Selector
 from tests.brute_force import tree
 
-PARAGRAPHS = Pick(Selector("p"), text="stripped")
+PARAGRAPHS = Pick(Selector("p"), text="runs")
 ANCHORS = Pick(Selector("a"), ("href",))
 PIECES = ["<p>", "</p>", "<P id=x>", "<p/>", "<b>", "</b>", "<nav>", "</nav >", "<br>", "</br>", "<!-- <p> -->"]
 PIECES += ["<a href='1&amp;2'>", '<A title=">" HREF="3" href=4>', "<a>", "</a>", " x ", "&lt;y&nbsp;", " < ", "\n"]
 PIECES += ["<script>'</p><p>'</script>", "<style>p>a{}</style>", "<!DOCTYPE html>", "<script/>", "<SCRIPT></script>"]
 PIECES += ["<abbr title='<a href=5>'>", "<script><a href=6></script>", "<!-- <a href=7> -->"]
+PIECES += ["<?xml version?>", "<![CDATA[z]]>", "<!-- c --!>", "é"]
 
 
 def picked(html, pick):
@@ -22,7 +23,10 @@ def picked(html, pick):
 
 
 def paragraph_texts(html):
-    return [text for (text,) in picked(html, PARAGRAPHS)]
+    paragraphs, runs = picked(html, PARAGRAPHS)
+    texts = ["".join(runs[first : first + n_runs]) for first, n_runs, _ in paragraphs]
+    assert [n_bytes for _, _, n_bytes in paragraphs] == [len(text.encode()) for text in texts]
+    return texts
 
 
 @pytest.mark.parametrize(
@@ -36,8 +40,11 @@ def paragraph_texts(html):
         ("<p>a<b", ["a<b"]),
         ("<p class=x/>a</p>", ["a"]),
         (f"<p>&#{'9' * 5000};&#00000000065;", ["\ufffdA"]),
+        ("<p>a<!-->b</p><p>c</p><!-- d -->", ["ab", "c"]),
+        ("<p>a<!--->b</p><p>c</p><!-- d -->", ["ab", "c"]),
+        ("<p>a<!-- x --!>b</p><p>c</p><!-- d -->", ["ab", "c"]),
     ],
-    ids=range(8),
+    ids=range(11),
 )
 def test_paragraph_text(html, expected):
     assert paragraph_texts(html) == expected
@@ -45,6 +52,12 @@ def test_paragraph_text(html, expected):
 
 @settings(max_examples=400, deadline=None, database=None)
 @given(st.lists(st.sampled_from(PIECES), max_size=30).map("".join))
+@example("<p> x <!DOCTYPE html> x ")
+@example("<p> x <?xml version?> x ")
+@example("<p> x <![CDATA[z]]> x ")
+@example("<p>a<!-->b</p><p>c</p><a href=1>")
+@example("<p>a<!--->b</p><p>c</p><a href=1>")
+@example("<p>a<!-- x --!>b</p><p>c</p><a href=1>")
 def test_any_tag_soup_reads_like_its_tree(html):
     links = Pick(Selector("a"), ("href",), text="raw", within=Selector("nav"))
     page = tree(html)
@@ -60,3 +73,9 @@ def test_hostile_markup_takes_linear_time(piece):
     paragraph_texts(piece * 200_000)
     picked(piece * 200_000, ANCHORS)
     assert time.perf_counter() - started < 10
+
+
+def test_nested_paragraphs_share_their_runs():
+    paragraphs, runs = picked("<p>word" * 200_000, PARAGRAPHS)
+    assert runs == ["word"] * 200_000
+    assert (paragraphs[0], paragraphs[-1]) == ((0, 200_000, 800_000), (199_999, 1, 4))

@@ -5,7 +5,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from newsloom.operators import dense, sparse
+from newsloom import storage
+from newsloom.operators import dense, dense_approx, sparse
 from newsloom.plans import matrices
 from newsloom.schemas import ENTRIES
 from tests.compare import assert_rows, rows_of
@@ -123,19 +124,31 @@ def test_approx_matrix_product(spark, data_dir, tables):
     assert all(relative_error(c, inputs[key, "a"], inputs[key, "b"]) <= 0.1 for (key,), c in estimates.items())
 
 
-def test_long_inner_dimensions_are_sampled_within_the_tolerance(spark, tmp_path):
-    random = np.random.default_rng(3)
-    inputs = [(random.integers(low, 10, (4, 2000)), random.integers(low, 10, (2000, 3))) for low in (0, -9, 9) * 4]
+def write_pairs(folder, inputs):
     sides = [(n, side, matrix.tolist()) for n, pair in enumerate(inputs) for side, matrix in zip("ab", pair)]
     rows = [(n, side, i, row) for n, side, matrix in sides for i, row in enumerate(matrix)]
-    pairs = [(n, 4, 2000, 3) for n in range(len(inputs))]
-    folder = write_tables(tmp_path, matrix_pairs=pairs, dense_rows=rows + rows[:9])
+    pairs = [(n, *a.shape, b.shape[1]) for n, (a, b) in enumerate(inputs)]
+    return write_tables(folder, matrix_pairs=pairs, dense_rows=rows + rows[:9])
+
+
+def test_long_inner_dimensions_are_sampled_and_short_ones_exact_in_one_run(spark, tmp_path):
+    random = np.random.default_rng(3)
+    sizes = [(low, 20_000) for low in (0, -9, 9) * 4] + [(-9, 1_500)]
+    inputs = [(random.integers(low, 10, (4, inner)), random.integers(low, 10, (inner, 3))) for low, inner in sizes]
+    inputs[0][0][:, 7] *= 10_000
+    folder = write_pairs(tmp_path, inputs)
     first, second = (as_arrays(matrices.approx_matrix_product(spark, folder)) for _ in range(2))
-    errors = [relative_error(first[(n,)], a, b) for n, (a, b) in enumerate(inputs)]
-    assert 0 < np.median(errors) and max(errors) <= 0.1
+    *errors, short = [relative_error(first[(n,)], a, b) for n, (a, b) in enumerate(inputs)]
+    assert max(errors) <= 0.1 and errors.count(0) <= 1 and short == 0
     assert all(np.array_equal(first[key], second[key]) for key in first)
 
 
+def test_a_sample_that_fails_its_probes_gives_way_to_the_exact_product(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dense_approx, "_OVERSAMPLING", 0.05)
+    a, b = (np.random.default_rng(4).integers(-9, 10, shape) for shape in ((260, 700), (700, 3)))
+    assert np.array_equal(as_arrays(matrices.approx_matrix_product(spark, write_pairs(tmp_path, [(a, b)])))[(0,)], a @ b)
+
+
 def test_power_iteration(spark, data_dir, tables):
     entries = [entry for entry in tables.sparse_entries if entry.side == "a" and entry.v is not None]
     x = {index: 1.0 for entry in entries for index in (entry.i, entry.j)}
@@ -150,7 +163,7 @@ def test_power_iteration(spark, data_dir, tables):
 
 def test_power_iteration_survives_the_loss_of_cached_partitions(spark, odd_dir, monkeypatch):
     undisturbed = rows_of(matrices.power_iteration(spark, odd_dir, 4))
-    write_vector, n_dropped = sparse.materialize_measured, []
+    write_vector, n_dropped = storage.Steps.write, []
 
     def write_after_loss(*arguments, **aggregates):
         cached = list(spark.sparkContext._jsc.getPersistentRDDs().values())
@@ -159,7 +172,7 @@ def test_power_iteration_survives_the_loss_of_cached_partitions(spark, odd_dir,
         n_dropped.append(len(cached))
         return write_vector(*arguments, **aggregates)
 
-    monkeypatch.setattr(sparse, "materialize_measured", write_after_loss)
+    monkeypatch.setattr(storage.Steps, "write", write_after_loss)
     assert_rows(matrices.power_iteration(spark, odd_dir, 4), undisturbed)
     assert any(n_dropped)
 
@@ -169,12 +182,24 @@ def test_power_iteration_of_a_vanishing_matrix(spark):
     assert_rows(sparse.power_iteration(matrix, 3), [(0, 0.0, 0.0), (1, 0.0, 0.0)])
 
 
+def four_components(matrix):
+    _, values, vectors = np.linalg.svd(matrix, full_matrices=False)
+    vectors = np.array([vector * np.sign(vector[np.abs(vector).argmax()]) for vector in vectors[:4]])
+    return [(n + 1, k, values[n], vectors[n, k]) for n in range(4) for k in range(16)], vectors
+
+
+@pytest.mark.parametrize("scale", [1e6, 1e9])
+def test_weak_directions_survive_beside_a_dominant_one(spark, tmp_path, scale):
+    matrix = np.random.default_rng(5).normal(size=(500, 16)) * np.linspace(3, 1, 16)
+    matrix[123] *= scale / 4
+    folder = write_tables(tmp_path, tall_rows=list(enumerate(matrix.tolist())))
+    assert_rows(matrices.matrix_low_rank(spark, folder), four_components(matrix)[0], 1e-6)
+
+
 def test_matrix_low_rank(spark, data_dir, tables, tmp_path):
     usable = [r for r in tables.tall_rows if len(r.vals or []) == 16 and np.isfinite(np.array(r.vals, float)).all()]
     matrix = np.array([row.vals for row in usable])
-    _, values, vectors = np.linalg.svd(matrix, full_matrices=False)
-    vectors = np.array([vector * np.sign(vector[np.abs(vector).argmax()]) for vector in vectors[:4]])
-    expected = [(n + 1, k, values[n], vectors[n, k]) for n in range(4) for k in range(16)]
+    expected, vectors = four_components(matrix)
     assert_rows(matrices.matrix_low_rank(spark, data_dir, output_dir=str(tmp_path)), expected, 1e-8)
     factor = dict(rows_of(spark.read.parquet(f"{tmp_path}/tall_factor")))
     assert np.allclose([factor[row.j] for row in usable], matrix @ vectors.T)

@@ -1,10 +1,11 @@
 """Properties of the physical plans that matter on large data."""
 
 from newsloom.operators.articles import assess_pages, kept
-from newsloom.operators.crawl import current_pages
-from newsloom.plans import store, words
+from newsloom.operators.crawl import linked_pages, period_listings
+from newsloom.plans import extraction, store, words
+from newsloom.plans.inputs import landed_crawl
 from newsloom.sources.tables import read_table
-from tests.compare import plan_of
+from tests.compare import plan_of, shuffled_columns
 
 
 def test_extraction_scans_once_parses_once_and_never_shuffles(spark, odd_dir):
@@ -20,9 +21,18 @@ def test_top_words_stay_in_the_jvm_and_never_sort_the_vocabulary(spark, odd_dir)
     assert all(part in plan for part in ("partial_count", "TakeOrderedAndProject", "EqualTo(split,train)"))
 
 
-def test_refetches_are_reduced_before_pages_are_shuffled(spark, odd_dir):
-    below_shuffle = plan_of(current_pages(read_table(spark, odd_dir, "article_pages"))).partition("Exchange")[2]
-    assert "WindowGroupLimit" in below_shuffle
+def test_crawls_parse_at_the_scan_and_shuffle_no_html(spark, odd_dir):
+    crawl = landed_crawl(spark, odd_dir)
+    listings = period_listings(crawl.periods, crawl.index_pages, crawl.profiles)
+    for stage in (listings, linked_pages(crawl.links, crawl.article_pages, crawl.profiles)):
+        assert shuffled_columns(stage) and not any("html" in columns for columns in shuffled_columns(stage))
+        plan = plan_of(stage)
+        assert plan.index("Partial") < plan.index("ArrowEvalPython") < plan.index("LeftSemi")
+
+
+def test_snapshots_shuffle_the_pages_once(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(extraction, "restage_by_period", lambda frame, path: frame)
+    assert len(shuffled_columns(extraction.page_snapshots(spark, odd_dir))) == 1
 
 
 def test_author_ranking_reads_no_texts(spark, odd_dir):

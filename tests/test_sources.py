@@ -7,6 +7,7 @@ import re
 import time
 import urllib.error
 import urllib.request
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -68,6 +69,8 @@ def test_http_transport_returns_error_pages_and_refuses_other_schemes(monkeypatc
     assert fetch.HttpTransport()({"url": "https://a.example/é?x=%20"}, 1) == (404, b"https://a.example/%C3%A9?x=%20")
     with pytest.raises(fetch.FetchFailure, match="bad_url"):
         fetch.HttpTransport()({"url": "file:///local/file"}, 1)
+    with pytest.raises(fetch.FetchFailure, match="too_large"):
+        fetch.HttpTransport(max_bytes=10)({"url": "https://a.example/"}, 1)
 
 
 def test_the_store_appends_and_refuses_other_schemas(spark, tmp_path):
@@ -77,6 +80,9 @@ def test_the_store_appends_and_refuses_other_schemas(spark, tmp_path):
     assert not (tmp_path / "store").exists() and store.read().isEmpty()
     store.append(batch)
     store.append(batch)
+    files = set(tmp_path.rglob("*"))
+    store.append(batch.limit(0))
+    assert set(tmp_path.rglob("*")) == files
     for wrong in (batch.drop("txt"), batch.withColumn("txt", F.lit(1)), batch.withColumn("more", F.lit(1))):
         with pytest.raises(schemas.SchemaError):
             store.append(wrong)
@@ -101,12 +107,39 @@ def test_batches_apply_once_and_are_folded(spark, tmp_path):
     names, ones = ["a", "", "b-c/d", "a", "é", "f"], spark.range(3).withColumn("n", F.lit(1).cast("bigint"))
     assert [table.add(name, ones) for name in names] == [True, True, True, False, True, True]
     assert table.batches() == ["a", "", "b-c/d", "é", "f"]
-    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 1
+    # Five batches in levels of two: one folder of four batches and one of the fifth.
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+    assert len(table.unused_folders()) == 3
     with pytest.raises(Exception, match="halfway"):
-        table.replace("g", ones.withColumn("n", F.expr("if(id < 2, n, raise_error('halfway'))")))
+        table.add("g", ones.withColumn("n", F.expr("if(id < 2, n, raise_error('halfway'))")))
     assert_rows(table.read(), [(n, 5) for n in range(3)])
 
 
+def test_appending_lists_no_history_and_leaves_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "list_names", lambda *_: pytest.fail("a batch must not list the table's history"))
+    table = BatchTable(spark, str(tmp_path), "id bigint", fold_every=3)
+    for number in range(13):
+        table.add(str(number), spark.range(number, number + 1, numPartitions=1))
+    assert not table.add("2", spark.range(5))
+    assert_rows(table.read(), [(number,) for number in range(13)])
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 3
+    with pytest.raises(schemas.SchemaError):
+        BatchTable(spark, str(tmp_path), "other string").read()
+
+
+def test_an_iterative_job_keeps_only_its_latest_tables(spark):
+    steps = storage.Steps("kept-steps", keep=2)
+    frames = [steps.write(spark.range(size))[0] for size in range(1, 5)]
+    assert len(list(Path(storage.scratch_folder(spark, "x")).parent.glob("kept-steps-*"))) == 2
+    assert [frame.count() for frame in frames[2:]] == [3, 4]
+
+
+def test_a_byte_order_mark_at_the_start_of_a_text_file_survives(spark, tmp_path):
+    texts = [("\ufefffirst",), ("\ufeffsecond",), ("third",)]
+    write_corpus(spark.createDataFrame(texts, "text string").coalesce(1), f"{tmp_path}/c", "text")
+    assert_rows(read_corpus(spark, f"{tmp_path}/c", "text"), texts)
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "json", "csv"])
 def test_a_corpus_without_its_text_column_is_refused(spark, tmp_path, file_format):
     write_corpus(spark.createDataFrame([("a b",)], "body string"), f"{tmp_path}/c", file_format, "body")
