@@ -79,6 +79,12 @@ class TreeBuilder(HTMLParser):
 
     handle_decl = handle_pi = unknown_decl = handle_comment
 
+    def parse_comment(self, start, report=True):
+        """End a comment where the HTML standard does, which not every release of html.parser follows."""
+        closers = [(self.rawdata.find(closer, start + skip), len(closer)) for closer, skip in (("-->", 2), ("--!>", 4))]
+        self.handle_comment("")
+        return min((at + length for at, length in closers if at >= 0), default=len(self.rawdata))
+
     def handle_data(self, data):
         siblings = self.path[-1].children
         siblings.append(siblings.pop() + data if siblings and isinstance(siblings[-1], str) else data)
@@ -173,7 +179,8 @@ def _judge_meta(html, url):
 
 def untrimmed_body(html, profile):
     if profile == "jsonld":
-        return json_text(jsonld_object(html)[1], "articleBody")
+        state, document = jsonld_object(html)
+        return json_text(document, "articleBody") if state == "ok" else None
     return "\n".join(text for _, text, in_body in paragraphs(html) if in_body and text)
 
 

@@ -15,7 +15,7 @@ PIECES = ["<p>", "</p>", "<P id=x>", "<p/>", "<b>", "</b>", "<nav>", "</nav >",
 PIECES += ["<a href='1&amp;2'>", '<A title=">" HREF="3" href=4>', "<a>", "</a>", " x ", "&lt;y&nbsp;", " < ", "\n"]
 PIECES += ["<script>'</p><p>'</script>", "<style>p>a{}</style>", "<!DOCTYPE html>", "<script/>", "<SCRIPT></script>"]
 PIECES += ["<abbr title='<a href=5>'>", "<script><a href=6></script>", "<!-- <a href=7> -->"]
-PIECES += ["<?xml version?>", "<![CDATA[z]]>", "<!-- c --!>", "é"]
+PIECES += ["<?xml version?>", "<![CDATA[z]]>", "<!-- c --!>", "<!-->", "<!--->", "é"]
 
 
 def picked(html, pick):
