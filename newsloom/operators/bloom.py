@@ -3,42 +3,43 @@
 from __future__ import annotations
 
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# 268 million bits: about one false hit in a hundred at 20 million keys.
-FILTER_WORDS = 2**22
-_BITS_PER_KEY = 4
+# 67 million bits and under 20 MB as a broadcast table: about one false hit in a hundred at six million keys.
+FILTER_BLOCKS = 2**17
+_WORDS_PER_BLOCK = 8
 _BIT_ADDRESS = 6
 
 
 class KeyFilter:
-    """A blocked Bloom filter over some ``columns``, held as a table of 64-bit words.
+    """A split-block Bloom filter over some ``columns``. A key sets one bit in each 64-bit word of one row.
 
-    The table never has more than ``FILTER_WORDS`` rows, however many keys there are, so it is safe to broadcast.
+    The table never has more than ``FILTER_BLOCKS`` rows, however many keys there are, so it is safe to broadcast.
     An overfull filter lets more rows through but never loses one. ``keys`` is read once for every use.
     """
 
     def __init__(self, keys: DataFrame, *columns: str):
-        hashed = F.xxhash64(*columns)
-        bits = (_one_bit(F.shiftright(hashed, _BIT_ADDRESS * n)) for n in range(_BITS_PER_KEY))
-        mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
-        slot = F.shiftrightunsigned(hashed, _BIT_ADDRESS * _BITS_PER_KEY) % FILTER_WORDS
-        self._words = F.broadcast(keys.groupBy(slot.alias("_bloom_slot")).agg(F.bit_or(mask).alias("_bloom_word")))
-        self._hit = (slot == self._words["_bloom_slot"]) & (self._words["_bloom_word"].bitwiseAND(mask) == mask)
+        hashed, one = F.xxhash64(*columns), F.lit(1).cast("bigint")
+        block = F.pmod(F.xxhash64(hashed), F.lit(FILTER_BLOCKS))
+        bits = {
+            f"_bloom_word_{n}": F.shiftright(hashed, _BIT_ADDRESS * n).bitwiseAND(2**_BIT_ADDRESS - 1).cast("int")
+            for n in range(_WORDS_PER_BLOCK)
+        }
+        words = (F.bit_or(F.call_function("shiftleft", one, bit)).alias(word) for word, bit in bits.items())
+        self._blocks = F.broadcast(keys.groupBy(block.alias("_bloom_block")).agg(*words))
+        are_set = (F.getbit(self._blocks[word], bit) == 1 for word, bit in bits.items())
+        self._hit = reduce(and_, are_set, block == self._blocks["_bloom_block"])
 
     def possible(self, rows: DataFrame) -> DataFrame:
         """All rows whose key is listed, and a few others."""
-        return rows.join(self._words, self._hit, "left_semi")
+        return rows.join(self._blocks, self._hit, "left_semi")
 
     def impossible(self, rows: DataFrame) -> DataFrame:
         """The rows that :meth:`possible` leaves out."""
-        return rows.join(self._words, self._hit, "left_anti")
-
-
-def _one_bit(address: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), address.bitwiseAND(2**_BIT_ADDRESS - 1).cast("int"))
+        return rows.join(self._blocks, self._hit, "left_anti")
 
 
 def _typed_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
