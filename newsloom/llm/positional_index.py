@@ -20,6 +20,7 @@ from newsloom.llm import texts
 from newsloom.llm.texts import Words, as_lists, offsets_of
 from newsloom.storage import scratch_folder
 
+SEGMENT_BYTES = 4 * 2**20
 # Test sets are searched in blocks of about this much text. Only one that fits a single block is broadcast.
 ITEM_BLOCK_BYTES = 2**20
 _CANDIDATES_AT_ONCE = 2**19
@@ -137,7 +138,7 @@ class PositionalIndex:
         """
         path = path or scratch_folder(docs.sparkSession, "postings")
         rows = texts.id_and_text(docs, F.monotonically_increasing_id().alias("row"))
-        postings = texts.map_chunks(rows, _invert, _POSTINGS)
+        postings = texts.map_chunks(rows, _invert, _POSTINGS, SEGMENT_BYTES)
         postings.write.option("parquet.enable.dictionary", "false").parquet(path, compression="zstd")
         return cls.load(docs.sparkSession, path)
 

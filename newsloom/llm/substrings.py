@@ -25,6 +25,8 @@ from newsloom.llm import texts
 from newsloom.llm.texts import Words, as_lists, offsets_of
 from newsloom.session import shuffle_partitions
 
+BLOCK_BYTES = 4 * 2**20
+
 _HASHES = "bucket bigint, block bigint, hashes array<bigint>"
 _ANSWERS = "block bigint, bucket bigint, repeated array<boolean>"
 _RESULT = """doc_id bigint, n_words bigint, n_removed bigint,
@@ -89,7 +91,7 @@ def _cut_out(windows: _Windows, answers: pa.Table, width: int) -> list:
     return [words.counts, words.counts - np.diff(kept_bounds), removed, pc.binary_join(kept_words, " ")]
 
 
-def remove_repeated_passages(docs: DataFrame, width: int = 50, block_bytes: int = texts.CHUNK_BYTES) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, width: int = 50, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Per input row: ``doc_id``, ``n_words``, ``n_removed``, the ``removed`` intervals and ``kept_text``.
 
     Words are the runs between ASCII blanks, case kept. A word is removed if it lies in a window of ``width`` words

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 BLANKS = " \t\n\v\f\r"
 # Text that a Python worker handles at a time. Its working arrays take about twenty times as much.
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2**20
 _RABIN_KARP_BASE = 0x9E3779B97F4A7C15
 
 
@@ -48,19 +48,23 @@ def budget_slices(costs: np.ndarray, budget: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(cuts))
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches of about ``CHUNK_BYTES`` of ``text``. No text is ever divided."""
+def text_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Batches of about ``chunk_bytes`` of ``text``. No text is ever divided."""
     for batch in batches:
-        for rows in budget_slices(pc.binary_length(batch["text"]).to_numpy(), CHUNK_BYTES):
+        for rows in budget_slices(pc.binary_length(batch["text"]).to_numpy(), chunk_bytes):
             yield batch[rows]
+    # A worker lives on into the next job, whose needs would otherwise come on top of what Arrow holds in reserve.
+    pa.default_memory_pool().release_unused()
 
 
-def map_chunks(texts: DataFrame, columns_of: Callable[[pa.RecordBatch], Sequence], ddl: str) -> DataFrame:
+def map_chunks(
+    texts: DataFrame, columns_of: Callable[[pa.RecordBatch], Sequence], ddl: str, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """Turn each chunk of ``texts`` into the columns of ``ddl``, without a shuffle."""
     schema = arrow_schema(ddl)
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, chunk_bytes):
             yield pa.record_batch(list(columns_of(chunk)), schema=schema)
 
     return texts.mapInArrow(convert, ddl)

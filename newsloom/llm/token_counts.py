@@ -13,12 +13,12 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 
-from newsloom.llm.texts import id_and_text, offsets_of, text_chunks
+from newsloom.llm.texts import CHUNK_BYTES, id_and_text, offsets_of, text_chunks
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # How these vocabularies split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_REMEMBERED_PIECES = 2**18
+_REMEMBERED_PIECES = 2**17
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -52,7 +52,7 @@ def count_tokens(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
         length_of = lru_cache(_REMEMBERED_PIECES)(lambda piece: len(encoding.encode_ordinary(piece)))
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, CHUNK_BYTES):
             pieces, bounds = _pieces(chunk["text"])
             lengths = np.fromiter(map(length_of, pieces.dictionary.to_numpy(zero_copy_only=False)), np.int64)
             n_tokens = np.diff(offsets_of(lengths[pieces.indices.to_numpy()])[bounds])

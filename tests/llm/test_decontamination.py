@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from newsloom.llm import positional_index, texts
+from newsloom.llm import positional_index
 from newsloom.llm.decontamination import contamination
 from newsloom.llm.positional_index import PositionalIndex
 from tests.compare import assert_rows
@@ -46,7 +46,7 @@ def by_scanning(rows, items, width):
 def index(spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("index") / "postings")
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(texts, "CHUNK_BYTES", 500)
+        patch.setattr(positional_index, "SEGMENT_BYTES", 500)
         PositionalIndex.build(documents(spark, ROWS), path)
     return PositionalIndex.load(spark, path)
 
