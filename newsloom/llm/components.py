@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.operators.skew import lookup
-from newsloom.storage import materialize, materialize_measured
+from newsloom.storage import Steps
 
 
-def _neighbourhoods(edges: DataFrame) -> tuple[DataFrame, bool]:
+def _neighbourhoods(edges: DataFrame, steps: Steps) -> tuple[DataFrame, bool]:
     """The ``lowest`` of each node and its neighbours, and whether the graph already consists of stars."""
     ends = edges.select(F.explode(F.array("node", "parent")).alias("node"), "parent")
     lowest = ends.groupBy("node").agg(F.min("parent").alias("lowest"), F.count("*").alias("degree"))
     tangled = F.count_if((F.col("lowest") < F.col("node")) & (F.col("degree") > 1))
-    lowest, found = materialize_measured(lowest, "neighbourhoods", tangled=tangled)
+    lowest, found = steps.write(lowest, tangled=tangled)
     return lowest, not found["tangled"]
 
 
@@ -39,9 +39,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent"))
     edges = edges.where(F.col("node") != F.col("parent"))
+    steps = Steps("stars", keep=2)
     while True:
-        edges = materialize(edges.distinct(), "edges")
-        neighbourhoods, settled = _neighbourhoods(edges)
+        edges, _ = steps.write(edges.distinct())
+        neighbourhoods, settled = _neighbourhoods(edges, steps)
         if settled:
             return edges.withColumnRenamed("parent", "root")
         edges = _small_star(_large_star(edges, neighbourhoods))

@@ -7,11 +7,13 @@ at once. The few that stay are compared in bounded tiles, which return only link
 
 from __future__ import annotations
 
+import io
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import feather
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +21,14 @@ from newsloom.llm.components import connected_components, relabel
 from newsloom.llm.texts import offsets_of
 from newsloom.operators.bloom import KeyFilter
 from newsloom.operators.skew import lookup
+from newsloom.session import shuffle_partitions
 from newsloom.storage import materialize
 
 TILE_SHINGLES = 2**17
 # What a document weighs beyond its shingles, so that a tile of tiny documents is not too many of them.
 _DOCUMENT_WEIGHT = 64
+_PACKED_TILES = "cluster bigint, tile bigint, n_partners bigint, documents binary"
+_CELL = ("cluster", "low", "high")
 
 
 def _shared_prefixes(documents: DataFrame, threshold: Fraction) -> DataFrame:
@@ -56,8 +61,8 @@ def _suspects(documents: DataFrame, threshold: Fraction) -> DataFrame:
     return materialize(suspects.distinct(), "suspects")
 
 
-def _cells(suspects: DataFrame, tile_shingles: int) -> DataFrame:
-    """Send each suspect to the pairs of tiles (``low``, ``high``) that its ``tile`` takes part in.
+def _placed(suspects: DataFrame, tile_shingles: int) -> DataFrame:
+    """Each suspect's ``tile``, which is to be compared with the first ``n_partners`` tiles of its cluster.
 
     A cluster's largest component gets the last tiles, and those are never paired with each other. A huge group
     of near copies is therefore compared only with its few stragglers.
@@ -71,37 +76,48 @@ def _cells(suspects: DataFrame, tile_shingles: int) -> DataFrame:
     in_largest, draw = F.col("component") == F.col("largest"), F.xxhash64("doc_id")
     tile = F.when(in_largest, F.col("n_other") + F.pmod(draw, "n_largest")).otherwise(F.pmod(draw, "n_other"))
     n_partners = F.col("n_other") + F.when(in_largest, 0).otherwise(F.col("n_largest"))
-    partner = F.explode(F.sequence(F.lit(0), n_partners - 1))
-    placed = lookup(suspects, layout, ["cluster"]).select(
-        "doc_id", "version", "cluster", tile.alias("tile"), partner.alias("partner")
+    return lookup(suspects, layout, ["cluster"]).select(
+        "doc_id", "version", "cluster", tile.alias("tile"), n_partners.alias("n_partners")
     )
-    return placed.withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
+
+
+def _pack(tile: pa.Table) -> pa.Table:
+    """A tile as one row. Its sets are much alike, so compressing them together makes it cheap to send around."""
+    packed = io.BytesIO()
+    feather.write_feather(tile.select(["component", "shingles"]).combine_chunks(), packed, compression="zstd")
+    return tile.select(["cluster", "tile", "n_partners"])[:1].append_column("documents", [[packed.getvalue()]])
 
 
 def _joining_links(cell: pa.Table, threshold: Fraction) -> pa.Table:
-    """Compare the full sets of a cell's two tiles. Returns at most one link per component of the cell."""
-    sizes = pc.list_value_length(cell["shingles"]).to_numpy().astype(np.int64)
-    distinct, codes = np.unique(pc.list_flatten(cell["shingles"]).to_numpy(), return_inverse=True)
-    offsets, labels = offsets_of(sizes), cell["component"].to_numpy().copy()
-    is_low, is_high = (pc.equal(cell["tile"], cell[side]).to_numpy() for side in ("low", "high"))
-    high_codes, high_starts = codes[np.repeat(is_high, sizes)], offsets_of(sizes[is_high])[:-1]
-    for row in np.flatnonzero(is_low):
+    """Compare the full sets of two packed tiles, or of one with itself. Returns at most one link per component."""
+    tiles = [feather.read_table(io.BytesIO(packed), use_threads=False) for packed in cell["documents"].to_pylist()]
+    documents = pa.concat_tables(tiles)
+    sizes = pc.list_value_length(documents["shingles"]).to_numpy().astype(np.int64)
+    distinct, codes = np.unique(pc.list_flatten(documents["shingles"]).to_numpy(), return_inverse=True)
+    offsets, labels = offsets_of(sizes), documents["component"].to_numpy().copy()
+    for row in range(len(tiles[0])):
+        first = max(row + 1, len(documents) - len(tiles[-1]))
         held = np.zeros(len(distinct), np.uint8)
         held[codes[offsets[row] : offsets[row + 1]]] = 1
-        common = np.add.reduceat(held[high_codes], high_starts, dtype=np.int64)
-        linked = threshold.denominator * common >= threshold.numerator * (sizes[row] + sizes[is_high] - common)
-        merged = np.append(labels[is_high][linked], labels[row])
+        common = np.add.reduceat(held[codes[offsets[first] :]], offsets[first:-1] - offsets[first], dtype=np.int64)
+        linked = threshold.denominator * common >= threshold.numerator * (sizes[row] + sizes[first:] - common)
+        merged = np.append(labels[first:][linked], labels[row])
         labels[np.isin(labels, merged)] = merged.min()
-    links = pa.table({"component": cell["component"], "joins": labels})
+    links = pa.table({"component": documents["component"], "joins": labels})
     return links.filter(pc.field("component") != pc.field("joins")).group_by(links.column_names).aggregate([])
 
 
 def links_between_components(documents: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
     """Enough links to connect all components of ``documents`` (``doc_id, component, shingles``) that are linked."""
     documents = documents.withColumn("version", F.xxhash64("shingles"))
-    cells = _cells(_suspects(documents, threshold), tile_shingles).join(documents, ["doc_id", "version"])
+    placed = _placed(_suspects(documents, threshold), tile_shingles).join(documents, ["doc_id", "version"])
+    tiles = placed.groupBy("cluster", "tile").applyInArrow(_pack, _PACKED_TILES)
+    cells = tiles.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1))).select(
+        "cluster", F.least("tile", "partner").alias("low"), F.greatest("tile", "partner").alias("high"), "documents"
+    )
 
     def compare(cell: pa.Table) -> pa.Table:
         return _joining_links(cell, threshold)
 
-    return cells.groupBy("cluster", "low", "high").applyInArrow(compare, "component bigint, joins bigint")
+    spread = cells.repartition(shuffle_partitions(documents.sparkSession), *_CELL)
+    return spread.groupBy(*_CELL).applyInArrow(compare, "component bigint, joins bigint")

@@ -49,7 +49,7 @@ def _bucket_members(representatives: DataFrame) -> DataFrame:
 
 def _links_to_leaders(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     pairs = members.where(F.col("doc_id") != F.col("leader")).select("doc_id", "leader").distinct()
-    leaders = sets.select(F.col("doc_id").alias("leader"), F.col("shingles").alias("leader_shingles"))
+    leaders = KeyFilter(members, "leader").possible(sets.toDF("leader", "leader_shingles"))
     compared = SaltedRows(pairs, ["leader"], _COMPARISONS_PER_TASK).lookup(leaders).join(sets, "doc_id")
     common = F.size(F.array_intersect("shingles", "leader_shingles")).cast("bigint")
     total = F.size("shingles").cast("bigint") + F.size("leader_shingles")
@@ -93,9 +93,10 @@ def near_duplicate_components(
     links = _links_to_leaders(members, sets, exact).union(_links_to_representatives(linkable, representatives))
     roots = connected_components(links)
 
-    unsettled = materialize(_unsettled(members, roots).join(sets, "doc_id"), "unsettled")
+    unsettled = materialize(_unsettled(members, roots), "unsettled")
     if not unsettled.isEmpty():
-        merges = connected_components(links_between_components(unsettled, exact, tile_shingles))
+        documents = materialize(KeyFilter(unsettled, "doc_id").possible(sets).join(unsettled, "doc_id"), "mixed")
+        merges = connected_components(links_between_components(documents, exact, tile_shingles))
         roots = relabel(roots, "root", merges).union(merges)
 
     component = F.coalesce("root", "doc_id")
