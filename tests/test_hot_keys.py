@@ -47,9 +47,9 @@ def test_a_key_above_its_even_share_is_spread_by_default(wide):
     assert largest_share(skew.lookup(skewed(wide, 40_000, "n"), wide.range(40).toDF("key"), ["key"])) < 0.2
 
 
-@pytest.mark.parametrize("n_words", [1, bloom.FILTER_WORDS])
+@pytest.mark.parametrize("n_words", [1, bloom.FILTER_BLOCKS])
 def test_bloom_filtered_joins_are_exact_however_full_the_filter(wide, monkeypatch, n_words):
-    monkeypatch.setattr(bloom, "FILTER_WORDS", n_words)
+    monkeypatch.setattr(bloom, "FILTER_BLOCKS", n_words)
     rows, keys = skewed(wide, 500, "n"), wide.range(-90, 90, 3).select(F.col("id").cast("int").alias("key"))
     assert_rows(bloom.with_keys(rows, keys, "key"), rows_of(rows.join(keys, "key", "left_semi")))
     assert_rows(bloom.without_keys(rows, keys, "key"), rows_of(rows.join(keys, "key", "left_anti")))
