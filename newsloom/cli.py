@@ -6,6 +6,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,20 +18,20 @@ _JOB_MODULES = (crawls, crawl_reports, extraction, store, words, models, matrice
 _CONVERTERS = {"str": str, "int": int, "float": float, "date": date.fromisoformat, "datetime": datetime.fromisoformat}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All ready-to-run jobs by name."""
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """The ready-to-run jobs of ``modules`` by name."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="newsloom", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder of input tables")
@@ -43,10 +44,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
     """Parse the command line, run the job and deliver its result."""
-    options = vars(_parser().parse_args(arguments))
-    job, result_path = jobs()[options.pop("job")], options.pop("result")
+    options = vars(_parser(modules).parse_args(arguments))
+    job, result_path = jobs(modules)[options.pop("job")], options.pop("result")
     spark = build_session(options.pop("local_cores"))
     result = job(spark, **options)
     if result_path:

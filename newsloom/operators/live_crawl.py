@@ -52,7 +52,8 @@ def crawl_live(
     spark = periods.sparkSession
     journal = CrawlJournal(spark, path)
     journal.commit(deliver=deliver)
-    index_log, article_log = (BatchTable(spark, f"{path}/fetched/{kind}", schemas.FETCHES) for kind in ("index", "article"))
+    index_log = BatchTable(spark, f"{path}/fetched/index", schemas.FETCHES)
+    article_log = BatchTable(spark, f"{path}/fetched/article", schemas.FETCHES)
     wave_start = F.col("period") if wave == "day" else F.trunc("period", wave)
     unseen = materialize(journal.unseen(periods), "periods")
     for (start,) in sorted(unseen.select(wave_start).distinct().collect()):
@@ -82,8 +83,8 @@ def backfill(crawl: Crawl, fetcher: PageFetcher, output_dir: str) -> DataFrame:
     as ``recovered`` says. New pages go to a folder of their own under ``fetched``; landed ones are not touched.
     """
     fetched = f"{output_dir}/fetched/{uuid.uuid4().hex}"
-    gaps = crawl.periods.join(crawl.gaps().hint("merge"), "index_url", "left_semi").withColumnRenamed("index_url", "url")
-    new_indexes = _new_pages(gaps, fetcher, table_path(fetched, "index_pages"))
+    gaps = crawl.periods.join(crawl.gaps().hint("merge"), "index_url", "left_semi")
+    new_indexes = _new_pages(gaps.withColumnRenamed("index_url", "url"), fetcher, table_path(fetched, "index_pages"))
     crawl = replace(crawl, index_pages=_superseded_by(crawl.index_pages, new_indexes))
     queue = _first_listings(crawl.links).join(crawl.refetch_queue().hint("merge"), "url", "left_semi")
     new_articles = _new_pages(queue, fetcher, table_path(fetched, "article_pages"))

@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsloom.session import shuffle_partitions
 from newsloom.storage import materialize
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
@@ -18,14 +19,22 @@ _POSITION_BITS = 33
 def top_per_group(frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, or of the table without groups, with their ``rank`` from 1.
 
-    For ``k`` up to 1,000, Spark also applies the limit before the shuffle, so a task sends on ``k`` rows per group.
+    No task gets a whole group. Spark applies a small ``k`` before the shuffle, so a task sends on ``k`` rows per
+    group; for a larger one, the groups are first cut down in salted pieces.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+
+    def first_rows(rows: DataFrame, *keys: Column | str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+
+    spark = frame.sparkSession
     if not groups:
         frame = frame.orderBy(*order).limit(k)
-    rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-    return frame.withColumn("rank", rank).where(F.col("rank") <= k)
+    elif k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        frame = first_rows(frame, *groups, F.pmod(F.xxhash64("*"), F.lit(shuffle_partitions(spark))))
+    return first_rows(frame, *groups)
 
 
 def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str] = FETCH_ORDER) -> DataFrame:

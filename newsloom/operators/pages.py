@@ -89,7 +89,8 @@ def paragraph_rows(pages: DataFrame, start_marker: str) -> DataFrame:
     parsed = once_per_fetch(parse(pages, paragraphs=PARAGRAPHS))
     marked = F.posexplode(mark_body(F.col("page.paragraphs"), start_marker)).alias("pos", "paragraph")
     text = paragraph_text(F.col("runs"), F.col("paragraph")).alias("text")
-    return parsed.select("fetch_id", "page.paragraphs.runs", marked).select("fetch_id", "pos", text, "paragraph.in_body")
+    paragraphs = parsed.select("fetch_id", "page.paragraphs.runs", marked)
+    return paragraphs.select("fetch_id", "pos", text, "paragraph.in_body")
 
 
 def element_rows(pages: DataFrame) -> DataFrame:

@@ -42,7 +42,8 @@ class CrawlJournal:
     def _waiting(self, run: str) -> list[date]:
         """The periods of a run that are not committed yet. Commits go in order, so bisection finds the first."""
         days = list(map(date.fromisoformat, storage.read_text(self._spark, f"{run}/days").split()))
-        return days[bisect_left(days, True, key=lambda day: not storage.exists(self._spark, f"{run}/committed/{day}")) :]
+        n_done = bisect_left(days, True, key=lambda day: not storage.exists(self._spark, f"{run}/committed/{day}"))
+        return days[n_done:]
 
     def _written(self, run: str, table: str) -> DataFrame:
         rows = self._spark.read.schema(_TABLES[table]).parquet(f"{run}/{table}")

@@ -87,8 +87,8 @@ def entries_to_matrix(spark: SparkSession, data_dir: str, entries_path: str | No
     entries = spark.read.parquet(entries_path) if entries_path else matrix_to_entries(spark, data_dir)
     entries = schemas.conform(entries, f"pair_id bigint, side string, {schemas.ENTRIES}", "matrix entries")
     pairs = read_table(spark, data_dir, "matrix_pairs")
-    tiles = {side: dense.entries_to_tiles(sparse.cells(entries.where(F.col("side") == side), "pair_id")) for side in "ab"}
-    rebuilt = {side: dense.tiles_to_rows(tiles[side], _shapes(pairs, side)) for side in tiles}
+    cells = {side: sparse.cells(entries.where(F.col("side") == side), "pair_id") for side in "ab"}
+    rebuilt = {side: dense.tiles_to_rows(dense.entries_to_tiles(cells[side]), _shapes(pairs, side)) for side in cells}
     return _by_side(rebuilt).select("pair_id", "side", "i", "vals")
 
 

@@ -35,7 +35,8 @@ def _options(file_format: str) -> dict[str, str]:
 
 def _as_lines(texts: DataFrame, text_column: str) -> DataFrame:
     """One line per text. Readers drop a U+FEFF that opens a file, so a text with one there gets a second."""
-    opens_file = (F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("bigint"), 33)).alias("opens")
+    first_id = F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    opens_file = (F.monotonically_increasing_id() == first_id).alias("opens")
     lines = texts.select(F.translate(F.coalesce(text_column, F.lit("")), "\r\n", "  ").alias("line"), opens_file)
     mark = F.when(F.col("opens") & F.col("line").startswith("\ufeff"), "\ufeff")
     return lines.select(F.concat_ws("", mark, "line"))

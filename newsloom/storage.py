@@ -7,21 +7,23 @@ import uuid
 from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from newsloom.session import is_local
 
 
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="newsloom-")
+
+
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not is_local(spark):
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not (root or is_local(spark)):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="newsloom-"))
-    return context.getCheckpointDir()
+    return (root or _local_root()).rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsloom.operators import bloom, skew, words
-from newsloom.operators.ordering import number_rows, with_previous
+from newsloom.operators.ordering import number_rows, top_per_group, with_previous
 from newsloom.plans import crawl_reports, matrices, models
 from newsloom.plans.words import document_term_matrix
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, rows_of, shuffled_columns
 
 
 @pytest.fixture
@@ -96,3 +96,10 @@ def test_words_beyond_the_broadcast_list_count_too(spark, odd_dir, monkeypatch,
     plain = sorted(rows_of(job(spark, odd_dir)))
     monkeypatch.setattr(words, "COMMON_WORDS", 2)
     assert sorted(rows_of(job(spark, odd_dir))) == plain
+
+
+def test_a_long_top_list_is_cut_down_in_salted_pieces_first(wide):
+    rows = wide.range(30_000).withColumn("hot", F.col("id") >= 10)
+    top = top_per_group(rows, ["hot"], [F.desc("id")], 1_500)
+    assert_rows(top, [(n, n >= 10, (30_000 if n >= 10 else 10) - n) for n in [*range(10), *range(28_500, 30_000)]])
+    assert len(shuffled_columns(top_per_group(rows, ["hot"], [F.desc("id")], 1_500))) == 2
