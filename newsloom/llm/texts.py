@@ -58,10 +58,10 @@ def text_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator
 
 
 def map_chunks(
-    texts: DataFrame, columns_of: Callable[[pa.RecordBatch], Sequence], ddl: str, chunk_bytes: int = CHUNK_BYTES
+    texts: DataFrame, columns_of: Callable[[pa.RecordBatch], Sequence], ddl: str, chunk_bytes: int | None = None
 ) -> DataFrame:
     """Turn each chunk of ``texts`` into the columns of ``ddl``, without a shuffle."""
-    schema = arrow_schema(ddl)
+    schema, chunk_bytes = arrow_schema(ddl), chunk_bytes or CHUNK_BYTES
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, chunk_bytes):
