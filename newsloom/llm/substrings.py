@@ -13,12 +13,13 @@ window is taken for another therefore stays near 1e-13 at any size.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from newsloom.llm import texts
@@ -26,9 +27,10 @@ from newsloom.llm.texts import Words, as_lists, offsets_of
 from newsloom.session import shuffle_partitions
 
 BLOCK_BYTES = 4 * 2**20
+_BLOCKS_PER_TASK = 4
 
-_HASHES = "bucket bigint, block bigint, hashes array<bigint>"
-_ANSWERS = "block bigint, bucket bigint, repeated array<boolean>"
+_HASHES = "bucket int, block int, hashes array<bigint>"
+_ANSWERS = "block int, bucket int, repeated array<boolean>"
 _RESULT = """doc_id bigint, n_words bigint, n_removed bigint,
     removed array<struct<start_word: bigint, end_word: bigint>>, kept_text string"""
 
@@ -104,9 +106,9 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, block_bytes: int
     """
     if width < 1:
         raise ValueError("a window needs at least one word")
-    n_blocks = texts.text_bytes(docs) // block_bytes + 1
-    # Enough groups for every task to get a few, so that small inputs are spread evenly too.
-    n_blocks = n_buckets = max(n_blocks, 2 * shuffle_partitions(docs.sparkSession))
+    least_blocks = texts.text_bytes(docs) // block_bytes + 1
+    n_tasks = max(shuffle_partitions(docs.sparkSession), math.ceil(least_blocks / _BLOCKS_PER_TASK))
+    n_blocks = n_buckets = n_tasks * math.ceil(least_blocks / n_tasks)
     hash_schema, answer_schema, result_schema = map(texts.arrow_schema, (_HASHES, _ANSWERS, _RESULT))
 
     def send(block: pa.Table) -> pa.Table:
@@ -120,9 +122,13 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, block_bytes: int
         columns = _cut_out(_Windows.of(block, width, n_buckets), answers, width)
         return pa.table([block["doc_id"], *columns], schema=result_schema)
 
-    def blocks():
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
-        return texts.id_and_text(docs).withColumn("block", block).groupBy("block")
+    def dealt(rows: DataFrame, group: str) -> GroupedData:
+        """Groups go to tasks in turn. By hash, some tasks would get several times their share."""
+        return rows.repartitionById(n_tasks, group).groupBy(group)
 
-    flags = blocks().applyInArrow(send, _HASHES).groupBy("bucket").applyInArrow(count, _ANSWERS)
-    return blocks().cogroup(flags.groupBy("block")).applyInArrow(cut, _RESULT)
+    def blocks() -> GroupedData:
+        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
+        return dealt(texts.id_and_text(docs).withColumn("block", block), "block")
+
+    flags = dealt(blocks().applyInArrow(send, _HASHES), "bucket").applyInArrow(count, _ANSWERS)
+    return blocks().cogroup(dealt(flags, "block")).applyInArrow(cut, _RESULT)
