@@ -15,7 +15,7 @@ import numpy as np
 NO_SCORE = np.iinfo(np.int64).min
 # The covering radius shrinks by this factor from one level to the next.
 _BASE = 1.3
-# Bounds are floats. They are widened by this share of the largest possible score, so that rounding prunes nothing.
+# Bounds are floats. They are widened by this share of the largest squared norm, so that rounding prunes nothing.
 _SLACK = 1e-9
 
 
@@ -26,6 +26,7 @@ class Node:
     centre: int
     rows: np.ndarray
     radius: float
+    largest_norm: float
     children: list[Node] = field(default_factory=list)
 
 
@@ -45,7 +46,8 @@ class CoverTree:
                 pending += node.children
 
     def _node(self, centre: int, rows: np.ndarray) -> Node:
-        return Node(centre, rows, float(np.linalg.norm(self.points[rows] - self.points[centre], axis=1).max()))
+        radius = np.linalg.norm(self.points[rows] - self.points[centre], axis=1).max()
+        return Node(centre, rows, float(radius), float(self.norms[rows].max()))
 
     def _cover(self, node: Node) -> list[Node]:
         """Balls of the next scale around separated centres, the node's own centre first.
@@ -81,7 +83,8 @@ class DualSearch:
 
     def __init__(self, queries: CoverTree, data: CoverTree, k: int, skip_own_id: bool):
         self._queries, self._data, self._skip_own_id = queries, data, skip_own_id
-        self._largest_score = queries.norms.max() * data.norms.max()
+        self._largest_score = queries.root.largest_norm * data.root.largest_norm
+        self._slack = _SLACK * max(queries.root.largest_norm, data.root.largest_norm) ** 2
         self.scores = np.full((len(queries.ids), k), NO_SCORE)
         self.ids = np.zeros_like(self.scores)
         self.n_scored = 0
@@ -101,11 +104,17 @@ class DualSearch:
                 heapq.heappush(pending, (-self._bound(*pair), next(arrival), *pair))
 
     def _bound(self, asked: Node, held: Node) -> float:
-        """No query of ``asked`` scores more than this with a vector of ``held``."""
+        """No query of ``asked`` scores more than this with a vector of ``held``.
+
+        A score can exceed that of the centres only by what the radii allow. It is also half of the two squared norms
+        less the squared distance, which is at least the gap between the balls; that is tighter for unit vectors.
+        """
         own_norm, other_norm = self._queries.norms[asked.centre], self._data.norms[held.centre]
-        spread = asked.radius * other_norm + held.radius * own_norm + asked.radius * held.radius
-        centre_score = self._queries.points[asked.centre] @ self._data.points[held.centre]
-        return centre_score + spread + _SLACK * self._largest_score
+        own, other = self._queries.points[asked.centre], self._data.points[held.centre]
+        by_centres = own @ other + asked.radius * other_norm + held.radius * own_norm + asked.radius * held.radius
+        gap = max(np.linalg.norm(own - other) - asked.radius - held.radius, 0)
+        by_gap = (asked.largest_norm**2 + held.largest_norm**2 - gap**2) / 2
+        return min(by_centres, by_gap) + self._slack
 
     def _score(self, asked: np.ndarray, held: np.ndarray) -> None:
         self.n_scored += len(asked) * len(held)

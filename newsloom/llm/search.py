@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from newsloom.llm.cover_tree import NO_SCORE, CoverTree, DualSearch
@@ -69,12 +69,15 @@ def top_inner_products(
         raise ValueError("k must be at least 1")
     counts = {"query_block": queries.count(), "shard": data.count()}
     n_blocks = {axis: max(1, math.ceil(count / block_rows)) for axis, count in counts.items()}
+    n_tasks = min(shuffle_partitions(data.sparkSession), math.prod(n_blocks.values()))
+    # Cells go to tasks in turn. By hash, some tasks would get several and others none.
+    task = ((F.col("query_block").cast("bigint") * n_blocks["shard"] + F.col("shard")) % n_tasks).cast("int")
 
-    def cells(side: DataFrame, own: str, other: str):
+    def cells(side: DataFrame, own: str, other: str) -> GroupedData:
         block = F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks[own])).cast("int").alias(own)
         partners = F.explode(F.sequence(F.lit(0), F.lit(n_blocks[other] - 1))).alias(other)
-        placed = side.select("vec_id", "vector", block, partners)
-        return placed.repartition(shuffle_partitions(side.sparkSession), *n_blocks).groupBy(*n_blocks)
+        placed = side.select("vec_id", "vector", block, partners).withColumn("task", task)
+        return placed.repartitionById(n_tasks, "task").groupBy("task", *n_blocks)
 
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
         return _search_cell(asked, held, k, leaf_size, skip_own_id)
