@@ -151,8 +151,12 @@ def _site_replies():
     cyrillic = '<META content="text/html; charset=KOI8-R" http-equiv=Content-Type>' + meta_page(title="Новости")
     answers = {
         monthly + "june": b"<main class=MonthPage></main>",
-        monthly + "august": f"\ufeff<main class=MonthPage>{anchors(map(story, ['both', 'é', 'dead']))}".encode("utf-16be"),
-        daily + "June/30/": anchors([*map(story, ["dead", "gone", "both", "both", "j0", "m0", "silent"]), "/x"]).encode(),
+        monthly + "august": (
+            f"\ufeff<main class=MonthPage>{anchors(map(story, ['both', 'é', 'dead']))}".encode("utf-16be")
+        ),
+        daily + "June/30/": (
+            anchors([*map(story, ["dead", "gone", "both", "both", "j0", "m0", "silent"]), "/x"]).encode()
+        ),
         daily + "July/2/": None,
         story("dead"): (cyrillic + jsonld_page("{bad")).encode("koi8-r"),
         story("é"): jsonld_page(script(url=story("é"))).encode(),

@@ -168,7 +168,8 @@ def test_an_upsert_of_one_key_writes_one_row(spark, odd_dir, tmp_path):
     table, records = KeyedArticles(spark, str(tmp_path)), stored_records(spark, odd_dir)
     table.merge("load", records, "stored_at", "record_id")
     loaded = set(tmp_path.rglob("*.parquet"))
-    revised = records.where((F.col("collection") == "meta") & (F.col("url") == story("x"))).withColumn("txt", F.lit("new"))
+    revised = records.where((F.col("collection") == "meta") & (F.col("url") == story("x")))
+    revised = revised.withColumn("txt", F.lit("new"))
     table.merge("revision", revised, "stored_at", "record_id")
     assert sum(pq.read_metadata(path).num_rows for path in set(tmp_path.rglob("*.parquet")) - loaded) == 1
     changed = table.read("revision").where("action != 'kept'").select("collection", "url", "action", "txt")

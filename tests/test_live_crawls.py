@@ -77,7 +77,8 @@ def test_a_recorded_crawl(spark, data_dir, tables):
 
 def test_a_restart_requests_nothing_twice_and_stores_nothing_twice(spark, odd_dir, tmp_path, monkeypatch):
     tables, log, database = Tables(odd_dir), tmp_path / "requests", tmp_path / "database"
-    answers, create_marker = {url: (p.status, p.body) for url, p in recorded_pages(tables).items()}, storage.create_marker
+    answers = {url: (page.status, page.body) for url, page in recorded_pages(tables).items()}
+    create_marker = storage.create_marker
 
     def transport(request, attempt):
         with log.open("a") as requests:
@@ -108,7 +109,7 @@ def test_a_restart_requests_nothing_twice_and_stores_nothing_twice(spark, odd_di
 def test_a_backfill_fetches_only_holes_and_stores_what_it_recovers(spark, data_dir, tables, tmp_path):
     good = {url: page for url, page in recorded_pages(tables).items() if page.status < 400 and page.body is not None}
     indexes, articles = tables.current_indexes, tables.current_articles
-    gaps = {url for _, profile, _, url in tables.periods if url not in indexes or not listed(indexes[url].html, profile)}
+    gaps = {url for _, kind, _, url in tables.periods if url not in indexes or not listed(indexes[url].html, kind)}
     index_pages = [*tables.index_pages, *(good[url] for url in gaps & good.keys())]
     linked = {link.url for link in with_pages(tables, index_pages, []).links}
     holes = {url for url in linked if url not in articles or (articles[url].status or 0) >= 400}

@@ -146,7 +146,8 @@ def test_long_inner_dimensions_are_sampled_and_short_ones_exact_in_one_run(spark
 def test_a_sample_that_fails_its_probes_gives_way_to_the_exact_product(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(dense_approx, "_OVERSAMPLING", 0.05)
     a, b = (np.random.default_rng(4).integers(-9, 10, shape) for shape in ((260, 700), (700, 3)))
-    assert np.array_equal(as_arrays(matrices.approx_matrix_product(spark, write_pairs(tmp_path, [(a, b)])))[(0,)], a @ b)
+    product = matrices.approx_matrix_product(spark, write_pairs(tmp_path, [(a, b)]))
+    assert np.array_equal(as_arrays(product)[(0,)], a @ b)
 
 
 def test_power_iteration(spark, data_dir, tables):

@@ -103,9 +103,11 @@ def test_entries_with_absent_rows_and_cells_are_pivoted_like_numpy_does(spark, t
     matrix = np.zeros((5, 300), int)
     np.add.at(matrix, tuple(zip(*entries))[:2], [value for _, _, value in entries])
     ignored = [(5, 0, 9), (0, 300, 9), (-1, 0, 9), (1, -1, 9), (2, 2, None)]
-    table = spark.createDataFrame([(7, "a", *entry) for entry in entries + ignored], f"pair_id bigint, side string, {ENTRIES}")
+    keyed = [(7, "a", *entry) for entry in entries + ignored]
+    table = spark.createDataFrame(keyed, f"pair_id bigint, side string, {ENTRIES}")
     table.write.parquet(f"{tmp_path}/entries")
-    pivoted = matrices.entries_to_matrix(spark, write_tables(tmp_path, matrix_pairs=[(7, 5, 300, 0)]), f"{tmp_path}/entries")
+    folder = write_tables(tmp_path, matrix_pairs=[(7, 5, 300, 0)])
+    pivoted = matrices.entries_to_matrix(spark, folder, f"{tmp_path}/entries")
     assert_rows(pivoted, [(7, "a", i, row) for i, row in enumerate(matrix.tolist())])
 
 
