@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 BLANKS = " \t\n\v\f\r"
 # Text that a Python worker handles at a time. Its working arrays take about twenty times as much.
 CHUNK_BYTES = 2**20
+ARROW_BATCH_BYTES = 4 * 2**20
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RABIN_KARP_BASE = 0x9E3779B97F4A7C15
 
 
@@ -48,24 +50,24 @@ def budget_slices(costs: np.ndarray, budget: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(cuts))
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Batches of about ``chunk_bytes`` of ``text``. No text is ever divided."""
-    for batch in batches:
-        for rows in budget_slices(pc.binary_length(batch["text"]).to_numpy(), chunk_bytes):
-            yield batch[rows]
-    # A worker lives on into the next job, whose needs would otherwise come on top of what Arrow holds in reserve.
-    pa.default_memory_pool().release_unused()
-
-
 def map_chunks(
     texts: DataFrame, columns_of: Callable[[pa.RecordBatch], Sequence], ddl: str, chunk_bytes: int | None = None
 ) -> DataFrame:
-    """Turn each chunk of ``texts`` into the columns of ``ddl``, without a shuffle."""
-    schema, chunk_bytes = arrow_schema(ddl), chunk_bytes or CHUNK_BYTES
+    """Turn each chunk of about ``chunk_bytes`` of whole ``text`` into the columns of ``ddl``, without a shuffle.
+
+    An executor holds several copies of an Arrow batch outside its heap, so a session that has not chosen a size
+    for them is given ``ARROW_BATCH_BYTES``.
+    """
+    schema, chunk_bytes, settings = arrow_schema(ddl), chunk_bytes or CHUNK_BYTES, texts.sparkSession.conf
+    if settings.get(_ARROW_BATCH_SETTING, None) is None:
+        settings.set(_ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, chunk_bytes):
-            yield pa.record_batch(list(columns_of(chunk)), schema=schema)
+        for batch in batches:
+            for rows in budget_slices(pc.binary_length(batch["text"]).to_numpy(), chunk_bytes):
+                yield pa.record_batch(list(columns_of(batch[rows])), schema=schema)
+        # A worker lives on into the next job, whose needs would otherwise come on top of what Arrow holds in reserve.
+        pa.default_memory_pool().release_unused()
 
     return texts.mapInArrow(convert, ddl)
 

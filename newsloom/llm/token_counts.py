@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from newsloom.llm.texts import CHUNK_BYTES, id_and_text, offsets_of, text_chunks
+from newsloom.llm.texts import id_and_text, map_chunks, offsets_of
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # How these vocabularies split a text before merging bytes.
@@ -45,17 +47,24 @@ def _pieces(column: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return pieces.dictionary_encode(), np.searchsorted(cuts, text_starts)
 
 
+@dataclass(frozen=True)
+class _Counter:
+    """Each task builds its own encoder from the broadcast ``ranks``."""
+
+    ranks: Broadcast
+
+    @cached_property
+    def _length_of(self) -> Callable[[str], int]:
+        encoding = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks.value, special_tokens={})
+        return lru_cache(_REMEMBERED_PIECES)(lambda piece: len(encoding.encode_ordinary(piece)))
+
+    def count(self, chunk: pa.RecordBatch) -> list:
+        pieces, bounds = _pieces(chunk["text"])
+        lengths = np.fromiter(map(self._length_of, pieces.dictionary.to_numpy(zero_copy_only=False)), np.int64)
+        return [chunk["doc_id"], np.diff(offsets_of(lengths[pieces.indices.to_numpy()])[bounds])]
+
+
 def count_tokens(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     """Per input row: ``doc_id`` and the exact ``n_tokens``. Null and empty texts have none. Nothing is shuffled."""
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
-        length_of = lru_cache(_REMEMBERED_PIECES)(lambda piece: len(encoding.encode_ordinary(piece)))
-        for chunk in text_chunks(batches, CHUNK_BYTES):
-            pieces, bounds = _pieces(chunk["text"])
-            lengths = np.fromiter(map(length_of, pieces.dictionary.to_numpy(zero_copy_only=False)), np.int64)
-            n_tokens = np.diff(offsets_of(lengths[pieces.indices.to_numpy()])[bounds])
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": n_tokens})
-
-    return id_and_text(docs).mapInArrow(count, "doc_id bigint, n_tokens bigint")
+    counter = _Counter(docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file)))
+    return map_chunks(id_and_text(docs), counter.count, "doc_id bigint, n_tokens bigint")
