@@ -12,7 +12,8 @@ shingles AS (
 sizes AS (SELECT doc_id, count(s) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),
 links AS (
     SELECT a, b
-    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common FROM shingles x JOIN shingles y USING (s) GROUP BY 1, 2)
+    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common
+          FROM shingles x JOIN shingles y USING (s) GROUP BY 1, 2)
     JOIN sizes sa ON sa.doc_id = a JOIN sizes sb ON sb.doc_id = b
     WHERE 100 * common >= 85 * (sa.n + sb.n - common)),
 reached(doc_id, other) AS (

@@ -62,7 +62,8 @@ def test_the_whole_text_counts_and_mixtures_are_ambiguous(spark, model):
     rows = [(100, f"{invented(1, 2_000, 1)} {invented(2, 60_000, 2)}")]
     rows += [(n, f"{invented(1, 10 * n, 3)} {invented(2, 400 - 10 * n, 4)}") for n in range(41)]
     predicted = {row.doc_id: row for row in identify_languages(documents(spark, rows), model).collect()}
-    assert [(predicted[n].lang_pred, predicted[n].ambiguous) for n in (100, 0, 40)] == [("l2", False)] * 2 + [("l1", False)]
+    clear = [(predicted[n].lang_pred, predicted[n].ambiguous) for n in (100, 0, 40)]
+    assert clear == [("l2", False)] * 2 + [("l1", False)]
     assert any(row.ambiguous for row in predicted.values()) and all(0 < row.score <= 1 for row in predicted.values())
 
 

@@ -17,7 +17,9 @@ def by_comparing_all(rows, templates=TEMPLATES, names=NAMES, percent=80):
     for doc_id, text in rows:
         words = alphanumeric_words(text)
         spelled = [(name.split(), label) for name, label in names.items()]
-        mentions = sorted((n, label) for name, label in spelled for n in range(len(words)) if words[n : n + len(name)] == name)
+        mentions = sorted(
+            (n, label) for name, label in spelled for n in range(len(words)) if words[n : n + len(name)] == name
+        )
         blocks = [set(pairwise(alphanumeric_words(block))) for block in re.split(r"\n[ \t\r]*\n", text or "")]
         notices = {
             (n, label, len(block & tokens) / len(tokens))
@@ -43,8 +45,8 @@ def test_the_filters_lose_no_match(spark, percent):
 
 def test_real_notices_and_odd_rows(spark):
     reworded = (
-        "# Permission is hereby granted, free of charge, to anyone obtaining a copy\n# of this software and associated\n"
-        "# documentation files (the 'Software'), to deal in the Software without restriction"
+        "# Permission is hereby granted, free of charge, to anyone obtaining a copy\n# of this software and associated"
+        "\n# documentation files (the 'Software'), to deal in the Software without restriction"
     )
     texts = [reworded, "Licensed under CC BY-NC 4.0.", "the MIT\n\nlicense", "ends with mit", "license starts", "cc"]
     texts += [f"{prose(50_000, 1)} GNU General Public License, version 3", *ODD_TEXTS, *(text for _, text in TEMPLATES)]
@@ -52,7 +54,8 @@ def test_real_notices_and_odd_rows(spark):
     scanned = scan_licenses(documents(spark, rows, 1))
     assert_rows(scanned, by_comparing_all(rows))
     labels = {row.doc_id: row.labels for row in scanned.collect()}
-    assert [labels[n] for n in range(7)] == [["mit"], ["cc-by", "cc-by-nc-4.0"], ["mit"], [], [], [], ["gpl", "gpl-3.0"]]
+    expected = [["mit"], ["cc-by", "cc-by-nc-4.0"], ["mit"], [], [], [], ["gpl", "gpl-3.0"]]
+    assert [labels[n] for n in range(7)] == expected
 
 
 def test_empty_inputs(spark):

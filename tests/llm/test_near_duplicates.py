@@ -31,9 +31,10 @@ def all_pairs_components(rows, width, percent):
 
     sets = [(doc_id, shingles(text)) for doc_id, text in rows]
     nodes = [(doc_id, found) for doc_id, found in sets if found and doc_id is not None]
-    links = [(a, b) for (a, x), (b, y) in combinations(nodes, 2) if 100 * len(x & y) >= percent * (len(x) + len(y) - len(x & y))]
+    overlaps = [(a, b, len(x & y), len(x) + len(y)) for (a, x), (b, y) in combinations(nodes, 2)]
+    links = [(a, b) for a, b, common, total in overlaps if 100 * common >= percent * (total - common)]
     roots = smallest_reachable(dict(nodes), links)
-    return [(doc_id, len(found), roots.get(doc_id, doc_id), roots.get(doc_id, doc_id) == doc_id) for doc_id, found in sets]
+    return [(key, len(found), roots.get(key, key), roots.get(key, key) == key) for key, found in sets]
 
 
 def edited(text, n_edits, draw, fresh_words=10**9):
@@ -49,7 +50,8 @@ def awkward_corpus():
     chain = [prose(100, 4)]
     for _ in range(25):
         chain.append(edited(chain[-1], 1, draw))
-    texts = [*ODD_TEXTS, *ODD_TEXTS, *chain, long_text, edited(long_text, 50, draw), base.upper(), base.replace(" ", "\n")]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, *chain, long_text, edited(long_text, 50, draw)]
+    texts += [base.upper(), base.replace(" ", "\n")]
     texts += [base] * 150 + [edited(base, draw.randint(1, 5), draw, fresh_words=2) for _ in range(150)]
     texts += [f"{passage} {prose(draw.randint(1, 12), 100 + n)}" for n in range(80)]
     draw.shuffle(texts)

@@ -26,10 +26,14 @@ TEXTS = {
 
 
 def write_inputs(spark, folder, rows):
-    docs = documents(spark, rows).withColumns({"lang": F.lit(None).cast("string"), "n_chars": F.length("text").cast("bigint")})
-    docs.write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame([(1, 0), (4, 1), (5, None)], "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet")
-    spark.createDataFrame([(1, QUESTION)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    details = {"lang": F.lit(None).cast("string"), "n_chars": F.length("text").cast("bigint")}
+    tables = {
+        "documents": documents(spark, rows).withColumns(details),
+        "labels": spark.createDataFrame([(1, 0), (4, 1), (5, None)], "doc_id bigint, toxic int"),
+        "benchmark": spark.createDataFrame([(1, QUESTION)], "item_id bigint, text string"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 

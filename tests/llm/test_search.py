@@ -10,6 +10,8 @@ from newsloom.llm.search import quantize, top_inner_products
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import with_clashing_columns
 
+MAGNITUDES = st.sampled_from([1, 3, 300, 10**9])
+
 
 def by_scoring_all(queries, data, k):
     for query_id, query in queries:
@@ -19,15 +21,17 @@ def by_scoring_all(queries, data, k):
 
 def searched(vectors, n_queries, k, leaf_size):
     ids = np.arange(len(vectors))
-    search = DualSearch(CoverTree(ids[:n_queries], vectors[:n_queries], leaf_size), CoverTree(ids, vectors, leaf_size), k, True)
-    found = [(q, rank + 1, search.ids[q, rank], score) for (q, rank), score in np.ndenumerate(search.scores) if score != NO_SCORE]
+    query_tree = CoverTree(ids[:n_queries], vectors[:n_queries], leaf_size)
+    search = DualSearch(query_tree, CoverTree(ids, vectors, leaf_size), k, skip_own_id=True)
+    places = np.argwhere(search.scores != NO_SCORE)
+    found = [(query, rank + 1, search.ids[query, rank], search.scores[query, rank]) for query, rank in places]
     rows = list(enumerate(vectors.tolist()))
     assert found == list(by_scoring_all(rows[:n_queries], rows, k))
     return search
 
 
 @settings(max_examples=60, deadline=None, database=None)
-@given(st.integers(1, 120), st.integers(0, 5), st.sampled_from([1, 3, 300, 10**9]), st.integers(1, 9), st.integers(0, 99))
+@given(st.integers(1, 120), st.integers(0, 5), MAGNITUDES, st.integers(1, 9), st.integers(0, 99))
 def test_any_block_is_searched_exactly(n_vectors, width, largest, leaf_size, seed):
     vectors = np.random.default_rng(seed).integers(-largest, largest + 1, (n_vectors, width))
     searched(vectors, (n_vectors + 2) // 3, 4, leaf_size)

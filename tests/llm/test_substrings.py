@@ -24,7 +24,8 @@ def by_counting(rows, width):
 @pytest.mark.parametrize(("width", "block_bytes"), [(1, 2**22), (4, 3_000), (35, 50_000)])
 def test_removals_equal_those_found_by_counting(spark, width, block_bytes):
     passage = prose(50, 1)
-    texts = [*ODD_TEXTS, passage.upper(), passage.replace(" ", "\t\n"), "again " * 40, f"{prose(35, 2)} x {prose(35, 2)}"]
+    texts = [*ODD_TEXTS, passage.upper(), passage.replace(" ", "\t\n"), "again " * 40]
+    texts.append(f"{prose(35, 2)} x {prose(35, 2)}")
     texts += [f"{prose(n % 7, 10 + n)} {passage} {prose(n % 5, 200 + n)}" for n in range(60)]
     texts += [prose(n, n, vocabulary=6) for n in range(40)] + [f"{prose(30_000, 3)} {passage} {prose(30_000, 4)}"]
     rows = [*enumerate(texts), (None, prose(40, 5)), (500, prose(36, 6)), (500, prose(36, 6))]

@@ -44,7 +44,7 @@ def test_hits_and_scores_equal_a_search_for_each_entry(spark):
     for text, row in zip(texts, scores_of(spark, texts, lexicon), strict=True):
         excused = [span for phrase in lexicon.exceptions for span in places(phrase, text)]
         counts = {
-            entry: sum(not any(low <= start and end <= high for low, high in excused) for start, end in places(entry, text))
+            entry: sum(not any(low <= a and b <= high for low, high in excused) for a, b in places(entry, text))
             for entry in lexicon.weights
         }
         total = sum(lexicon.weights[entry] * count for entry, count in counts.items())
@@ -78,7 +78,8 @@ def test_a_stem_is_learned_that_finds_unseen_words(spark):
     mislabelled = 1
     labels = [(n, int(n % 5 == 0 or n == mislabelled)) for n in range(401)] + [(None, 1), (2, None), (999, 1), (0, 1)]
     lexicon = fit_lexicon(documents(spark, rows), labels_table(spark, labels), per_class=250)
-    unseen = [f"{text(1_001)} GRUMZING grumzers", "what a pathetic loser", text(mislabelled), *map(text, range(1_001, 1_005))]
+    unseen = [f"{text(1_001)} GRUMZING grumzers", "what a pathetic loser", text(mislabelled)]
+    unseen += map(text, range(1_001, 1_005))
     assert [row.score >= REJECT_SCORE for row in scores_of(spark, unseen, lexicon)] == [True] * 2 + [False] * 5
 
 
