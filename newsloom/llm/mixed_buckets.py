@@ -27,7 +27,8 @@ from newsloom.storage import materialize
 TILE_SHINGLES = 2**17
 # What a document weighs beyond its shingles, so that a tile of tiny documents is not too many of them.
 _DOCUMENT_WEIGHT = 64
-_PACKED_TILES = "cluster bigint, tile bigint, n_partners bigint, documents binary"
+_PIECES_PER_TILE = 8
+_PIECES = "cluster bigint, tile bigint, n_partners bigint, documents binary"
 _CELL = ("cluster", "low", "high")
 
 
@@ -62,7 +63,7 @@ def _suspects(documents: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _placed(suspects: DataFrame, tile_shingles: int) -> DataFrame:
-    """Each suspect's ``tile``, which is to be compared with the first ``n_partners`` tiles of its cluster.
+    """Each suspect's ``piece`` of a ``tile``, which is to meet the first ``n_partners`` tiles of its cluster.
 
     A cluster's largest component gets the last tiles, and those are never paired with each other. A huge group
     of near copies is therefore compared only with its few stragglers.
@@ -70,33 +71,36 @@ def _placed(suspects: DataFrame, tile_shingles: int) -> DataFrame:
     weights = suspects.groupBy("cluster", "component").agg(F.sum(F.col("size") + _DOCUMENT_WEIGHT).alias("weight"))
     layout = weights.groupBy("cluster").agg(
         F.max(F.struct("weight", "component"))["component"].alias("largest"),
-        F.ceil(F.max("weight") / tile_shingles).alias("n_largest"),
-        F.ceil((F.sum("weight") - F.max("weight")) / tile_shingles).alias("n_other"),
+        (F.max("weight") / tile_shingles).alias("largest_fills"),
+        ((F.sum("weight") - F.max("weight")) / tile_shingles).alias("others_fill"),
     )
-    in_largest, draw = F.col("component") == F.col("largest"), F.xxhash64("doc_id")
-    tile = F.when(in_largest, F.col("n_other") + F.pmod(draw, "n_largest")).otherwise(F.pmod(draw, "n_other"))
-    n_partners = F.col("n_other") + F.when(in_largest, 0).otherwise(F.col("n_largest"))
+    in_largest, n_other = F.col("component") == F.col("largest"), F.ceil("others_fill")
+    filled = F.when(in_largest, F.col("largest_fills")).otherwise(F.col("others_fill"))
+    piece = F.pmod(F.xxhash64("doc_id"), F.ceil(filled * _PIECES_PER_TILE))
+    tile = F.when(in_largest, n_other).otherwise(0) + piece % F.ceil(filled)
+    n_partners = n_other + F.when(in_largest, 0).otherwise(F.ceil("largest_fills"))
     return lookup(suspects, layout, ["cluster"]).select(
-        "doc_id", "version", "cluster", tile.alias("tile"), n_partners.alias("n_partners")
+        "doc_id", "version", "cluster", tile.alias("tile"), piece.alias("piece"), n_partners.alias("n_partners")
     )
 
 
-def _pack(tile: pa.Table) -> pa.Table:
-    """A tile as one row. Its sets are much alike, so compressing them together makes it cheap to send around."""
+def _pack(piece: pa.Table) -> pa.Table:
+    """A piece as one row. Its sets are much alike, so compressing them together makes it cheap to send around."""
     packed = io.BytesIO()
-    feather.write_feather(tile.select(["component", "shingles"]).combine_chunks(), packed, compression="zstd")
-    return tile.select(["cluster", "tile", "n_partners"])[:1].append_column("documents", [[packed.getvalue()]])
+    feather.write_feather(piece.select(["tile", "component", "shingles"]).combine_chunks(), packed, compression="zstd")
+    return piece.select(["cluster", "tile", "n_partners"])[:1].append_column("documents", [[packed.getvalue()]])
 
 
 def _joining_links(cell: pa.Table, threshold: Fraction) -> pa.Table:
-    """Compare the full sets of two packed tiles, or of one with itself. Returns at most one link per component."""
-    tiles = [feather.read_table(io.BytesIO(packed), use_threads=False) for packed in cell["documents"].to_pylist()]
-    documents = pa.concat_tables(tiles)
+    """Compare the full sets of the tiles ``low`` and ``high``, which may be one. Gives at most a link per component."""
+    pieces = (feather.read_table(io.BytesIO(packed), use_threads=False) for packed in cell["documents"].to_pylist())
+    documents = pa.concat_tables(pieces).sort_by("tile")
+    low_end, high_start = np.searchsorted(documents["tile"], [cell["low"][0].as_py() + 1, cell["high"][0].as_py()])
     sizes = pc.list_value_length(documents["shingles"]).to_numpy().astype(np.int64)
     distinct, codes = np.unique(pc.list_flatten(documents["shingles"]).to_numpy(), return_inverse=True)
     offsets, labels = offsets_of(sizes), documents["component"].to_numpy().copy()
-    for row in range(len(tiles[0])):
-        first = max(row + 1, len(documents) - len(tiles[-1]))
+    for row in range(low_end):
+        first = max(row + 1, high_start)
         held = np.zeros(len(distinct), np.uint8)
         held[codes[offsets[row] : offsets[row + 1]]] = 1
         common = np.add.reduceat(held[codes[offsets[first] :]], offsets[first:-1] - offsets[first], dtype=np.int64)
@@ -111,8 +115,8 @@ def links_between_components(documents: DataFrame, threshold: Fraction, tile_shi
     """Enough links to connect all components of ``documents`` (``doc_id, component, shingles``) that are linked."""
     documents = documents.withColumn("version", F.xxhash64("shingles"))
     placed = _placed(_suspects(documents, threshold), tile_shingles).join(documents, ["doc_id", "version"])
-    tiles = placed.groupBy("cluster", "tile").applyInArrow(_pack, _PACKED_TILES)
-    cells = tiles.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1))).select(
+    pieces = placed.groupBy("cluster", "tile", "piece").applyInArrow(_pack, _PIECES)
+    cells = pieces.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1))).select(
         "cluster", F.least("tile", "partner").alias("low"), F.greatest("tile", "partner").alias("high"), "documents"
     )
 
