@@ -108,7 +108,7 @@ def _fit_weights(sample: DataFrame, codewords: dict[str, np.ndarray], n_shards:
         weights = _train_bits(shard["text"].to_pylist(), targets).ravel()
         return pa.table({"cell": np.flatnonzero(weights), "weight": weights[weights != 0] / n_shards})
 
-    shards = sample.withColumn("shard", F.col("rank") % n_shards).repartitionByRange(n_shards, "shard")
+    shards = sample.withColumn("shard", F.col("rank") % n_shards).repartitionById(n_shards, "shard")
     trained = shards.groupBy("shard").applyInArrow(train, "cell bigint, weight double")
     averaged = trained.groupBy("cell").agg(F.sum("weight").alias("weight")).toArrow()
     weights = np.zeros((2**_FEATURE_BITS, len(next(iter(codewords.values())))), np.float32)

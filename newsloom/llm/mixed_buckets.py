@@ -17,7 +17,6 @@ from pyarrow import feather
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.components import connected_components, relabel
 from newsloom.llm.texts import offsets_of
 from newsloom.operators.bloom import KeyFilter
 from newsloom.operators.skew import lookup
@@ -52,14 +51,15 @@ def _shared_prefixes(documents: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _suspects(documents: DataFrame, threshold: Fraction) -> DataFrame:
-    """Documents whose prefix meets that of another component, with the ``cluster`` that holds all their partners."""
+    """Documents whose prefix meets that of another component, once for each ``cluster`` in which they meet.
+
+    The holders of a prefix shingle meet in the cluster of their smallest component. Clusters that overlap are not
+    merged: chance shingles would chain unrelated groups into one that grows with the corpus.
+    """
     prefixes = materialize(_shared_prefixes(documents, threshold), "prefixes")
-    spread = prefixes.groupBy("shingle").agg(F.min("component").alias("anchor"), F.max("component").alias("last"))
-    meetings = lookup(prefixes, spread.where(F.col("anchor") != F.col("last")), ["shingle"])
-    meetings = materialize(meetings.drop("shingle", "last").distinct(), "meetings")
-    clusters = connected_components(meetings.select("component", "anchor"))
-    suspects = relabel(meetings.withColumnRenamed("anchor", "cluster"), "cluster", clusters)
-    return materialize(suspects.distinct(), "suspects")
+    spread = prefixes.groupBy("shingle").agg(F.min("component").alias("cluster"), F.max("component").alias("last"))
+    meetings = lookup(prefixes, spread.where(F.col("cluster") != F.col("last")), ["shingle"])
+    return materialize(meetings.drop("shingle", "last").distinct(), "suspects")
 
 
 def _placed(suspects: DataFrame, tile_shingles: int) -> DataFrame:
@@ -87,7 +87,8 @@ def _placed(suspects: DataFrame, tile_shingles: int) -> DataFrame:
 def _pack(piece: pa.Table) -> pa.Table:
     """A piece as one row. Its sets are much alike, so compressing them together makes it cheap to send around."""
     packed = io.BytesIO()
-    feather.write_feather(piece.select(["tile", "component", "shingles"]).combine_chunks(), packed, compression="zstd")
+    sets = piece.select(["tile", "component", "shingles"]).combine_chunks()
+    feather.write_feather(sets, packed, compression="zstd", compression_level=3)
     return piece.select(["cluster", "tile", "n_partners"])[:1].append_column("documents", [[packed.getvalue()]])
 
 

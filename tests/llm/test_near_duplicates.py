@@ -85,6 +85,13 @@ def test_a_shared_passage_alone_sends_no_document_to_the_tiles(spark):
     assert sorted(row.doc_id for row in suspects.collect()) == [1, 500]
 
 
+def test_chance_shingles_chain_no_large_cluster_together(spark):
+    rows = [(n, n, [*range(-7, 0), n, n + 1]) for n in range(100)]
+    sets = spark.createDataFrame(rows, "doc_id bigint, component bigint, shingles array<bigint>")
+    suspects = mixed_buckets._suspects(sets.withColumn("version", sets.doc_id), Fraction(4, 5))
+    assert_rows(suspects.select("cluster", "doc_id"), [(n, n + step) for n in range(99) for step in (0, 1)])
+
+
 def test_every_coordinate_is_a_circular_shift_of_one_permutation():
     minhash = CirculantMinHash(bands=4, rows=3)
     shingles = np.random.default_rng(0).integers(-(2**63), 2**63, 3_000)
