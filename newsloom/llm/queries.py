@@ -103,6 +103,7 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(by_pattern), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
         count(secret_scan.NOVEL),
+        F.size(F.filter("spans", lambda span: span["incompressible"])).cast("bigint").alias("n_incompressible"),
     )
 
 
