@@ -5,21 +5,24 @@ term is scaled up accordingly. The inner dimension shrinks to a size that depend
 that is no larger to begin with, all probabilities reach 1 and the product is exact. The error of the drawn sample
 is measured with random probes, in time linear in the inputs, and the rare pair that comes close to the tolerance
 keeps all its indices.
+
+Rows are profiled where they are scanned, and only the sample is cut into tiles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.tiles import TILE_KEY, pack_tiles, tile_keys, unpack_tiles
-from newsloom.operators.dense import TILE, multiply_tiles
+from newsloom.operators.bloom import KeyFilter
+from newsloom.operators.dense import TILE, multiply_tiles, rows_to_tiles
+from newsloom.operators.skew import lookup
 from newsloom.session import shuffle_partitions
 from newsloom.storage import cached, materialize
 
@@ -28,56 +31,83 @@ _N_PROBES = 32
 _OVERSAMPLING = 16
 # A sample is used if its measured error is below this share of the tolerance, which leaves room for probe noise.
 _ACCEPTED_SHARE = 0.6
-# The inner indices of one row or column of tiles.
+# A band is a run of TILE inner indices of one pair.
 _BAND = ["pair_id", "band"]
-_TILES = "pair_id bigint, ti bigint, tj bigint, rows array<struct<r: int, vals: array<double>>>"
-
-
-def _sorted_by(frame: DataFrame, keys: list[str], *order: str) -> DataFrame:
-    return frame.repartition(shuffle_partitions(frame.sparkSession), *keys).sortWithinPartitions(*keys, *order)
+_ROW = ["pair_id", "i"]
+_PROFILES = "pair_id bigint, band bigint, side bigint, offsets array<bigint>, sums array<double>"
+_BANDS = "pair_id bigint, band bigint, weights array<double>, terms array<array<double>>"
 
 
 def _array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _arrays(column: pa.ListArray) -> np.ndarray:
+def _arrays(column: pa.Array) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
-def _tile_profiles(tiles: DataFrame, side: int, seed: int) -> DataFrame:
-    """Per tile of A (``side`` 0) or B (1) and inner index: the sum of squares, and the sums under random signs."""
+def _signs(random_bits: np.ndarray) -> np.ndarray:
+    """One row of +1 and -1 per probe, with a column for each random integer."""
+    return (random_bits >> np.arange(_N_PROBES)[:, None] & 1) * 2.0 - 1
+
+
+def _left_sums(rows: pa.RecordBatch, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What these rows add to each column of A. The copies of a row add up to one."""
+    shares = cells / rows["copies"].fill_null(1).to_numpy()[:, None]
+    probed = _signs(rows["random_bits"].to_numpy()) @ shares
+    return np.arange(cells.shape[1]), np.vstack([np.einsum("ij,ij->j", cells, shares), probed])
 
-    def profile(key: tuple[int, int, int], tile: np.ndarray) -> tuple:
-        pair_id, outer, band = key[0], key[1 + side], key[2 - side]
-        tile = (tile.T if side else tile).astype(float)
-        random = np.random.default_rng([number % 2**64 for number in (seed, side, pair_id, outer)])
-        signs = np.where(random.random((len(tile), _N_PROBES)) < 0.5, -1.0, 1.0)
-        return pair_id, band, side, outer, np.vstack([(tile * tile).sum(axis=0), signs.T @ tile]).ravel()
+
+def _right_sums(rows: pa.RecordBatch, cells: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The complete sums of these rows of B."""
+    random_bits = np.random.PCG64([seed % 2**64, rows["pair_id"][0].as_py() % 2**64]).random_raw(cells.shape[1])
+    probed = _signs(random_bits.view(np.int64)) @ cells.T
+    return rows["i"].to_numpy(), np.vstack([np.einsum("ij,ij->i", cells, cells), probed])
+
+
+def _profiles(matrices: DataFrame, side: int, sums_of: Callable) -> DataFrame:
+    """For inner indices of A (``side`` 0) or B (1), by band: the sum of squares, and the sums under random signs."""
+
+    def profile(batch: pa.RecordBatch) -> Iterator[tuple]:
+        shapes = np.column_stack([batch["pair_id"], batch["width"]])
+        for (pair_id, width), start, height in zip(*np.unique(shapes, return_index=True, return_counts=True, axis=0)):
+            rows = batch.slice(start, height)
+            inner, sums = sums_of(rows, rows["vals"].flatten().fill_null(0).to_numpy().reshape(-1, width).astype(float))
+            cuts = np.flatnonzero(np.diff(inner // TILE)) + 1
+            for own, own_sums in zip(np.split(inner, cuts), np.split(sums, cuts, axis=1)):
+                yield pair_id, own[0] // TILE, side, own % TILE, own_sums.ravel()
 
     def profile_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = (profile(key, tile) for key, (tile, _) in zip(tile_keys(batch), unpack_tiles(batch["rows"])))
-            yield pa.record_batch(list(zip(*rows)), [*_BAND, "side", "outer", "sums"])
+            ordered = batch.sort_by([(name, "ascending") for name in ("pair_id", "width", "i")])
+            yield pa.record_batch(list(zip(*profile(ordered))), [*_BAND, "side", "offsets", "sums"])
 
-    return tiles.mapInArrow(profile_all, "pair_id bigint, band bigint, side bigint, outer bigint, sums array<double>")
+    return matrices.withColumn("width", F.size("vals")).where("width > 0").mapInArrow(profile_all, _PROFILES)
 
 
 def _combine_profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per band and inner index: the ``weights`` (norms of the terms), and the ``terms`` as each probe sees them."""
-    parts = chain.from_iterable(
-        zip(*(batch[name].to_pylist() for name in (*_BAND, "side")), _arrays(batch["sums"])) for batch in batches
-    )
+    parts = chain.from_iterable(zip(*map(_arrays, batch.columns)) for batch in batches)
     for (pair_id, band), own in groupby(parts, lambda part: part[:2]):
-        totals, width = np.zeros((2, 1 + _N_PROBES, TILE)), 0
-        for _, _, side, sums in own:
-            sums = sums.reshape(1 + _N_PROBES, -1)
-            totals[side, :, : sums.shape[1]] += sums
-            width = max(width, sums.shape[1])
-        squares, *terms = totals.prod(axis=0)[:, :width]
+        (left, right), width = np.zeros((2, 1 + _N_PROBES, TILE)), 0
+        for _, _, side, offsets, sums in own:
+            if side:
+                right[:, offsets] = sums.reshape(-1, len(offsets))
+            else:
+                left[:, offsets] += sums.reshape(-1, len(offsets))
+            width = max(width, offsets[-1] + 1)
+        squares, *terms = left[:, :width] * right[:, :width]
         yield pa.record_batch([[pair_id], [band], [np.sqrt(squares)], [terms]], [*_BAND, "weights", "terms"])
 
 
+def _bands(left: DataFrame, right: DataFrame, seed: int) -> DataFrame:
+    """Per band and inner index: the ``weights`` (norms of the terms), and the ``terms`` as each probe sees them."""
+    repeated = materialize(left.groupBy(*_ROW).agg(F.count("*").alias("copies")).where("copies > 1"), "repeated-rows")
+    left = lookup(left, repeated, _ROW, "left").withColumn("random_bits", F.xxhash64(F.lit(seed), *_ROW))
+    profiles = _profiles(left, 0, _left_sums).union(_profiles(right, 1, partial(_right_sums, seed=seed)))
+    by_band = profiles.repartition(shuffle_partitions(left.sparkSession), *_BAND).sortWithinPartitions(*_BAND)
+    return by_band.mapInArrow(_combine_profiles, _BANDS)
+
+
 def _drawn(bands: DataFrame, tolerance: float, seed: int) -> DataFrame:
     """Add the pair's ``total`` weight, and ``scales``: 0 for an index that is left out, else 1 over its probability."""
     total = F.sum(_array_sum(F.col("weights")))
@@ -94,7 +124,7 @@ def _drawn(bands: DataFrame, tolerance: float, seed: int) -> DataFrame:
 
 
 def _verified(drawn: DataFrame, tolerance: float) -> DataFrame:
-    """Each band's final ``scales``, the ``new_band`` that its kept indices move to and their ``first_slot`` there."""
+    """Each pair's final ``sample`` of ``(inner, scale)``, in order. It is never longer than a full row of A."""
     # A pair whose scales are all 1 has no error to measure.
     probed = drawn.where(F.exists("scales", lambda scale: scale != 1)).select(
         "pair_id", "total", "scales", F.posexplode("terms").alias("probe", "seen")
@@ -105,45 +135,30 @@ def _verified(drawn: DataFrame, tolerance: float) -> DataFrame:
     failed = F.sqrt(F.avg(F.col("error") ** 2)) > _ACCEPTED_SHARE * tolerance * F.max("total")
     judged = drawn.join(by_probe.groupBy("pair_id").agg(failed.alias("failed")), "pair_id", "left")
     scales = F.when(F.col("failed"), F.array_repeat(F.lit(1.0), F.size("scales"))).otherwise(F.col("scales"))
-    kept = judged.select(*_BAND, scales.alias("scales"), F.size(F.array_remove(scales, 0.0)).alias("n_kept"))
-    # One row stands for a whole band, and a sample has about as many indices whatever the size of its pair.
-    n_new_bands = F.ceil(F.sum("n_kept").over(Window.partitionBy("pair_id")) / TILE)
-    moved = kept.where("n_kept > 0").withColumn("new_band", F.pmod("band", n_new_bands))
-    filled = F.sum("n_kept").over(Window.partitionBy("pair_id", "new_band").orderBy("band"))
-    return moved.select(*_BAND, "scales", "new_band", (filled - F.col("n_kept")).alias("first_slot"))
-
-
-def _shrunk(tiles: DataFrame, side: int, samples: DataFrame) -> DataFrame:
-    """Tiles of only the sampled columns of A (``side`` 0), scaled, or of the sampled rows of B (1)."""
-
-    def pieces(batch: pa.RecordBatch) -> Iterator[tuple]:
-        placed = zip(tile_keys(batch), batch["first_slot"].to_pylist(), _arrays(batch["scales"]))
-        for (key, first_slot, scales), (tile, _) in zip(placed, unpack_tiles(batch["rows"])):
-            kept = np.flatnonzero(scales[: tile.shape[1 - side]])
-            yield key, first_slot, tile[kept].T if side else tile[:, kept] * scales[kept]
-
-    def assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for key, own in groupby(chain.from_iterable(map(pieces, batches)), lambda piece: piece[0]):
-            _, slots, parts = zip(*own)
-            tile = np.zeros((max(map(len, parts)), max(slots[-1] + parts[-1].shape[1], 1)))
-            for slot, part in zip(slots, parts):
-                tile[: len(part), slot : slot + part.shape[1]] = part
-            tile = tile.T if side else tile
-            yield key, tile, np.ones(tile.shape, bool)
-
-    inner = ("tj", "ti")[side]
-    placed = tiles.withColumnRenamed(inner, "band").join(samples.withColumnRenamed("new_band", inner), _BAND)
-    ordered = _sorted_by(placed, list(TILE_KEY), "first_slot")
-    return ordered.mapInArrow(lambda batches: pack_tiles(assembled(batches)), _TILES)
+    kept = judged.select(*_BAND, F.posexplode(scales).alias("offset", "scale")).where(F.col("scale") > 0)
+    term = F.struct((F.col("band") * TILE + F.col("offset")).alias("inner"), "scale")
+    return kept.groupBy("pair_id").agg(F.sort_array(F.collect_list(term)).alias("sample"))
+
+
+def _sampled_columns(left: DataFrame, samples: DataFrame) -> DataFrame:
+    scaled = F.transform("sample", lambda term: F.get("vals", term["inner"].cast("int")) * term["scale"])
+    return lookup(left, samples, ["pair_id"]).select(*_ROW, scaled.alias("vals"))
+
+
+def _sampled_rows(right: DataFrame, samples: DataFrame) -> DataFrame:
+    slots = samples.select("pair_id", F.posexplode(F.col("sample")["inner"]).alias("slot", "i"))
+    placed = lookup(KeyFilter(slots, *_ROW).possible(right), slots.hint("merge"), _ROW)
+    return placed.select("pair_id", F.col("slot").cast("bigint").alias("i"), F.col("vals").cast("array<double>"))
 
 
 def approximate_product(left: DataFrame, right: DataFrame, tolerance: float = 0.1, seed: int = 0) -> DataFrame:
-    """From tiles to tiles of doubles whose Frobenius error is at most ``tolerance`` times the inputs' norms."""
+    """From rows to tiles of doubles whose Frobenius error is at most ``tolerance`` times the inputs' norms.
+
+    Repeated rows count once and absent cells are 0.
+    """
     if tolerance <= 0:
         raise ValueError("the tolerance must be positive")
-    sides = [materialize(tiles, "tiles") for tiles in (left, right)]
-    profiles = reduce(DataFrame.union, (_tile_profiles(tiles, side, seed) for side, tiles in enumerate(sides)))
-    schema = "pair_id bigint, band bigint, weights array<double>, terms array<array<double>>"
-    with cached(_sorted_by(profiles, _BAND, "side", "outer").mapInArrow(_combine_profiles, schema)) as bands:
+    with cached(_bands(left, right, seed)) as bands:
         samples = materialize(_verified(_drawn(bands, tolerance, seed), tolerance), "samples")
-    return multiply_tiles(*(materialize(_shrunk(tiles, side, samples), "tiles") for side, tiles in enumerate(sides)))
+    shrunk = _sampled_columns(left, samples), _sampled_rows(right, samples)
+    return multiply_tiles(*(materialize(rows_to_tiles(rows), "tiles") for rows in shrunk))

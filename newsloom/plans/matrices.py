@@ -158,7 +158,7 @@ def approx_matrix_product(spark: SparkSession, data_dir: str, tolerance: float =
     """Approximate each product to within ``tolerance`` times the product of its matrices' Frobenius norms."""
     pairs = _positive_pairs(spark, data_dir)
     a, b = (dense.clip_rows(rows, _shapes(pairs, side)) for side, rows in zip("ab", _rows(spark, data_dir)))
-    product = approximate_product(dense.rows_to_tiles(a), dense.rows_to_tiles(b), tolerance, seed)
+    product = approximate_product(a, b, tolerance, seed)
     return dense.rows_to_entries(dense.tiles_to_rows(product, _shapes(pairs, "c")))
 
 

@@ -150,6 +150,15 @@ def test_a_sample_that_fails_its_probes_gives_way_to_the_exact_product(spark, tm
     assert np.array_equal(as_arrays(product)[(0,)], a @ b)
 
 
+def test_estimates_depend_neither_on_copies_of_rows_nor_on_partitions(spark):
+    a, b = (np.random.default_rng(5).integers(-9, 10, shape) for shape in ((6, 900), (900, 5)))
+    plain = [as_rows(spark, matrix) for matrix in (a, b)]
+    copied = [rows.union(rows.where("i < 2")).union(rows.where("i % 3 = 0")).repartition(5) for rows in plain]
+    products = (dense_approx.approximate_product(*sides, tolerance=0.3) for sides in (plain, copied))
+    first, second = (as_arrays(dense.tiles_to_entries(product))[(0,)] for product in products)
+    assert 0 < relative_error(first, a, b) <= 0.3 and np.array_equal(first, second)
+
+
 def test_power_iteration(spark, data_dir, tables):
     entries = [entry for entry in tables.sparse_entries if entry.side == "a" and entry.v is not None]
     x = {index: 1.0 for entry in entries for index in (entry.i, entry.j)}
