@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections.abc import Mapping
 from functools import cache
 
 # Cyrillic and Greek letters that pass for each Latin one.
@@ -32,6 +33,8 @@ HOMOGLYPHS = {
 }
 # Digits and signs that are written for letters.
 SUBSTITUTIONS = dict(zip("01345789@$!", "oieastbgasi"))
+# Those written for an i pass for an l just as well.
+SECOND_READING = SUBSTITUTIONS | dict.fromkeys("1!", "l")
 
 _COMBINING_ACCENTS = range(0x300, 0x370)
 _UNUSUAL = re.compile(r"[^\x00-\x7fÀ-ÖØ-öø-ÿ]")
@@ -39,12 +42,17 @@ _STAND_INS = re.compile(r"[0-9@$!][0-9@$!]*")
 _WORD_BYTES = bytes(code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256))
 
 
+def outline(folded: str) -> str:
+    """A folded text with i and l made alike, so that it is the same under both readings."""
+    return folded.replace("l", "i")
+
+
 class Folder:
     """Folds a text to lower-case words with one space around each. Accents of Latin-1 letters are kept."""
 
-    def __init__(self):
+    def __init__(self, substitutions: Mapping[str, str] = SUBSTITUTIONS):
         self._latin = {ord(twin): letter for letter, twins in HOMOGLYPHS.items() for twin in twins}
-        self._letters = str.maketrans(SUBSTITUTIONS)
+        self._letters = str.maketrans(dict(substitutions))
         self._plain = cache(self._plain_character)
 
     def _plain_character(self, character: str) -> str:

@@ -7,8 +7,8 @@ documents can extend it to any language and set its weights.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 import ahocorasick
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.llm.folding import Folder
+from newsloom.llm.folding import SECOND_READING, Folder, outline
 from newsloom.llm.texts import id_and_text, map_chunks
 from newsloom.storage import materialize_measured
 
@@ -68,29 +68,42 @@ class Lexicon:
 
 
 class _Matcher:
-    """One automaton for a lexicon's entries and exceptions. Spaces in the patterns stand for word boundaries."""
+    """One automaton for a lexicon's entries and exceptions. Spaces in the patterns stand for word boundaries.
+
+    It finds outlines, which are confirmed letter by letter: a 1 may be an i or an l, but an i is never an l.
+    """
 
     def __init__(self, lexicon: Lexicon):
-        self._folder = Folder()
-        self._automaton = ahocorasick.Automaton()
+        self._folder, self._second_folder = Folder(), Folder(SECOND_READING)
+        spellings = defaultdict(dict)
         for number, phrase in [*enumerate(lexicon.weights), *((None, phrase) for phrase in lexicon.exceptions)]:
             folded, n_words = self._folder.fold(phrase)
             if n_words:
                 pattern = folded[:-1] if phrase.endswith("*") else folded
-                self._automaton.add_word(pattern, (number, len(pattern)))
+                spellings[outline(pattern)][pattern] = number
+        self._automaton = ahocorasick.Automaton()
+        for shape, patterns in spellings.items():
+            self._automaton.add_word(shape, patterns)
         self._automaton.make_automaton()
 
+    def _occurrences(self, text: str, folded: str) -> Iterator[tuple[int | None, range]]:
+        """The entry, or None for an exception, and its place in ``folded``. Few texts need the second reading."""
+        second = None
+        for last, patterns in self._automaton.iter(outline(folded)):
+            for pattern, number in patterns.items():
+                start, end = last + 1 - len(pattern), last + 1
+                if folded[start:end] != pattern:
+                    second = second or self._second_folder.fold(text)[0]
+                    if any(letter not in (folded[at], second[at]) for at, letter in enumerate(pattern, start)):
+                        continue
+                yield number, range(start, end)
+
     def hits(self, text: str) -> tuple[int, Counter]:
         """The text's number of words, and how often each entry occurs outside exception phrases."""
         folded, n_words = self._folder.fold(text)
-        found = list(self._automaton.iter(folded)) if len(self._automaton) else []
-        excused = set()
-        for end, (number, length) in found:
-            if number is None:
-                excused.update(range(end - length + 1, end + 1))
-        return n_words, Counter(
-            number for end, (number, length) in found if not excused.issuperset(range(end - length + 1, end + 1))
-        )
+        found = list(self._occurrences(text, folded)) if len(self._automaton) else []
+        excused = {at for number, place in found if number is None for at in place}
+        return n_words, Counter(number for number, place in found if not excused.issuperset(place))
 
 
 def _density(counts: np.ndarray, n_words: np.ndarray) -> np.ndarray:

@@ -86,3 +86,20 @@ def test_a_stem_is_learned_that_finds_unseen_words(spark):
 @pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 1)]])
 def test_without_both_classes_nothing_is_learned(spark, labels):
     assert fit_lexicon(documents(spark, [(1, "text")]), labels_table(spark, labels)) == Lexicon()
+
+
+def test_a_one_is_read_as_i_or_l_but_those_letters_stay_apart(spark):
+    # These disguised insults are made up for the test.
+    cases = {
+        "you 1oser": {"loser": 1},
+        "ki11 yourse1f, k111 yourself": {"kill yourself": 2},
+        "é 日本 1mbec11es and a c!own": {"imbecile*": 1, "clown": 1},
+        "a circus c1own": {},
+        "ioser ciown klll yourself": {},
+        "fail fall fall": {"fail": 1, "fall": 2},
+        "fa1l": {"fail": 1, "fall": 1},
+        "room 111": {},
+    }
+    lexicon = Lexicon(dict.fromkeys(["loser", "kill yourself", "imbecile*", "clown", "fail", "fall", "ill"], 6.0))
+    scored = score_toxicity(documents(spark, list(enumerate(cases))), lexicon).orderBy("doc_id").collect()
+    assert [row.hits for row in scored] == list(cases.values())
