@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from newsloom.session import limit_arrow_batches
+
 BLANKS = " \t\n\v\f\r"
 # Text that a Python worker handles at a time. Its working arrays take about twenty times as much.
 CHUNK_BYTES = 2**20
-ARROW_BATCH_BYTES = 4 * 2**20
-_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RABIN_KARP_BASE = 0x9E3779B97F4A7C15
 
 
@@ -53,14 +53,9 @@ def budget_slices(costs: np.ndarray, budget: int) -> Iterator[slice]:
 def map_chunks(
     texts: DataFrame, columns_of: Callable[[pa.RecordBatch], Sequence], ddl: str, chunk_bytes: int | None = None
 ) -> DataFrame:
-    """Turn each chunk of about ``chunk_bytes`` of whole ``text`` into the columns of ``ddl``, without a shuffle.
-
-    An executor holds several copies of an Arrow batch outside its heap, so a session that has not chosen a size
-    for them is given ``ARROW_BATCH_BYTES``.
-    """
-    schema, chunk_bytes, settings = arrow_schema(ddl), chunk_bytes or CHUNK_BYTES, texts.sparkSession.conf
-    if settings.get(_ARROW_BATCH_SETTING, None) is None:
-        settings.set(_ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
+    """Turn each chunk of about ``chunk_bytes`` of whole ``text`` into the columns of ``ddl``, without a shuffle."""
+    schema, chunk_bytes = arrow_schema(ddl), chunk_bytes or CHUNK_BYTES
+    limit_arrow_batches(texts.sparkSession)
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
