@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from newsloom.functions import markup
 from newsloom.functions.markup import Pick, Selector, pick_elements
 from newsloom.operators.articles import judge_pages
+from newsloom.operators.links import link_lists
 from newsloom.operators.pages import first_texts
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -45,6 +46,11 @@ def test_article_pages_reach_python_in_small_batches(new_session, refuse_large_b
     assert [row.reason for row in judged.collect()] == ["no_paragraphs"] * 300
 
 
+def test_monthly_archives_reach_python_in_small_batches(new_session, refuse_large_batches):
+    listed = link_lists(long_pages(new_session, "jsonld", "<main class=MonthPage><a href=story>"))
+    assert [row.links for row in listed.collect()] == [["story"]] * 300
+
+
 def test_a_chosen_batch_size_stays_and_larger_pages_are_read_whole(new_session):
     new_session.conf.set(BATCH_SETTING, "1000")
     texts = first_texts(long_pages(new_session, "meta", "<h1>"), title=Selector("h1"))
