@@ -17,9 +17,9 @@ def cells(entries: DataFrame, *keys: str) -> DataFrame:
     return entries.where(F.col("v").isNotNull()).groupBy(*keys, "i", "j").agg(exact_sum("v").alias("v"))
 
 
-def transpose(matrix: DataFrame) -> DataFrame:
+def transpose(matrix: DataFrame, *carried: str) -> DataFrame:
     """Swap rows and columns."""
-    return matrix.select(F.col("j").alias("i"), F.col("i").alias("j"), "v")
+    return matrix.select(F.col("j").alias("i"), F.col("i").alias("j"), "v", *carried)
 
 
 def _terms(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.operators.row_blocks import BlockLookup
 from newsloom.operators.skew import SaltedRows
 from newsloom.session import shuffle_partitions
 
@@ -22,8 +23,8 @@ def usable_rows(rows: DataFrame, width: int) -> DataFrame:
     return rows.where((F.size("vals") == width) & finite)
 
 
-def sparse_times_tall(by_column: SaltedRows, rows: DataFrame, width: int) -> DataFrame:
-    """A sparse matrix, salted on ``j``, times a tall one. The result is tall again, so products chain.
+def sparse_times_tall(by_column: SaltedRows | BlockLookup, rows: DataFrame, width: int) -> DataFrame:
+    """A sparse matrix, ready for lookups on ``j``, times a tall one. The result is tall again, so products chain.
 
     Rows are joined whole and summed as ``width`` plain columns, which a hash aggregate combines before the shuffle.
     """

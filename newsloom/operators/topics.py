@@ -2,18 +2,19 @@
 
 Both factors are tall matrices that stay distributed, so the whole vocabulary takes part. Each half-step is
 one sparse-times-tall product followed by a per-row least-squares solve against a topics-square matrix.
+The sparse matrix stays in blocks of whole texts, and only rows of the factors travel between steps.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from newsloom.operators import sparse, tall
-from newsloom.operators.skew import SaltedRows, lookup
+from newsloom.operators import tall
+from newsloom.operators.row_blocks import BlockLookup, RowBlocks
 from newsloom.storage import Steps, materialize
 
 _SOLVER_SWEEPS = 20
@@ -27,11 +28,10 @@ def weigh(counts: DataFrame) -> DataFrame:
     n_containing = F.count("*")
     idf = F.log((n_texts + 1) / n_containing) * n_containing / (n_containing + _HALF_TRUST_TEXTS)
     rarity = counts.groupBy("j").agg(idf.alias("idf"))
-    weighted = lookup(counts, rarity, ["j"]).select("i", "j", ((1 + F.log("v")) * F.col("idf")).alias("v"))
-    weighted = materialize(weighted, "weighted")
-    lengths = weighted.groupBy("i").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("length"))
-    scaled = lookup(weighted, lengths, ["i"]).select("i", "j", (F.col("v") / F.col("length")).alias("v"))
-    return materialize(scaled, "tf-idf")
+    length = F.sqrt(F.sum(F.col("v") * F.col("v")).over(Window.partitionBy("block", "i")))
+    with RowBlocks(counts.where(F.col("i").isNotNull())) as blocks:
+        weighted = blocks.by_column().lookup(rarity).withColumn("v", (1 + F.log("v")) * F.col("idf"))
+        return materialize(weighted.select("i", "j", (F.col("v") / length).alias("v")), "tf-idf")
 
 
 def _solve(targets: str, gram: np.ndarray) -> Column:
@@ -69,11 +69,12 @@ def factorize(matrix: DataFrame, n_topics: int, iterations: int, seed: int = 0)
     factors = Steps("factor", keep=2)
     texts, text_gram = _written_with_gram(start, n_topics, factors)
 
-    def fit(rows: SaltedRows, other: DataFrame, other_gram: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    def fit(rows: BlockLookup, other: DataFrame, other_gram: np.ndarray) -> tuple[DataFrame, np.ndarray]:
         targets = tall.sparse_times_tall(rows, other, n_topics)
         return _written_with_gram(targets.withColumn("vals", _solve("vals", other_gram)), n_topics, factors)
 
-    with SaltedRows(matrix, ["j"]) as by_word, SaltedRows(sparse.transpose(matrix), ["j"]) as by_text:
+    with RowBlocks(matrix) as blocks:
+        by_word, by_text = blocks.by_column(), blocks.transposed()
         for _ in range(iterations):
             words, word_gram = fit(by_text, texts, text_gram)
             texts, text_gram = fit(by_word, words, word_gram)
